@@ -41,7 +41,7 @@ def safe_ratio(num: Column | str, den: Column | str) -> Column:
 
 def iso_date(c: Column | str) -> Column:
     """A valid ``yyyy-MM-dd`` calendar date; empty, malformed or impossible text is null."""
-    return F.try_to_date(_col(c), F.lit(ISO_DATE))
+    return F.try_to_date(_col(c), ISO_DATE)
 
 
 def year_of(c: Column | str) -> Column:
