@@ -9,9 +9,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakeflat.plans import forecasts, observations, responses as resp
+from lakeflat.plans import curation, forecasts, observations, responses as resp, verification
+from lakeflat.schemas import CURATED_SERIES
 from lakeflat.session import scratch_path
-from lakeflat.sources import lake
+from lakeflat.sources import lake, search
 from lakeflat.tables import read_table
 
 
@@ -129,7 +130,7 @@ def land_current_history(spark: SparkSession, root: str) -> DataFrame:
     """Append all current observations to a history zone, then return the zone as stored."""
     zone = scratch_path(spark, "raw_current")
     lake.land_current_history(spark, _responses(spark, root), zone)
-    return lake.read_zone(spark, zone, lake.HISTORY_SCHEMA).select(*lake.HISTORY_COLUMNS)
+    return lake.read_history(spark, zone)
 
 
 def land_by_kind(spark: SparkSession, root: str) -> DataFrame:
@@ -144,3 +145,59 @@ def latest_conditions_upsert(spark: SparkSession, root: str) -> DataFrame:
     from lakeflat.sources.upsert import upsert_in_arrival_order
 
     return upsert_in_arrival_order(spark, _responses(spark, root), scratch_path(spark, "latest_conditions"))
+
+
+def _landed_zone(spark: SparkSession, root: str) -> str:
+    zone = scratch_path(spark, "raw_daily")
+    lake.land_daily_forecasts(_responses(spark, root), zone)
+    return zone
+
+
+def _last_day(spark: SparkSession, zone: str) -> str | None:
+    days = curation.landed_days(spark, zone)
+    return days[-1] if days else None
+
+
+def curate_forecasts(spark: SparkSession, root: str, run_date: str | None = None) -> DataFrame:
+    """Land all responses, curate ``run_date`` (default: the last landed day) and return the
+    published series as stored."""
+    zone = _landed_zone(spark, root)
+    day = run_date or _last_day(spark, zone)
+    out = scratch_path(spark, "curated")
+    if day is None:
+        return spark.createDataFrame([], CURATED_SERIES)
+    curation.curate_forecasts(spark, zone, out, day)
+    return curation.read_series(spark, out, [day])
+
+
+def backfill_curated_forecasts(spark: SparkSession, root: str) -> DataFrame:
+    """Land all responses, curate every landed day (resuming from the ledger) and return the
+    published series of all days."""
+    zone = _landed_zone(spark, root)
+    out = scratch_path(spark, "curated")
+    curation.backfill_curated_forecasts(spark, zone, out)
+    return curation.read_series(spark, out)
+
+
+def index_forecasts(spark: SparkSession, root: str, run_date: str | None = None) -> DataFrame:
+    """Land, curate and index one day (default: the last landed day) as bulk files for index
+    'meteo'; return the documents read back from the bulk files."""
+    zone = _landed_zone(spark, root)
+    day = run_date or _last_day(spark, zone)
+    if day is None:
+        return spark.createDataFrame([], search.DOCUMENT_SCHEMA)
+    out = scratch_path(spark, "curated")
+    curation.curate_forecasts(spark, zone, out, day)
+    bulk = scratch_path(spark, "bulk")
+    search.index_forecasts(spark, out, day, "meteo", bulk_root=bulk)
+    return search.read_bulk_documents(spark, bulk, search.DOCUMENT_SCHEMA)
+
+
+def forecast_error_by_lead(spark: SparkSession, root: str) -> DataFrame:
+    """Forecast error against later observations, by lead time."""
+    return verification.forecast_error_by_lead(_responses(spark, root))
+
+
+def forecast_bias_correction(spark: SparkSession, root: str) -> DataFrame:
+    """Per-location linear correction from forecast to observed temperature."""
+    return verification.forecast_bias_correction(_responses(spark, root))

@@ -313,3 +313,33 @@ WHERE dt_txt IS NOT NULL AND temp IS NOT NULL
 GROUP BY location_id, dt_txt
 HAVING count(DISTINCT response_id) >= 2
 """
+
+_LANDED_SQL = """
+SELECT location_id, run_date, body FROM (
+  SELECT DISTINCT location_id, CAST(fetched_at AS DATE) AS run_date, response_id, fetched_at, body
+  FROM responses WHERE kind = 'forecast' AND status_code = 200 AND json_valid(body) AND json_type(body) = 'OBJECT'
+) QUALIFY row_number() OVER (PARTITION BY location_id, run_date ORDER BY fetched_at DESC, response_id DESC) = 1
+"""
+
+LANDED_ENTRIES_SQL = f"""
+WITH lists AS (SELECT location_id, run_date, json_extract(body, '$.list[*]') AS l FROM ({_LANDED_SQL})
+               WHERE json_type(body, '$.list') = 'ARRAY'),
+e AS (SELECT location_id, run_date, unnest(l) AS e FROM lists)
+SELECT location_id, run_date,
+       CASE WHEN regexp_full_match(json_extract_string(e, '$.dt_txt'), '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}} [0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}')
+            THEN CAST(TRY_STRPTIME(json_extract_string(e, '$.dt_txt'), '%Y-%m-%d %H:%M:%S') AS DATE) END AS forecast_day,
+       TRY_CAST(json_extract_string(e, '$.main.temp_min') AS DOUBLE) - 273.15 AS low,
+       TRY_CAST(json_extract_string(e, '$.main.temp_max') AS DOUBLE) - 273.15 AS high
+FROM e
+"""
+
+DAILY_FORECAST_EXTREMES_SQL = f"""
+SELECT location_id, run_date, forecast_day, count(*) AS n_entries, min(low) AS min_celsius, max(high) AS max_celsius
+FROM ({LANDED_ENTRIES_SQL}) WHERE forecast_day IS NOT NULL GROUP BY ALL
+"""
+
+COLDEST_FORECAST_DAY_SQL = f"""
+SELECT location_id, run_date, forecast_day, low AS min_celsius FROM ({LANDED_ENTRIES_SQL})
+WHERE forecast_day IS NOT NULL AND low IS NOT NULL
+QUALIFY row_number() OVER (PARTITION BY location_id, run_date ORDER BY low, forecast_day) = 1
+"""

@@ -103,21 +103,44 @@ def land_by_kind(responses: DataFrame, root: str) -> None:
     _write_partitions(by_kind(responses), root, ["run_date", "kind"], "overwrite")
 
 
-def land_current_history(spark: SparkSession, responses: DataFrame, root: str) -> None:
-    """Append current observations under ``root`` (by ``run_date``), skipping landed slots.
+_SLOT = ["location_id", "run_date", "fetch_time"]
+
 
-    Slots already in the zone are removed with a left anti join on the slot key, reading
-    only the days present in the new batch, so the zone only grows and reruns add nothing.
+def land_current_history(spark: SparkSession, responses: DataFrame, root: str) -> None:
+    """Append current observations under ``root`` (by ``run_date``); the zone only grows.
+
+    A candidate is skipped when its slot already holds a response with an id at least as
+    large, so landing the same or overlapping input again adds nothing. Only the days
+    present in the new batch are read for that check (partition pruning through a semi
+    join on ``run_date``). If a larger response for a landed slot arrives later, it is
+    appended beside the landed row, which is never rewritten; ``read_history`` resolves
+    each slot to its largest response.
     """
     batch = current_history(responses)
     existing = read_zone(spark, root, HISTORY_SCHEMA)
     if existing is not None:
         days = batch.select("run_date").distinct()
-        landed = existing.join(days, "run_date", "left_semi").select("location_id", "run_date", "fetch_time")
-        batch = batch.join(landed, ["location_id", "run_date", "fetch_time"], "left_anti")
+        landed = (
+            existing.join(days, "run_date", "left_semi")
+            .groupBy(*_SLOT)
+            .agg(F.max("response_id").alias("_landed_id"))
+        )
+        batch = (
+            batch.join(landed, _SLOT, "left")
+            .where(F.col("_landed_id").isNull() | (F.col("response_id") > F.col("_landed_id")))
+            .select(*HISTORY_COLUMNS)
+        )
     _write_partitions(batch, root, ["run_date"], "append")
 
 
+def read_history(spark: SparkSession, root: str) -> DataFrame | None:
+    """The current-observation history: one row per slot, its largest response."""
+    zone = read_zone(spark, root, HISTORY_SCHEMA)
+    if zone is None:
+        return None
+    return latest_per_key(zone, _SLOT, [F.col("response_id").desc()]).select(*HISTORY_COLUMNS)
+
+
 DAILY_SCHEMA = T.StructType(
     [
         T.StructField("location_id", T.LongType()),
@@ -173,3 +196,29 @@ def read_snapshot(spark: SparkSession, root: str, run_date: str) -> DataFrame:
         return spark.createDataFrame([], DAILY_SCHEMA).select(*DAILY_COLUMNS)
     day = F.lit(run_date).cast("date")
     return zone.where(F.col("run_date") == day).select(*DAILY_COLUMNS)
+
+
+# Reference SQL (DuckDB) for what each zone holds after landing all of ``responses``.
+_LANDABLE_SQL = "status_code = 200 AND json_valid(body) AND json_type(body) = 'OBJECT'"
+
+LAND_DAILY_FORECASTS_SQL = f"""
+SELECT location_id, run_date, response_id, fetched_at, body FROM (
+  SELECT DISTINCT location_id, CAST(fetched_at AS DATE) AS run_date, response_id, fetched_at, body
+  FROM responses WHERE kind = 'forecast' AND {_LANDABLE_SQL}
+) QUALIFY row_number() OVER (PARTITION BY location_id, run_date ORDER BY fetched_at DESC, response_id DESC) = 1
+"""
+
+LAND_CURRENT_HISTORY_SQL = f"""
+SELECT location_id, run_date, fetch_time, response_id, fetched_at, body FROM (
+  SELECT DISTINCT location_id, CAST(fetched_at AS DATE) AS run_date, strftime(fetched_at, '%H_%M_%S') AS fetch_time,
+         response_id, fetched_at, body
+  FROM responses WHERE kind = 'current' AND {_LANDABLE_SQL}
+) QUALIFY row_number() OVER (PARTITION BY location_id, run_date, fetch_time ORDER BY response_id DESC) = 1
+"""
+
+LAND_BY_KIND_SQL = f"""
+SELECT run_date, kind, location_id, response_id, fetched_at, body FROM (
+  SELECT DISTINCT CAST(fetched_at AS DATE) AS run_date, kind, location_id, response_id, fetched_at, body
+  FROM responses WHERE kind IN ('forecast', 'current') AND {_LANDABLE_SQL}
+) QUALIFY row_number() OVER (PARTITION BY run_date, kind, location_id ORDER BY fetched_at DESC, response_id DESC) = 1
+"""
