@@ -18,7 +18,8 @@ from lakeflat.plans.forecasts import accepted
 from lakeflat.schemas import CORRUPT_FIELD, CURRENT_BODY
 
 
-_EPOCH = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+def _epoch() -> F.Column:
+    return F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
 
 
 def _current_schema(fields: tuple[str, ...]) -> T.StructType:
@@ -57,7 +58,7 @@ def curate_current_observations(responses: DataFrame) -> DataFrame:
         "response_id",
         "location_id",
         "fetched_at",
-        F.when(dt.isNotNull() & (dt == F.floor(dt)), F.timestamp_add("SECOND", dt.cast("long"), _EPOCH))
+        F.when(dt.isNotNull() & (dt == F.floor(dt)), F.timestamp_add("SECOND", dt.cast("long"), _epoch()))
         .alias("obs_time"),
         kelvin_to_celsius("obs.main.temp").alias("celsius"),
         F.col("obs.main.humidity").try_cast("int").alias("humidity"),

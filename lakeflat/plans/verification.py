@@ -20,13 +20,17 @@ from lakeflat.functions import iso_datetime
 from lakeflat.plans.forecasts import forecast_entries
 from lakeflat.plans.observations import observations
 
-_EPOCH = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+
+def _epoch() -> F.Column:
+    return F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+
+
 HALF_WINDOW_US = 30 * 60 * 1_000_000
 HOUR_US = 3600 * 1_000_000
 
 
 def _micros(c) -> F.Column:
-    return F.timestamp_diff("MICROSECOND", _EPOCH, c)
+    return F.timestamp_diff("MICROSECOND", _epoch(), c)
 
 
 def forecast_observation_pairs(responses: DataFrame) -> DataFrame:

@@ -24,18 +24,20 @@ from lakeflat.sources import lake
 # How long after its fetch a response may still arrive and count.
 DEFAULT_LATENESS = "4 days"
 
-_EPOCH = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+
+def _epoch() -> F.Column:
+    return F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
 
 
 def _instant(wall_clock: F.Column) -> F.Column:
     """A UTC wall-clock time (``timestamp_ntz``) as an instant, the type watermarks need;
     computed from epoch microseconds, so the session time zone plays no part."""
-    return F.timestamp_micros(F.timestamp_diff("MICROSECOND", _EPOCH, wall_clock))
+    return F.timestamp_micros(F.timestamp_diff("MICROSECOND", _epoch(), wall_clock))
 
 
 def _wall_clock(instant: F.Column) -> F.Column:
     """The inverse of ``_instant``."""
-    return F.timestamp_add("MICROSECOND", F.unix_micros(instant), _EPOCH)
+    return F.timestamp_add("MICROSECOND", F.unix_micros(instant), _epoch())
 
 
 def _start(writer, trigger: str, checkpoint: str) -> StreamingQuery:
@@ -118,7 +120,7 @@ def hourly_observed_stream(
     """
     schema = _current_schema(("main",))
     hour = F.timestamp_micros(
-        F.floor(F.timestamp_diff("MICROSECOND", _EPOCH, F.col("fetched_at")) / 3_600_000_000) * 3_600_000_000
+        F.floor(F.timestamp_diff("MICROSECOND", _epoch(), F.col("fetched_at")) / 3_600_000_000) * 3_600_000_000
     )
     obs = (
         stream.where((F.col("kind") == "current") & (F.col("status_code") == 200) & F.col("body").isNotNull())
