@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lakeflat.session import checkpoint_root
+
 
 def shortest_hops(
     members: DataFrame,
@@ -25,6 +27,7 @@ def shortest_hops(
     Returns (``node``, ``hops``) for every node reachable from ``source``; ``source`` itself
     has 0 hops. An unknown ``source`` gives an empty result.
     """
+    checkpoint_root(members.sparkSession)
     edges = members.select(F.col(group).alias("g"), F.col(node).alias("n")).where(
         F.col("n").isNotNull() & F.col("g").isNotNull()
     ).distinct()
