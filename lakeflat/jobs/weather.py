@@ -102,6 +102,12 @@ def missing_forecast_days(spark: SparkSession, root: str) -> DataFrame:
     return resp.missing_forecast_days(_responses(spark, root), read_table(spark, root, "locations"))
 
 
+def location_country_mismatches(spark: SparkSession, root: str) -> DataFrame:
+    """Forecast documents per location whose country differs from the locations table."""
+    countries = forecasts.forecast_country(_responses(spark, root))
+    return resp.location_country_mismatches(countries, read_table(spark, root, "locations"))
+
+
 def current_daily_summary(spark: SparkSession, root: str) -> DataFrame:
     """Observed daily temperature statistics per location."""
     return observations.current_daily_summary(_responses(spark, root))

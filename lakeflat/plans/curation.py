@@ -41,10 +41,13 @@ def curated_series(landed: DataFrame) -> DataFrame:
     )
 
 
-def _write_days(df: DataFrame, path: str, fmt: str) -> None:
+def _write_days(df: DataFrame, path: str, fmt: str, rebalance: bool = True) -> None:
+    dated = df.withColumn("day", F.col("run_date"))
+    if rebalance:
+        # Few files per day, with an oversized day split across tasks by adaptive execution.
+        dated = dated.hint("rebalance", "day")
     writer = (
-        df.withColumn("day", F.col("run_date"))
-        .write.mode("overwrite")
+        dated.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("day")
     )
@@ -69,14 +72,15 @@ def curate_days(spark: SparkSession, raw_root: str, out_root: str, run_dates: li
         return
     days = [date.fromisoformat(d) for d in run_dates]
     landed = zone.where(F.col("run_date").isin(days))
-    series = curated_series(landed).repartition("run_date", "location_id")
-    _write_days(series, f"{out_root}/series", "parquet")
+    _write_days(curated_series(landed), f"{out_root}/series", "parquet")
     published = read_series(spark, out_root, run_dates)
     _write_days(published, f"{out_root}/series_csv", "csv")
     coldest = published.orderBy(
         "run_date", "location_id", F.col("celsius").asc_nulls_first(), F.col("dt_txt").asc_nulls_first(), "pos"
     )
-    _write_days(coldest, f"{out_root}/coldest_first", "parquet")
+    # The sort's range partitioning already groups days into ordered files; a rebalance
+    # here would undo the order.
+    _write_days(coldest, f"{out_root}/coldest_first", "parquet", rebalance=False)
 
 
 def curate_forecasts(spark: SparkSession, raw_root: str, out_root: str, run_date: str) -> None:

@@ -75,7 +75,7 @@ def write_observations(observed: DataFrame, root: str) -> None:
     """
     (
         observed.withColumn("obs_date", run_stamp("fetched_at", "date"))
-        .repartition("obs_date")
+        .hint("rebalance", "obs_date")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("obs_date")

@@ -96,6 +96,23 @@ def missing_forecast_days(responses: DataFrame, locations: DataFrame) -> DataFra
     return grid.join(fetched, ["location_id", "day"], "left_anti")
 
 
+def location_country_mismatches(countries: DataFrame, locations: DataFrame) -> DataFrame:
+    """Per polled location with accepted forecasts: documents, and those whose city country
+    differs from the location's country (a missing country counts as different).
+
+    ``countries`` is the per-document country table (``forecasts.forecast_country``); it is
+    aggregated per location before meeting the locations table, so the join is one row per
+    location on each side.
+    """
+    expected = locations.select("location_id", F.col("country").alias("expected_country"))
+    per_doc = countries.join(expected, "location_id", "left")
+    differs = ~F.coalesce(F.col("country") == F.col("expected_country"), F.lit(False))
+    return per_doc.groupBy("location_id", "expected_country").agg(
+        F.count(F.lit(1)).alias("n_documents"),
+        F.count(F.when(differs, 1)).alias("n_mismatched"),
+    )
+
+
 RESPONSE_QUALITY_DAILY_SQL = """
 SELECT CAST(fetched_at AS DATE) AS run_date, kind, status_code,
        count(DISTINCT response_id) AS n_responses, count(DISTINCT location_id) AS n_locations
@@ -113,6 +130,17 @@ FROM r GROUP BY run_date
 
 DISTINCT_RESPONSES_SQL = "SELECT DISTINCT * FROM responses"
 
+LOCATION_COUNTRY_MISMATCHES_SQL = """
+WITH d AS (
+  SELECT DISTINCT response_id, location_id, json_extract_string(body, '$.city.country') AS country FROM responses
+  WHERE kind = 'forecast' AND status_code = 200 AND json_valid(body) AND json_type(body) = 'OBJECT'
+)
+SELECT d.location_id, l.country AS expected_country, count(*) AS n_documents,
+       count(*) FILTER (WHERE NOT coalesce(d.country = l.country, false)) AS n_mismatched
+FROM d LEFT JOIN locations l ON l.location_id = d.location_id
+GROUP BY d.location_id, l.country
+"""
+
 GATE_RESPONSES_SQL = """
 SELECT DISTINCT response_id, location_id, kind, fetched_at, status_code,
        coalesce(status_code = 200, false) AS accepted

@@ -74,11 +74,11 @@ def by_kind(responses: DataFrame) -> DataFrame:
 
 
 def _write_partitions(df: DataFrame, root: str, partition_cols: list[str], mode: str) -> None:
-    # Cluster each partition's rows into few tasks so each day is a handful of files,
-    # while a day's rows still spread over several tasks by location.
-    spread = F.pmod(F.xxhash64("location_id"), F.lit(4))
+    # Rebalance on the partition columns: adaptive execution gathers each day into few
+    # tasks (few files per day) yet splits a day that is larger than the advisory size, so
+    # neither small files nor one oversized task result.
     (
-        df.repartition(*[F.col(c) for c in partition_cols], spread)
+        df.hint("rebalance", *partition_cols)
         .write.mode(mode)
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*partition_cols)
@@ -110,18 +110,19 @@ def land_current_history(spark: SparkSession, responses: DataFrame, root: str) -
     """Append current observations under ``root`` (by ``run_date``); the zone only grows.
 
     A candidate is skipped when its slot already holds a response with an id at least as
-    large, so landing the same or overlapping input again adds nothing. Only the days
-    present in the new batch are read for that check (partition pruning through a semi
-    join on ``run_date``). If a larger response for a landed slot arrives later, it is
-    appended beside the landed row, which is never rewritten; ``read_history`` resolves
-    each slot to its largest response.
+    large, so landing the same or overlapping input again adds nothing. Only the days the
+    batch can touch are read for that check: their list (bounded by the calendar, taken
+    from ``fetched_at`` alone without parsing bodies) becomes a partition filter. If a
+    larger response for a landed slot arrives later, it is appended beside the landed row,
+    which is never rewritten; ``read_history`` resolves each slot to its largest response.
     """
     batch = current_history(responses)
     existing = read_zone(spark, root, HISTORY_SCHEMA)
     if existing is not None:
-        days = batch.select("run_date").distinct()
+        candidates = responses.where((F.col("kind") == "current") & (F.col("status_code") == 200))
+        days = [r[0] for r in candidates.select(run_stamp("fetched_at", "date")).distinct().collect()]
         landed = (
-            existing.join(days, "run_date", "left_semi")
+            existing.where(F.col("run_date").isin(days))
             .groupBy(*_SLOT)
             .agg(F.max("response_id").alias("_landed_id"))
         )

@@ -20,7 +20,10 @@ def data_root() -> str:
 
 @pytest.fixture(scope="session")
 def spark():
-    session = build_session("local[*]", **{"spark.sql.shuffle.partitions": "8"})
+    session = build_session(
+        "local[*]",
+        **{"spark.sql.shuffle.partitions": "8", "spark.sql.sources.parallelPartitionDiscovery.threshold": "1024"},
+    )
     session.sparkContext.setLogLevel("ERROR")
     ensure_checkpoint_dir(session, tempfile.mkdtemp(prefix="lakeflat-tests-"))
     yield session
