@@ -18,6 +18,7 @@ from lakeflat.functions.json import (
     array_length,
     explode_array,
     is_json_object,
+    json_objects,
     parse_json_array,
     parse_json_object,
     pluck_field,
@@ -33,6 +34,7 @@ __all__ = [
     "is_json_object",
     "iso_date",
     "iso_datetime",
+    "json_objects",
     "kelvin_to_celsius",
     "month_of",
     "numeric_text",

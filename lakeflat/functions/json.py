@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -24,6 +26,31 @@ def parse_json_object(c: Column | str, schema: T.StructType) -> Column:
     return F.when(parsed[CORRUPT_FIELD].isNull(), parsed)
 
 
+def json_objects(
+    df: DataFrame,
+    column: str,
+    schema: T.StructType,
+    keep: Sequence[str],
+    fields: Sequence[str] | None = None,
+    alias: str = "doc",
+) -> DataFrame:
+    """The rows of ``df`` whose ``column`` parses as a JSON object: ``keep`` columns plus
+    ``alias``, the parsed object (only ``fields`` of it when given).
+
+    Each text is parsed exactly once. The parse is projected on its own, and invalid rows
+    are dropped inside a generator (an explode of a zero- or one-element array) rather than
+    by a filter: Catalyst moves filters below projections by copying the projected
+    expression into the filter, which would run the parser a second time, but it does not
+    move them across a generator.
+    """
+    parsed = df.select(
+        *keep, F.from_json(F.col(column), schema, {"columnNameOfCorruptRecord": CORRUPT_FIELD}).alias("_parsed")
+    )
+    valid = F.col("_parsed").isNotNull() & F.col("_parsed")[CORRUPT_FIELD].isNull()
+    value = F.struct(*[F.col("_parsed")[f].alias(f) for f in fields]) if fields else F.col("_parsed")
+    return parsed.select(*keep, F.explode(F.when(valid, F.array(value))).alias(alias))
+
+
 def is_json_object(c: Column | str, schema: T.StructType) -> Column:
     """True when the text parses as a JSON object (never null)."""
     return parse_json_object(c, schema).isNotNull()

@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from lakeflat.functions import iso_datetime, kelvin_to_celsius, numeric_text, parse_json_object
+from lakeflat.functions import iso_datetime, json_objects, kelvin_to_celsius, numeric_text, parse_json_object
 from lakeflat.operators.pairing import zip_by_position as _zip_by_position
 from lakeflat.schemas import CORRUPT_FIELD
 
@@ -63,13 +63,8 @@ def forecast_documents(
     Copies of one response are collapsed after parsing, on the compact form.
     """
     schema = forecast_schema(entry_fields, city)
-    parsed = accepted(responses, "forecast").select(
-        *keep, parse_json_object("body", schema).alias("doc")
-    )
     doc_fields = [f.name for f in schema.fields if f.name != CORRUPT_FIELD]
-    compact = parsed.where(F.col("doc").isNotNull()).select(
-        *keep, F.struct(*[F.col("doc")[f].alias(f) for f in doc_fields]).alias("doc")
-    )
+    compact = json_objects(accepted(responses, "forecast"), "body", schema, keep, doc_fields)
     return compact.distinct()
 
 
@@ -240,7 +235,7 @@ def coldest_forecast_day(landed: DataFrame) -> DataFrame:
     array, with no shuffle.
     """
     schema = forecast_schema(("dt_txt", "temp_min"))
-    parsed = landed.select("location_id", "run_date", parse_json_object("body", schema).alias("doc"))
+    parsed = json_objects(landed, "body", schema, ["location_id", "run_date"], ["list"])
     candidates = F.filter(
         F.transform(
             "doc.list",

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from lakeflat.functions import kelvin_to_celsius, numeric_text, parse_json_object, run_stamp
+from lakeflat.functions import json_objects, kelvin_to_celsius, numeric_text, run_stamp
 from lakeflat.operators.latest import latest_per_key
 from lakeflat.plans.forecasts import accepted
 from lakeflat.schemas import CORRUPT_FIELD, CURRENT_BODY
@@ -35,10 +35,7 @@ def observations(
     """One row per accepted current observation: ``keep`` columns and ``obs``, the parsed body
     limited to ``fields`` (top-level body fields: dt, main, wind, weather, name)."""
     schema = _current_schema(fields)
-    parsed = accepted(responses, "current").select(*keep, parse_json_object("body", schema).alias("obs"))
-    compact = parsed.where(F.col("obs").isNotNull()).select(
-        *keep, F.struct(*[F.col("obs")[f].alias(f) for f in fields]).alias("obs")
-    )
+    compact = json_objects(accepted(responses, "current"), "body", schema, keep, fields, alias="obs")
     return compact.distinct()
 
 

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from lakeflat.functions import kelvin_to_celsius, parse_json_object
+from lakeflat.functions import json_objects, kelvin_to_celsius, parse_json_object
 from lakeflat.operators.latest import latest_per_key
 from lakeflat.plans.forecasts import forecast_schema
 from lakeflat.plans.observations import _current_schema
@@ -122,19 +122,18 @@ def hourly_observed_stream(
     hour = F.timestamp_micros(
         F.floor(F.timestamp_diff("MICROSECOND", _epoch(), F.col("fetched_at")) / 3_600_000_000) * 3_600_000_000
     )
-    obs = (
+    counted = (
         stream.where((F.col("kind") == "current") & (F.col("status_code") == 200) & F.col("body").isNotNull())
         .withColumn("window_start", hour)
         .where(
             _instant(F.col("received_at"))
             < F.col("window_start") + F.expr(f"INTERVAL {close_after_hours + 1} HOURS")
         )
-        .select(
-            "response_id",
-            "location_id",
-            "window_start",
-            kelvin_to_celsius(parse_json_object("body", schema)["main"]["temp"]).alias("celsius"),
-        )
+    )
+    keep = ["response_id", "location_id", "window_start"]
+    obs = (
+        json_objects(counted, "body", schema, keep, ["main"], alias="obs")
+        .select(*keep, kelvin_to_celsius(F.col("obs.main.temp")).alias("celsius"))
         .where(F.col("celsius").isNotNull())
     )
     unique = obs.withWatermark("window_start", f"{close_after_hours} hours").dropDuplicates(
