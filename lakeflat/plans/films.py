@@ -19,6 +19,7 @@ from pyspark.sql import types as T
 from lakeflat.functions import contains_text, iso_date, month_of, parse_json_array, safe_ratio, year_of
 from lakeflat.operators.ranking import competition_rank, top_k, top_n_per_group
 from lakeflat.schemas import COMPANY_ENTRIES, COUNTRY_ENTRIES, CREW_ENTRIES, NAMED_ENTRIES
+from lakeflat.session import checkpoint_root
 
 MOVIE_COLUMNS = [
     "id", "title", "original_title", "original_language", "budget", "revenue", "release_date",
@@ -251,6 +252,10 @@ def top_directors(movies: DataFrame, credits: DataFrame, job: str = "Director",
     means = joined.groupBy("director").agg(
         F.avg("popularity").alias("avg_popularity"), F.avg("revenue").alias("avg_revenue")
     )
+    # Both rankings read the means several times; a reliable checkpoint (one row per
+    # person, in spark.checkpoint.dir) keeps the crew parsing and the join from rerunning.
+    checkpoint_root(means.sparkSession)
+    means = means.checkpoint()
     ranked = competition_rank(means, "avg_revenue", "revenue_rank")
     ranked = competition_rank(ranked, "avg_popularity", "popularity_rank")
     return ranked.where((F.col("revenue_rank") <= n) | (F.col("popularity_rank") <= n)).select(

@@ -80,33 +80,43 @@ def forecast_bias_correction(responses: DataFrame, min_pairs: int = 10) -> DataF
     """Per location, the least-squares line mapping forecast to observed temperature.
 
     Fitted for locations with at least ``min_pairs`` pairs whose forecasts are not all
-    equal; reports the root mean square error before and after the correction. The fit
-    uses Spark's regression aggregates, then one more pass computes the corrected error.
+    equal; reports the root mean square error before and after the correction.
+
+    Everything comes from one aggregate of mergeable moments (Spark's ``var_pop`` and
+    ``covar_pop`` use numerically stable updates): slope = cov(x, y) / var(x), intercept =
+    mean(y) - slope * mean(x), and the least-squares residual mean square is var(y) -
+    cov(x, y)^2 / var(x), so no second pass over the pairs is needed. A hot location is
+    summarised map-side like any other.
     """
-    pairs = forecast_observation_pairs(responses).select("location_id", "temp", "observed")
-    fits = (
-        pairs.groupBy("location_id")
-        .agg(
-            F.count(F.lit(1)).alias("n_pairs"),
-            F.regr_intercept("observed", "temp").alias("intercept"),
-            F.regr_slope("observed", "temp").alias("slope"),
-            F.min("temp").alias("_lo"),
-            F.max("temp").alias("_hi"),
-        )
-        .where((F.col("n_pairs") >= min_pairs) & (F.col("_lo") < F.col("_hi")))
-        .drop("_lo", "_hi")
+    return fit_corrections(forecast_observation_pairs(responses), min_pairs)
+
+
+def fit_corrections(pairs: DataFrame, min_pairs: int = 10) -> DataFrame:
+    """Per location, the least-squares line from ``temp`` to ``observed`` over ``pairs``
+    (see ``forecast_bias_correction``)."""
+    pairs = pairs.select("location_id", F.col("temp").alias("x"), F.col("observed").alias("y"))
+    moments = pairs.groupBy("location_id").agg(
+        F.count(F.lit(1)).alias("n_pairs"),
+        F.avg("x").alias("mx"),
+        F.avg("y").alias("my"),
+        F.var_pop("x").alias("vx"),
+        F.var_pop("y").alias("vy"),
+        F.covar_pop("x", "y").alias("cxy"),
+        F.avg(F.pow(F.col("x") - F.col("y"), 2)).alias("mse_before"),
+        F.min("x").alias("lo"),
+        F.max("x").alias("hi"),
+    )
+    fitted = moments.where((F.col("n_pairs") >= min_pairs) & (F.col("lo") < F.col("hi"))).withColumn(
+        "slope", F.col("cxy") / F.col("vx")
     )
-    scored = pairs.join(fits, "location_id").select(
+    mse_after = F.greatest(F.col("vy") - F.col("cxy") * F.col("cxy") / F.col("vx"), F.lit(0.0))
+    return fitted.select(
         "location_id",
         "n_pairs",
-        "intercept",
+        (F.col("my") - F.col("slope") * F.col("mx")).alias("intercept"),
         "slope",
-        F.pow(F.col("temp") - F.col("observed"), 2).alias("se_before"),
-        F.pow(F.col("intercept") + F.col("slope") * F.col("temp") - F.col("observed"), 2).alias("se_after"),
-    )
-    return scored.groupBy("location_id", "n_pairs", "intercept", "slope").agg(
-        F.sqrt(F.avg("se_before")).alias("rmse_before"),
-        F.sqrt(F.avg("se_after")).alias("rmse_after"),
+        F.sqrt("mse_before").alias("rmse_before"),
+        F.sqrt(mse_after).alias("rmse_after"),
     )
 
 

@@ -101,3 +101,29 @@ def test_shared_group_pairs_match_brute_force(spark, min_shared):
         for a, b in combinations(sorted(nodes), 2):
             counts[(a, b)] += 1
     assert got == {k: v for k, v in counts.items() if v >= min_shared}
+
+
+def test_linear_correction_matches_numpy(spark):
+    import numpy as np
+
+    from lakeflat.plans.verification import fit_corrections
+
+    rng = np.random.default_rng(7)
+    rows = []
+    for loc, n in [(1, 50), (2, 12), (3, 9)]:
+        x = rng.normal(280, 5, n)
+        y = 0.9 * x + 30 + rng.normal(0, 1, n)
+        rows += [(loc, float(a), float(b)) for a, b in zip(x, y)]
+    rows += [(4, 280.0, 281.0 + i) for i in range(12)]  # forecasts all equal: no fit
+    pairs = spark.createDataFrame(rows, "location_id long, temp double, observed double")
+    got = {r.location_id: r for r in fit_corrections(pairs).collect()}
+    assert sorted(got) == [1, 2]
+    for loc, r in got.items():
+        x = np.array([a for lc, a, _ in rows if lc == loc])
+        y = np.array([b for lc, _, b in rows if lc == loc])
+        slope, intercept = np.polyfit(x, y, 1)
+        assert r.slope == pytest.approx(slope, rel=1e-9)
+        assert r.intercept == pytest.approx(intercept, rel=1e-9)
+        assert r.rmse_before == pytest.approx(np.sqrt(np.mean((x - y) ** 2)), rel=1e-9)
+        assert r.rmse_after == pytest.approx(np.sqrt(np.mean((intercept + slope * x - y) ** 2)), rel=1e-6)
+        assert r.rmse_after <= r.rmse_before
