@@ -12,7 +12,7 @@ combined map-side before the shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -204,9 +204,25 @@ def actor_averages(movies: DataFrame, credits: DataFrame, actor: str) -> DataFra
     and other fields that contain it match too. Always one row (nulls when nothing matches).
     """
     c = credits.where(contains_text("cast", actor)).select("movie_id")
-    m = movies.select("id", "popularity", "vote_average")
-    joined = m.join(c, F.col("id") == F.col("movie_id"))
-    return joined.agg(F.avg("popularity").alias("avg_popularity"), F.avg("vote_average").alias("avg_vote"))
+    joined = _film_sums(movies, ["popularity", "vote_average"]).join(c, F.col("id") == F.col("movie_id"))
+    return joined.agg(_mean_of_sums("popularity").alias("avg_popularity"), _mean_of_sums("vote_average").alias("avg_vote"))
+
+
+def _film_sums(movies: DataFrame, cols: list[str]) -> DataFrame:
+    """Per film id, the sum and the non-null count of each column.
+
+    Averages over joined rows (every movie row of an id paired with every matching credit
+    row) equal sums of these per-id sums over sums of per-id counts, so joining the per-id
+    table keeps the join at one row per id even when an id repeats many times.
+    """
+    aggs = []
+    for c in cols:
+        aggs += [F.sum(c).alias(f"_sum_{c}"), F.count(c).alias(f"_n_{c}")]
+    return movies.groupBy("id").agg(*aggs)
+
+
+def _mean_of_sums(col: str) -> Column:
+    return F.try_divide(F.sum(f"_sum_{col}").cast("double"), F.sum(f"_n_{col}").cast("double"))
 
 
 def prolific_actors(movies: DataFrame, credits: DataFrame) -> DataFrame:
@@ -248,9 +264,9 @@ def top_directors(movies: DataFrame, credits: DataFrame, job: str = "Director",
     """
     crew = _entries(credits, "crew", CREW_ENTRIES, ["movie_id"]).where(F.col("e.job") == job)
     people = crew.select("movie_id", F.col("e.name").alias("director"))
-    joined = people.join(movies.select("id", "popularity", "revenue"), F.col("movie_id") == F.col("id"))
+    joined = people.join(_film_sums(movies, ["popularity", "revenue"]), F.col("movie_id") == F.col("id"))
     means = joined.groupBy("director").agg(
-        F.avg("popularity").alias("avg_popularity"), F.avg("revenue").alias("avg_revenue")
+        _mean_of_sums("popularity").alias("avg_popularity"), _mean_of_sums("revenue").alias("avg_revenue")
     )
     # Both rankings read the means several times; a reliable checkpoint (one row per
     # person, in spark.checkpoint.dir) keeps the crew parsing and the join from rerunning.
