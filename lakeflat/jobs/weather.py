@@ -7,7 +7,6 @@ Jobs that publish data write under a fresh folder in the shared checkpoint root
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from lakeflat.plans import curation, forecasts, observations, responses as resp, verification
 from lakeflat.schemas import CURATED_SERIES

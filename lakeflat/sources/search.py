@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from lakeflat.schemas import CURATED_SERIES
+from lakeflat.sources.files import read_csv_headerless
 
 CONNECTOR_FORMAT = "org.elasticsearch.spark.sql"
 # Connector settings the export uses: node list and port, index auto-creation, and
@@ -72,20 +73,26 @@ def write_search_index(
     With ``id_col`` the connector uses that column as the document id, so a rerun overwrites
     the same documents. Needs the connector JAR on the classpath and a reachable cluster.
     """
+    writer = df.write.format(CONNECTOR_FORMAT).mode("append")
+    for key, value in connector_options(index, id_col, **options).items():
+        writer = writer.option(key, value)
+    writer.save()
+
+
+def connector_options(index: str, id_col: str | None = "doc_id", **options: str) -> dict[str, str]:
+    """The connector settings for appending to ``index``: the defaults, then ``options``,
+    then the target index and (with ``id_col``) the column used as document id."""
     conf = dict(DEFAULT_CONNECTOR_OPTIONS)
     conf.update(options)
     conf["es.resource"] = index
     if id_col:
         conf["es.mapping.id"] = id_col
-    writer = df.write.format(CONNECTOR_FORMAT).mode("append")
-    for key, value in conf.items():
-        writer = writer.option(key, value)
-    writer.save()
+    return conf
 
 
 def read_curated_csv(spark: SparkSession, path: str) -> DataFrame:
     """Read a headerless curated-series CSV with its declared names and types."""
-    return spark.read.schema(CURATED_SERIES).option("header", "false").csv(path)
+    return read_csv_headerless(spark, path, CURATED_SERIES)
 
 
 def index_forecasts(

@@ -75,6 +75,15 @@ def test_bulk_files_keep_action_and_document_together(spark):
     assert sorted(r.doc_id for r in back.collect()) == sorted(pairs)
 
 
+def test_connector_options_name_index_and_stable_ids():
+    conf = search.connector_options("meteo", "doc_id", **{"es.nodes": "search.internal.example"})
+    assert conf["es.resource"] == "meteo"
+    assert conf["es.mapping.id"] == "doc_id"
+    assert conf["es.nodes"] == "search.internal.example"
+    assert conf["es.nodes.wan.only"] == "true" and conf["es.index.auto.create"] == "true"
+    assert "es.mapping.id" not in search.connector_options("meteo", None)
+
+
 def _responses(spark, rows):
     return spark.createDataFrame(rows, RESPONSES)
 
