@@ -5,27 +5,50 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lakeflat.operators.ranking import top_n_per_group
+
 
 def shared_group_pairs(
     members: DataFrame, min_shared: int, node: str = "node", group: str = "group"
 ) -> DataFrame:
     """Unordered pairs of distinct nodes that share at least ``min_shared`` groups.
 
-    ``members`` holds (group, node) rows. A node in fewer than ``min_shared`` groups cannot
-    be in a qualifying pair, and a group left with one member forms no pair, so both are
-    removed before the self-join on the group. Each surviving group then yields its pairs
-    (a < b, code-point order) once per distinct group, and the pair counts are combined
-    map-side before their shuffle. Returns (a, b, n_shared).
+    ``members`` holds (group, node) rows. Returns (a, b, n_shared) with a < b in code-point
+    order. Exact, without forming every pair inside each group:
+
+    1. Nodes in fewer than ``min_shared`` groups cannot qualify and are dropped.
+    2. Prefix filtering: order each node's groups by a global order (group size, then group
+       id). Two nodes sharing at least t groups must share one among the first |groups| - t + 1
+       groups of each list, so each node's last t - 1 groups (a fixed-size top-n per node,
+       planned as a group limit) take no part in finding candidates. Large groups come last
+       in every list, so they rarely form candidate pairs at all.
+    3. Candidate pairs are those sharing a prefix group.
+    4. Each candidate is verified exactly by walking the groups of its smaller node and
+       testing membership of the other node (an equi-join on (node, group)).
     """
+    t = max(int(min_shared), 1)
     m = members.select(F.col(group).alias("g"), F.col(node).alias("n")).where(
         F.col("n").isNotNull() & F.col("g").isNotNull()
     ).distinct()
-    frequent = m.groupBy("n").agg(F.count(F.lit(1)).alias("_k")).where(F.col("_k") >= min_shared).select("n")
-    kept = m.join(frequent, "n", "left_semi")
-    busy = kept.groupBy("g").agg(F.count(F.lit(1)).alias("_size")).where(F.col("_size") >= 2).select("g")
-    kept = kept.join(busy, "g", "left_semi")
-    left = kept.select("g", F.col("n").alias("a"))
-    right = kept.select("g", F.col("n").alias("b"))
-    pairs = left.join(right, "g").where(F.col("a") < F.col("b"))
-    counted = pairs.groupBy("a", "b").agg(F.count(F.lit(1)).alias("n_shared"))
-    return counted.where(F.col("n_shared") >= min_shared)
+    sizes = m.groupBy("n").agg(F.count(F.lit(1)).alias("k"))
+    m = m.join(sizes.where(F.col("k") >= t), "n")
+    group_sizes = m.groupBy("g").agg(F.count(F.lit(1)).alias("gsize"))
+    m = m.join(group_sizes.where(F.col("gsize") >= 2), "g")
+
+    last = top_n_per_group(m, ["n"], [F.col("gsize").desc(), F.col("g").desc()], t - 1, "_r")
+    prefix = m.join(last.select("n", "g"), ["n", "g"], "left_anti")
+    left = prefix.select("g", F.col("n").alias("a"), F.col("k").alias("ka"))
+    right = prefix.select("g", F.col("n").alias("b"), F.col("k").alias("kb"))
+    candidates = left.join(right, "g").where(F.col("a") < F.col("b")).select("a", "b", "ka", "kb").distinct()
+
+    small_first = F.col("ka") <= F.col("kb")
+    oriented = candidates.select(
+        "a",
+        "b",
+        F.when(small_first, F.col("a")).otherwise(F.col("b")).alias("walk"),
+        F.when(small_first, F.col("b")).otherwise(F.col("a")).alias("probe"),
+    )
+    walked = oriented.join(m.select(F.col("n").alias("walk"), "g"), "walk")
+    shared = walked.join(m.select(F.col("n").alias("probe"), "g"), ["probe", "g"])
+    counted = shared.groupBy("a", "b").agg(F.count(F.lit(1)).alias("n_shared"))
+    return counted.where(F.col("n_shared") >= t)

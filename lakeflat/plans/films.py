@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from lakeflat.functions import contains_text, iso_date, month_of, parse_json_array, safe_ratio, year_of
-from lakeflat.operators.ranking import competition_rank, top_k, top_n_per_group
+from lakeflat.operators.ranking import top_k, top_n_per_group, value_ranks
 from lakeflat.schemas import COMPANY_ENTRIES, COUNTRY_ENTRIES, CREW_ENTRIES, NAMED_ENTRIES
 from lakeflat.session import checkpoint_root
 
@@ -272,8 +272,14 @@ def top_directors(movies: DataFrame, credits: DataFrame, job: str = "Director",
     # person, in spark.checkpoint.dir) keeps the crew parsing and the join from rerunning.
     checkpoint_root(means.sparkSession)
     means = means.checkpoint()
-    ranked = competition_rank(means, "avg_revenue", "revenue_rank")
-    ranked = competition_rank(ranked, "avg_popularity", "popularity_rank")
+    by_revenue = value_ranks(means, "avg_revenue", "revenue_rank")
+    by_popularity = value_ranks(means, "avg_popularity", "popularity_rank")
+    ranked = means.join(by_revenue, means["avg_revenue"].eqNullSafe(by_revenue["avg_revenue"]), "left").drop(
+        by_revenue["avg_revenue"]
+    )
+    ranked = ranked.join(
+        by_popularity, ranked["avg_popularity"].eqNullSafe(by_popularity["avg_popularity"]), "left"
+    ).drop(by_popularity["avg_popularity"])
     return ranked.where((F.col("revenue_rank") <= n) | (F.col("popularity_rank") <= n)).select(
         "director", "avg_popularity", "avg_revenue", "revenue_rank", "popularity_rank"
     )

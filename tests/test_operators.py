@@ -127,3 +127,21 @@ def test_linear_correction_matches_numpy(spark):
         assert r.rmse_before == pytest.approx(np.sqrt(np.mean((x - y) ** 2)), rel=1e-9)
         assert r.rmse_after == pytest.approx(np.sqrt(np.mean((intercept + slope * x - y) ** 2)), rel=1e-6)
         assert r.rmse_after <= r.rmse_before
+
+
+@pytest.mark.parametrize("seed,min_shared", [(11, 2), (12, 3), (13, 4)])
+def test_shared_group_pairs_with_a_hot_node_and_a_large_group(spark, seed, min_shared):
+    rng = random.Random(seed)
+    members = [(g, f"n{rng.randrange(25)}") for g in range(80) for _ in range(rng.randrange(1, 5))]
+    members += [(g, "hot") for g in range(0, 80, 2)]
+    members += [(999, f"n{i}") for i in range(25)]
+    df = spark.createDataFrame(members, "group int, node string")
+    got = {(r.a, r.b): r.n_shared for r in shared_group_pairs(df, min_shared).collect()}
+    by_group = defaultdict(set)
+    for g, n in members:
+        by_group[g].add(n)
+    counts = defaultdict(int)
+    for nodes in by_group.values():
+        for a, b in combinations(sorted(nodes), 2):
+            counts[(a, b)] += 1
+    assert got == {k: v for k, v in counts.items() if v >= min_shared}
