@@ -56,16 +56,19 @@ def forecast_documents(
     entry_fields: tuple[str, ...] = ("dt_txt", "temp_min"),
     city: bool = False,
     keep: tuple[str, ...] = ("response_id", "location_id"),
+    dedupe: bool = True,
 ) -> DataFrame:
     """One row per accepted forecast document: ``keep`` columns plus ``doc``, the parsed body.
 
     ``doc.list`` entries hold ``dt_txt`` and ``main`` with the requested fields, all as text.
-    Copies of one response are collapsed after parsing, on the compact form.
+    Copies of one response are collapsed after parsing, on the compact form. With
+    ``dedupe=False`` copies stay, for callers whose result cannot see them (distinct counts,
+    minima, maxima) or that collapse them later on a smaller form.
     """
     schema = forecast_schema(entry_fields, city)
     doc_fields = [f.name for f in schema.fields if f.name != CORRUPT_FIELD]
     compact = json_objects(accepted(responses, "forecast"), "body", schema, keep, doc_fields)
-    return compact.distinct()
+    return compact.distinct() if dedupe else compact
 
 
 def _entry_values(entry: Column, entry_fields: tuple[str, ...]) -> list[Column]:
@@ -82,13 +85,14 @@ def forecast_entries(
     responses: DataFrame,
     entry_fields: tuple[str, ...] = ("dt_txt", "temp_min"),
     keep: tuple[str, ...] = ("response_id", "location_id"),
+    dedupe: bool = True,
 ) -> DataFrame:
     """One row per list entry of every document: ``keep``, ``pos`` (0-based) and the fields.
 
     Temperatures come out as doubles in Kelvin: a JSON number or a numeric string gives its
-    value, anything else null, and the entry stays.
+    value, anything else null, and the entry stays. ``dedupe`` as in ``forecast_documents``.
     """
-    docs = forecast_documents(responses, entry_fields, keep=keep)
+    docs = forecast_documents(responses, entry_fields, keep=keep, dedupe=dedupe)
     exploded = docs.select(*keep, F.posexplode("doc.list").alias("pos", "entry"))
     return exploded.select(*keep, "pos", *_entry_values(F.col("entry"), entry_fields))
 
@@ -139,9 +143,10 @@ def forecast_coldest(responses: DataFrame) -> DataFrame:
     """The coldest entry of each document, ignoring entries without a usable temperature.
 
     Ties go to the smallest ``dt_txt``, then the smallest position. Computed inside each
-    document's array, so it adds no shuffle after the copy removal.
+    document's array while the body is parsed, so copies are collapsed afterwards on the
+    one-entry result instead of on the whole entry list.
     """
-    docs = forecast_documents(responses, ("dt_txt", "temp_min"))
+    docs = forecast_documents(responses, ("dt_txt", "temp_min"), dedupe=False)
     candidates = F.filter(
         F.transform(
             "doc.list",
@@ -155,8 +160,10 @@ def forecast_coldest(responses: DataFrame) -> DataFrame:
         lambda s: s["celsius"].isNotNull(),
     )
     coldest = docs.select("response_id", "location_id", F.array_min(candidates).alias("c"))
-    return coldest.where(F.col("c").isNotNull()).select(
-        "response_id", "location_id", F.col("c.dt_txt").alias("dt_txt"), F.col("c.celsius").alias("celsius")
+    return (
+        coldest.where(F.col("c").isNotNull())
+        .select("response_id", "location_id", F.col("c.dt_txt").alias("dt_txt"), F.col("c.celsius").alias("celsius"))
+        .distinct()
     )
 
 
@@ -177,9 +184,11 @@ def forecast_spread(responses: DataFrame) -> DataFrame:
     """How far successive forecasts for one place and time disagree.
 
     Groups every fetched forecast (not only the landed one) by location and ``dt_txt``;
-    keeps groups forecast by at least two documents.
+    keeps groups forecast by at least two documents. Copies of a response cannot change a
+    distinct count, a minimum or a maximum, so they are not removed first: the entries go
+    straight into a map-side combined aggregate.
     """
-    entries = forecast_entries(responses, ("dt_txt", "temp"))
+    entries = forecast_entries(responses, ("dt_txt", "temp"), dedupe=False)
     usable = entries.where(F.col("dt_txt").isNotNull() & F.col("temp").isNotNull()).select(
         "location_id", "dt_txt", "response_id", (F.col("temp") - F.lit(273.15)).alias("celsius")
     )
