@@ -334,13 +334,27 @@ def crew_job_counts(credits: DataFrame) -> DataFrame:
     )
 
 
-def approx_distinct_actors_per_year(movies: DataFrame, credits: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Estimated distinct actor names credited per release year (HyperLogLog++ sketches,
-    merged map-side; ``rsd`` is the relative standard deviation)."""
+def approx_distinct_actors_per_year(
+    movies: DataFrame, credits: DataFrame, rsd: float = 0.01, exact_below: int = 1000
+) -> DataFrame:
+    """Estimated distinct actor names credited per release year.
+
+    Every year is estimated with HyperLogLog++ sketches, merged map-side (``rsd`` is the
+    relative standard deviation). A sketch can be off by one or two at small counts, which
+    is a large relative error there, so years estimated below ``exact_below`` are counted
+    exactly; only their rows take part in that second, small aggregate.
+    """
     cast = _cast_names(credits, ["movie_id"]).where(F.col("name").isNotNull()).distinct()
     years = movies.select("id", year_of("release_date").alias("year")).distinct()
-    joined = cast.join(years, F.col("movie_id") == F.col("id"))
-    return joined.groupBy("year").agg(F.approx_count_distinct("name", rsd).alias("n_actors"))
+    joined = cast.join(years, F.col("movie_id") == F.col("id")).select("year", "name")
+    estimated = joined.groupBy("year").agg(F.approx_count_distinct("name", rsd).alias("n_actors"))
+    small = estimated.where(F.col("n_actors") < exact_below).select(F.col("year").alias("_year"))
+    exact = (
+        joined.join(small, joined["year"].eqNullSafe(small["_year"]), "left_semi")
+        .groupBy("year")
+        .agg(F.countDistinct("name").alias("n_actors"))
+    )
+    return estimated.where(F.col("n_actors") >= exact_below).unionByName(exact)
 
 
 def director_actor_pairs(movies: DataFrame, credits: DataFrame, min_shared: int = 2) -> DataFrame:
