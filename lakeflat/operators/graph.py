@@ -32,9 +32,10 @@ def shortest_hops(
         F.col("n").isNotNull() & F.col("g").isNotNull()
     ).distinct()
     edges = edges.checkpoint()
-    frontier = edges.where(F.col("n") == source).select("n").distinct().withColumn("hops", F.lit(0))
-    reached = frontier.checkpoint()
-    frontier = reached
+    frontier = edges.where(F.col("n") == source).select("n").distinct().withColumn("hops", F.lit(0)).checkpoint()
+    # The reached set is the union of the checkpointed rounds: each round is written once,
+    # and the union's plan only grows by one stored piece per round.
+    reached = frontier
     hops = 0
     while not frontier.isEmpty():
         if max_hops is not None and hops >= max_hops:
@@ -42,8 +43,6 @@ def shortest_hops(
         hops += 1
         groups = frontier.join(edges, "n").select("g").distinct()
         neighbours = groups.join(edges, "g").select("n").distinct()
-        fresh = neighbours.join(reached.select("n"), "n", "left_anti").withColumn("hops", F.lit(hops))
-        fresh = fresh.checkpoint()
-        reached = reached.unionByName(fresh).checkpoint()
-        frontier = fresh
+        frontier = neighbours.join(reached.select("n"), "n", "left_anti").withColumn("hops", F.lit(hops)).checkpoint()
+        reached = reached.unionByName(frontier)
     return reached.select(F.col("n").alias(node), F.col("hops").cast("int").alias("hops"))
