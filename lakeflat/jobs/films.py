@@ -21,7 +21,7 @@ def _credits(spark: SparkSession, root: str) -> DataFrame:
 
 def most_credited_actor(credits: DataFrame) -> str | None:
     """The name with the most cast entries (ties to the smallest name); one value to the driver."""
-    names = films._cast_names(credits, ["movie_id"]).where(F.col("name").isNotNull())
+    names = films.cast_names(credits, ["movie_id"]).where(F.col("name").isNotNull())
     top = names.groupBy("name").agg(F.count(F.lit(1)).alias("n")).orderBy(F.col("n").desc(), "name").limit(1)
     row = top.first()
     return None if row is None else row["name"]
@@ -152,7 +152,7 @@ def director_actor_pairs(spark: SparkSession, root: str) -> DataFrame:
 
 def actor_costar_pairs(spark: SparkSession, root: str, min_shared: int = 3) -> DataFrame:
     """Pairs of actors credited together in at least ``min_shared`` films."""
-    members = films._cast_names(_credits(spark, root), ["movie_id"])
+    members = films.cast_names(_credits(spark, root), ["movie_id"])
     pairs = shared_group_pairs(members, min_shared, node="name", group="movie_id")
     return pairs.select(
         F.col("a").alias("actor_a"), F.col("b").alias("actor_b"), F.col("n_shared").alias("n_films")
@@ -164,7 +164,7 @@ def actor_separation(spark: SparkSession, root: str, source: str | None = None)
     of actors who shared a cast row."""
     credits = _credits(spark, root).withColumn("_row", F.monotonically_increasing_id())
     name = source if source is not None else most_credited_actor(credits)
-    members = films._cast_names(credits, ["_row"])
+    members = films.cast_names(credits, ["_row"])
     hops = shortest_hops(members, name or "", node="name", group="_row")
     return hops.select(F.col("name").alias("actor"), "hops")
 

@@ -177,7 +177,7 @@ def production_companies(movies: DataFrame) -> DataFrame:
     )
 
 
-def _cast_names(credits: DataFrame, keep: list) -> DataFrame:
+def cast_names(credits: DataFrame, keep: list) -> DataFrame:
     return _entries(credits, "cast", NAMED_ENTRIES, keep).select(*keep, F.col("e.name").alias("name"))
 
 
@@ -187,7 +187,7 @@ def person_career_stats(movies: DataFrame, credits: DataFrame) -> DataFrame:
     The joined rows are reduced before joining: distinct (film, actor) from the credits and
     distinct (film, year) from the movies give the same films and years as the full join.
     """
-    cast = _cast_names(credits, ["movie_id"]).where(F.col("name").isNotNull()).distinct()
+    cast = cast_names(credits, ["movie_id"]).where(F.col("name").isNotNull()).distinct()
     years = movies.select("id", year_of("release_date").alias("year")).distinct()
     joined = cast.join(years, F.col("movie_id") == F.col("id"))
     return joined.groupBy(F.col("name").alias("actor")).agg(
@@ -232,7 +232,7 @@ def prolific_actors(movies: DataFrame, credits: DataFrame) -> DataFrame:
     movies side is reduced to a count per id before the join.
     """
     titled = movies.where(F.col("original_title").isNotNull()).groupBy("id").agg(F.count(F.lit(1)).alias("m"))
-    cast = _cast_names(credits, ["movie_id"])
+    cast = cast_names(credits, ["movie_id"])
     joined = cast.join(titled, F.col("movie_id") == F.col("id"))
     return joined.groupBy(F.col("name").alias("actor")).agg(F.sum("m").alias("nb_movies")).orderBy(
         F.col("nb_movies").desc(), F.col("actor").asc()
@@ -344,7 +344,7 @@ def approx_distinct_actors_per_year(
     is a large relative error there, so years estimated below ``exact_below`` are counted
     exactly; only their rows take part in that second, small aggregate.
     """
-    cast = _cast_names(credits, ["movie_id"]).where(F.col("name").isNotNull()).distinct()
+    cast = cast_names(credits, ["movie_id"]).where(F.col("name").isNotNull()).distinct()
     years = movies.select("id", year_of("release_date").alias("year")).distinct()
     joined = cast.join(years, F.col("movie_id") == F.col("id")).select("year", "name")
     estimated = joined.groupBy("year").agg(F.approx_count_distinct("name", rsd).alias("n_actors"))
@@ -478,17 +478,17 @@ PRODUCTION_COMPANIES_SQL = f"""
 SELECT DISTINCT unnest({sql_cell('production_companies', _NAMES)}).name AS production_company FROM movies
 """
 
-_CAST_ROWS = f'SELECT movie_id, unnest({sql_cell(chr(34) + "cast" + chr(34), _NAMES)}).name AS name FROM credits'
+CAST_ROWS_SQL = f'SELECT movie_id, unnest({sql_cell(chr(34) + "cast" + chr(34), _NAMES)}).name AS name FROM credits'
 
 PERSON_CAREER_STATS_SQL = f"""
 SELECT c.name AS actor, count(DISTINCT m.id) AS n_films, min({SQL_YEAR}) AS first_year, max({SQL_YEAR}) AS last_year
-FROM movies m JOIN ({_CAST_ROWS}) c ON m.id = c.movie_id
+FROM movies m JOIN ({CAST_ROWS_SQL}) c ON m.id = c.movie_id
 WHERE c.name IS NOT NULL GROUP BY c.name
 """
 
 PROLIFIC_ACTORS_SQL = f"""
 SELECT c.name AS actor, count(*) AS nb_movies
-FROM movies m JOIN ({_CAST_ROWS}) c ON m.id = c.movie_id
+FROM movies m JOIN ({CAST_ROWS_SQL}) c ON m.id = c.movie_id
 WHERE m.original_title IS NOT NULL GROUP BY c.name
 """
 
@@ -553,7 +553,7 @@ GROUP BY director, actor HAVING count(*) >= 2
 """
 
 MOST_CREDITED_ACTOR_SQL = f"""
-SELECT name FROM ({_CAST_ROWS}) WHERE name IS NOT NULL GROUP BY name ORDER BY count(*) DESC, name LIMIT 1
+SELECT name FROM ({CAST_ROWS_SQL}) WHERE name IS NOT NULL GROUP BY name ORDER BY count(*) DESC, name LIMIT 1
 """
 
 ACTOR_AVERAGES_MOST_CREDITED_SQL = f"""
@@ -563,7 +563,7 @@ WHERE contains(c."cast", ({MOST_CREDITED_ACTOR_SQL}))
 """
 
 ACTOR_COSTAR_PAIRS_SQL = f"""
-WITH m AS (SELECT DISTINCT movie_id, name FROM ({_CAST_ROWS}) WHERE name IS NOT NULL)
+WITH m AS (SELECT DISTINCT movie_id, name FROM ({CAST_ROWS_SQL}) WHERE name IS NOT NULL)
 SELECT a.name AS actor_a, b.name AS actor_b, count(*) AS n_films
 FROM m a JOIN m b ON a.movie_id = b.movie_id AND a.name < b.name
 GROUP BY a.name, b.name HAVING count(*) >= 3

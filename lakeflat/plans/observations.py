@@ -22,7 +22,8 @@ def _epoch() -> F.Column:
     return F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
 
 
-def _current_schema(fields: tuple[str, ...]) -> T.StructType:
+def current_schema(fields: tuple[str, ...]) -> T.StructType:
+    """The current-weather body schema limited to the top-level ``fields``."""
     keep = set(fields) | {CORRUPT_FIELD}
     return T.StructType([f for f in CURRENT_BODY.fields if f.name in keep])
 
@@ -34,7 +35,7 @@ def observations(
 ) -> DataFrame:
     """One row per accepted current observation: ``keep`` columns and ``obs``, the parsed body
     limited to ``fields`` (top-level body fields: dt, main, wind, weather, name)."""
-    schema = _current_schema(fields)
+    schema = current_schema(fields)
     compact = json_objects(accepted(responses, "current"), "body", schema, keep, fields, alias="obs")
     return compact.distinct()
 

@@ -18,7 +18,7 @@ from pyspark.sql.streaming import StreamingQuery
 from lakeflat.functions import json_objects, kelvin_to_celsius, parse_json_object
 from lakeflat.operators.latest import latest_per_key
 from lakeflat.plans.forecasts import forecast_schema
-from lakeflat.plans.observations import _current_schema
+from lakeflat.plans.observations import current_schema
 from lakeflat.sources import lake
 
 # How long after its fetch a response may still arrive and count.
@@ -118,7 +118,7 @@ def hourly_observed_stream(
     ``close_after_hours``, so an hour's state is dropped once a row fetched after it closes
     has arrived. Copies of a response are removed within the same watermark.
     """
-    schema = _current_schema(("main",))
+    schema = current_schema(("main",))
     hour = F.timestamp_micros(
         F.floor(F.timestamp_diff("MICROSECOND", _epoch(), F.col("fetched_at")) / 3_600_000_000) * 3_600_000_000
     )

@@ -30,7 +30,7 @@ def test_approx_distinct_actors_within_five_percent(spark, odd):
     SELECT CAST(year(CASE WHEN regexp_full_match(m.release_date, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}')
                      THEN TRY_STRPTIME(m.release_date, '%Y-%m-%d')::DATE END) AS INTEGER) AS year,
            count(DISTINCT c.name) AS n
-    FROM movies m JOIN ({film_plans._CAST_ROWS}) c ON m.id = c.movie_id
+    FROM movies m JOIN ({film_plans.CAST_ROWS_SQL}) c ON m.id = c.movie_id
     WHERE c.name IS NOT NULL GROUP BY 1
     """
     exact = {y: n for y, n in duck(odd).execute(sql).fetchall()}
