@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from lakeflat.__main__ import available_jobs, main
+from lakeflat.session import scratch_path
 
 
 def test_jobs_are_listed(capsys):
@@ -12,7 +13,7 @@ def test_jobs_are_listed(capsys):
     assert "forecast_coldest" in capsys.readouterr().out
 
 
-def test_a_job_writes_its_result(spark, odd, tmp_path):
-    out = str(tmp_path / "languages")
+def test_a_job_writes_its_result(spark, odd):
+    out = scratch_path(spark, "cli_languages")
     assert main(["top_languages", odd, "--out", out]) == 0
     assert spark.read.parquet(out).count() == 5
