@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from lakeflat.operators.graph import shortest_hops
 from lakeflat.operators.pairs import shared_group_pairs
-from lakeflat.plans import candy, catalog_checks, films
+from lakeflat.plans import candy, catalog_audit, films
 from lakeflat.tables import read_table
 
 
@@ -171,17 +171,17 @@ def actor_separation(spark: SparkSession, root: str, source: str | None = None)
 
 def movie_id_conflicts(spark: SparkSession, root: str) -> DataFrame:
     """Film ids that occur more than once, and how many versions they have."""
-    return catalog_checks.movie_id_conflicts(_movies(spark, root))
+    return catalog_audit.movie_id_conflicts(_movies(spark, root))
 
 
 def credits_coverage(spark: SparkSession, root: str) -> DataFrame:
     """How many films have credits, how many lack them, and orphan credit rows."""
-    return catalog_checks.credits_coverage(_movies(spark, root), _credits(spark, root))
+    return catalog_audit.credits_coverage(_movies(spark, root), _credits(spark, root))
 
 
 def json_cell_audit(spark: SparkSession, root: str) -> DataFrame:
     """Null, malformed and empty JSON-array cells and element counts per column."""
-    return catalog_checks.json_cell_audit(_movies(spark, root), _credits(spark, root))
+    return catalog_audit.json_cell_audit(_movies(spark, root), _credits(spark, root))
 
 
 def color_totals(spark: SparkSession, root: str, state: str | None = None) -> DataFrame:

@@ -9,7 +9,7 @@ import json
 
 import pytest
 
-from lakeflat.plans import catalog_checks, films
+from lakeflat.plans import catalog_audit, films
 from lakeflat.schemas import CREDITS, MOVIES
 
 
@@ -129,7 +129,7 @@ def test_json_cell_audit_counts(spark):
     cells = ['[{"name": "x"}, {"name": "y"}]', " [ ] ", None, "", '[{"name": "x"},']
     m = movies_df(spark, [movie(i, genres=c) for i, c in enumerate(cells)])
     c = credits_df(spark, [(1, "x", "[]", None)])
-    audit = {(r.table_name, r.column_name): r for r in catalog_checks.json_cell_audit(m, c).collect()}
+    audit = {(r.table_name, r.column_name): r for r in catalog_audit.json_cell_audit(m, c).collect()}
     g = audit[("movies", "genres")]
     assert (g.n_rows, g.n_null, g.n_malformed, g.n_empty, g.n_elements) == (5, 1, 2, 1, 2)
     crew = audit[("credits", "crew")]
@@ -138,14 +138,14 @@ def test_json_cell_audit_counts(spark):
 
 def test_id_conflicts_distinguish_copies_from_versions(spark):
     m = movies_df(spark, [movie(1), movie(1), movie(2, popularity=1.0), movie(2, popularity=2.0), movie(3)])
-    out = {r.id: (r.n_rows, r.n_versions) for r in catalog_checks.movie_id_conflicts(m).collect()}
+    out = {r.id: (r.n_rows, r.n_versions) for r in catalog_audit.movie_id_conflicts(m).collect()}
     assert out == {1: (2, 1), 2: (2, 2)}
 
 
 def test_credits_coverage_law(spark):
     m = movies_df(spark, [movie(1), movie(2), movie(2), movie(3)])
     c = credits_df(spark, [(1, "a", "[]", "[]"), (1, "a", "[]", "[]"), (9, "z", "[]", "[]")])
-    (r,) = catalog_checks.credits_coverage(m, c).collect()
+    (r,) = catalog_audit.credits_coverage(m, c).collect()
     assert (r.n_film_ids, r.n_with_credits, r.n_without_credits, r.n_orphan_ids, r.n_repeated_credit_rows) == (
         3, 1, 2, 1, 1,
     )
