@@ -90,3 +90,9 @@ def test_scan_reads_only_the_needed_columns(spark, odd):
     scan = [line for line in plan.split("\n") if "FileScan parquet" in line][0]
     assert "overview" not in scan and "genres" not in scan
     assert "PushedFilters: [IsNotNull(revenue), GreaterThan(revenue,100000000)]" in plan
+
+
+def test_each_body_is_parsed_once(spark, odd):
+    for job in (weather.forecast_celsius, weather.forecast_coldest, weather.current_daily_summary):
+        plan = job(spark, odd)._jdf.queryExecution().executedPlan().toString()
+        assert plan.count("from_json(") == 1, job.__name__
