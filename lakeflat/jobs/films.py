@@ -115,6 +115,16 @@ def top_directors(spark: SparkSession, root: str) -> DataFrame:
     return films.top_directors(_movies(spark, root), _credits(spark, root))
 
 
+def director_career_stats(spark: SparkSession, root: str) -> DataFrame:
+    """Per director: distinct films, first and last release year, mean revenue."""
+    return films.director_career_stats(_movies(spark, root), _credits(spark, root))
+
+
+def genre_cooccurrence(spark: SparkSession, root: str) -> DataFrame:
+    """Pairs of genres that share films."""
+    return films.genre_cooccurrence(_movies(spark, root))
+
+
 def top_keywords(spark: SparkSession, root: str) -> DataFrame:
     """Keywords by the number of distinct titles carrying them."""
     return films.top_keywords(_movies(spark, root))

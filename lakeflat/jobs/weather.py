@@ -203,6 +203,11 @@ def forecast_error_by_lead(spark: SparkSession, root: str) -> DataFrame:
     return verification.forecast_error_by_lead(_responses(spark, root))
 
 
+def forecast_skill_by_location_month(spark: SparkSession, root: str) -> DataFrame:
+    """Forecast error against observations per location and month."""
+    return verification.forecast_skill_by_location_month(_responses(spark, root))
+
+
 def forecast_bias_correction(spark: SparkSession, root: str) -> DataFrame:
     """Per-location linear correction from forecast to observed temperature."""
     return verification.forecast_bias_correction(_responses(spark, root))

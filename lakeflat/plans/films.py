@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from lakeflat.functions import contains_text, iso_date, month_of, parse_json_array, safe_ratio, year_of
+from lakeflat.operators.pairs import shared_group_pairs
 from lakeflat.operators.ranking import top_k, top_n_per_group, value_ranks
 from lakeflat.schemas import COMPANY_ENTRIES, COUNTRY_ENTRIES, CREW_ENTRIES, NAMED_ENTRIES
 from lakeflat.session import checkpoint_root
@@ -197,6 +198,42 @@ def person_career_stats(movies: DataFrame, credits: DataFrame) -> DataFrame:
     )
 
 
+def director_career_stats(movies: DataFrame, credits: DataFrame, job: str = "Director") -> DataFrame:
+    """Per director: distinct films, first and last release year, and mean revenue.
+
+    A director is a crew entry whose job equals ``job`` exactly. Each film counts once per
+    director (its largest revenue among repeated rows); the movies are reduced to one row
+    per id before the join, so repeated ids do not multiply it.
+    """
+    crew = _entries(credits, "crew", CREW_ENTRIES, ["movie_id"]).where(
+        (F.col("e.job") == job) & F.col("e.name").isNotNull()
+    )
+    people = crew.select("movie_id", F.col("e.name").alias("director")).distinct()
+    per_film = movies.groupBy("id").agg(
+        F.min(year_of("release_date")).alias("_first"),
+        F.max(year_of("release_date")).alias("_last"),
+        F.max("revenue").alias("_revenue"),
+    )
+    joined = people.join(per_film, F.col("movie_id") == F.col("id"))
+    return joined.groupBy("director").agg(
+        F.count(F.lit(1)).alias("n_films"),
+        F.min("_first").alias("first_year"),
+        F.max("_last").alias("last_year"),
+        F.avg("_revenue").alias("avg_revenue"),
+    )
+
+
+def genre_cooccurrence(movies: DataFrame) -> DataFrame:
+    """Pairs of genres that share films, with the number of distinct films carrying both.
+
+    Genre lists are short, but the pair counting still goes through the prefix-filtered
+    operator, so no film emits more candidate pairs than it must.
+    """
+    members = _entries(movies, "genres", NAMED_ENTRIES, ["id"]).select("id", F.col("e.name").alias("genre"))
+    pairs = shared_group_pairs(members, 1, node="genre", group="id")
+    return pairs.select(F.col("a").alias("genre_a"), F.col("b").alias("genre_b"), F.col("n_shared").alias("n_films"))
+
+
 def actor_averages(movies: DataFrame, credits: DataFrame, actor: str) -> DataFrame:
     """Mean popularity and vote of the joined rows whose raw cast text contains ``actor``.
 
@@ -568,3 +605,20 @@ SELECT a.name AS actor_a, b.name AS actor_b, count(*) AS n_films
 FROM m a JOIN m b ON a.movie_id = b.movie_id AND a.name < b.name
 GROUP BY a.name, b.name HAVING count(*) >= 3
 """
+
+DIRECTOR_CAREER_STATS_SQL = f"""
+WITH d AS (
+  SELECT DISTINCT movie_id, e.name AS director FROM (SELECT movie_id, unnest({sql_cell('crew', _CREW)}) AS e FROM credits)
+  WHERE e.job = 'Director' AND e.name IS NOT NULL
+), f AS (SELECT id, min({SQL_YEAR}) AS fy, max({SQL_YEAR}) AS ly, max(revenue) AS revenue FROM movies GROUP BY id)
+SELECT director, count(*) AS n_films, min(fy) AS first_year, max(ly) AS last_year, avg(revenue) AS avg_revenue
+FROM d JOIN f ON f.id = d.movie_id GROUP BY director
+"""
+
+GENRE_COOCCURRENCE_SQL = f"""
+WITH g AS (SELECT DISTINCT id, unnest({sql_cell('genres', _NAMES)}).name AS genre FROM movies)
+SELECT a.genre AS genre_a, b.genre AS genre_b, count(*) AS n_films
+FROM g a JOIN g b ON a.id = b.id AND a.genre < b.genre
+WHERE a.genre IS NOT NULL AND b.genre IS NOT NULL
+GROUP BY a.genre, b.genre
+"""

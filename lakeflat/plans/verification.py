@@ -76,6 +76,19 @@ def forecast_error_by_lead(responses: DataFrame) -> DataFrame:
     )
 
 
+def forecast_skill_by_location_month(responses: DataFrame) -> DataFrame:
+    """Forecast error against observations per location and calendar month of the target,
+    to show where and when the forecasts are least reliable (kelvin)."""
+    pairs = forecast_observation_pairs(responses)
+    err = F.col("temp") - F.col("observed")
+    return pairs.groupBy("location_id", F.trunc(F.to_date("target"), "month").alias("month")).agg(
+        F.count(F.lit(1)).alias("n_pairs"),
+        F.avg(F.abs(err)).alias("mean_abs_error"),
+        F.avg(err).alias("mean_error"),
+        F.sqrt(F.avg(err * err)).alias("rmse"),
+    )
+
+
 def forecast_bias_correction(responses: DataFrame, min_pairs: int = 10) -> DataFrame:
     """Per location, the least-squares line mapping forecast to observed temperature.
 
@@ -154,3 +167,10 @@ SELECT CAST(3 * floor((epoch_us(target) - epoch_us(fetched_at)) / 10800000000.0)
        count(*) AS n_pairs, avg(abs(temp - observed)) AS mean_abs_error, avg(temp - observed) AS mean_error
 FROM ({_PAIRS_SQL}) GROUP BY 1
 """
+
+FORECAST_SKILL_BY_LOCATION_MONTH_SQL = f"""
+SELECT location_id, CAST(date_trunc('month', target) AS DATE) AS month, count(*) AS n_pairs,
+       avg(abs(temp - observed)) AS mean_abs_error, avg(temp - observed) AS mean_error,
+       sqrt(avg((temp - observed) * (temp - observed))) AS rmse
+FROM ({_PAIRS_SQL}) GROUP BY ALL
+"""
