@@ -51,9 +51,14 @@ def json_objects(
     return parsed.select(*keep, F.explode(F.when(valid, F.array(value))).alias(alias))
 
 
-def is_json_object(c: Column | str, schema: T.StructType) -> Column:
-    """True when the text parses as a JSON object (never null)."""
-    return parse_json_object(c, schema).isNotNull()
+def is_json_object(c: Column | str) -> Column:
+    """True when the text parses as a JSON object (never null).
+
+    ``json_object_keys`` walks the whole text once and is null for malformed or cut-off
+    text, for any other JSON value and for blank text, so the test is one streaming pass
+    that builds no parsed struct.
+    """
+    return F.json_object_keys(_col(c)).isNotNull()
 
 
 def parse_json_array(c: Column | str, schema: T.ArrayType) -> Column:

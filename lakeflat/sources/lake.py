@@ -23,10 +23,6 @@ from pyspark.errors import AnalysisException
 
 from lakeflat.functions import is_json_object, run_stamp
 from lakeflat.operators.latest import latest_per_key
-from lakeflat.schemas import CORRUPT_FIELD
-
-# Validating a body needs no fields: the parser still reads the whole text.
-_ANY_OBJECT = T.StructType([T.StructField(CORRUPT_FIELD, T.StringType())])
 
 DAILY_COLUMNS = ["location_id", "run_date", "response_id", "fetched_at", "body"]
 HISTORY_COLUMNS = ["location_id", "run_date", "fetch_time", "response_id", "fetched_at", "body"]
@@ -36,7 +32,7 @@ BY_KIND_COLUMNS = ["run_date", "kind", "location_id", "response_id", "fetched_at
 def landable(responses: DataFrame, kinds: tuple[str, ...]) -> DataFrame:
     """Responses that may land: one of ``kinds``, status exactly 200, body a JSON object."""
     cond = F.col("kind").isin(*kinds) & (F.col("status_code") == 200) & F.col("body").isNotNull()
-    return responses.where(cond).where(is_json_object("body", _ANY_OBJECT))
+    return responses.where(cond).where(is_json_object("body"))
 
 
 def _latest(df: DataFrame, keys: list[str]) -> DataFrame:
