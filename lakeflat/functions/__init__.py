@@ -5,6 +5,7 @@ from lakeflat.functions.columns import (
     cast_number,
     contains_text,
     epoch_seconds,
+    hour_start,
     iso_date,
     iso_datetime,
     kelvin_to_celsius,
@@ -31,6 +32,7 @@ __all__ = [
     "contains_text",
     "epoch_seconds",
     "explode_array",
+    "hour_start",
     "is_json_object",
     "iso_date",
     "iso_datetime",

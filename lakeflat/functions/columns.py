@@ -74,6 +74,13 @@ def contains_text(c: Column | str, needle: str) -> Column:
     return F.coalesce(_col(c).contains(F.lit(needle)), F.lit(False))
 
 
+def hour_start(c: Column | str) -> Column:
+    """The start of the hour of a timestamp without time zone, computed from whole hours since
+    1970-01-01, so the session time zone plays no part."""
+    epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+    return F.timestamp_add("HOUR", F.timestamp_diff("HOUR", epoch, _col(c)), epoch)
+
+
 def epoch_seconds(c: Column | str) -> Column:
     """Seconds since 1970-01-01 of a timestamp without time zone (independent of session time zone)."""
     return F.timestamp_diff("SECOND", F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"), _col(c))

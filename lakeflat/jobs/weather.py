@@ -101,6 +101,11 @@ def missing_forecast_days(spark: SparkSession, root: str) -> DataFrame:
     return resp.missing_forecast_days(_responses(spark, root), read_table(spark, root, "locations"))
 
 
+def location_observation_gaps(spark: SparkSession, root: str) -> DataFrame:
+    """Location hours without an accepted current observation."""
+    return resp.location_observation_gaps(_responses(spark, root), read_table(spark, root, "locations"))
+
+
 def location_country_mismatches(spark: SparkSession, root: str) -> DataFrame:
     """Forecast documents per location whose country differs from the locations table."""
     countries = forecasts.forecast_country(_responses(spark, root))

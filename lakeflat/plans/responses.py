@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lakeflat.functions import run_stamp
+from lakeflat.functions import hour_start, run_stamp
 from lakeflat.sources.lake import landable
 
 RESPONSE_COLUMNS = ["response_id", "location_id", "kind", "fetched_at", "received_at", "status_code", "body"]
@@ -96,6 +96,23 @@ def missing_forecast_days(responses: DataFrame, locations: DataFrame) -> DataFra
     return grid.join(fetched, ["location_id", "day"], "left_anti")
 
 
+def location_observation_gaps(responses: DataFrame, locations: DataFrame) -> DataFrame:
+    """Location hours in the data span with no accepted current observation fetched.
+
+    The span runs from the hour of the first fetch to the hour of the last, over all
+    responses; its ends enter the plan as scalar subqueries, so each location row generates
+    its own hour sequence (no cartesian product), and observed location hours are removed
+    with an anti join.
+    """
+    first_hour = responses.select(F.min(hour_start("fetched_at"))).scalar()
+    last_hour = responses.select(F.max(hour_start("fetched_at"))).scalar()
+    grid = locations.select("location_id").distinct().select(
+        "location_id", F.explode(F.sequence(first_hour, last_hour, F.expr("INTERVAL 1 HOUR"))).alias("hour")
+    )
+    observed = landable(responses, ("current",)).select("location_id", hour_start("fetched_at").alias("hour")).distinct()
+    return grid.join(observed, ["location_id", "hour"], "left_anti")
+
+
 def location_country_mismatches(countries: DataFrame, locations: DataFrame) -> DataFrame:
     """Per polled location with accepted forecasts: documents, and those whose city country
     differs from the location's country (a missing country counts as different).
@@ -130,6 +147,15 @@ FROM r GROUP BY run_date
 
 DISTINCT_RESPONSES_SQL = "SELECT DISTINCT * FROM responses"
 
+LOCATION_OBSERVATION_GAPS_SQL = """
+WITH span AS (SELECT date_trunc('hour', min(fetched_at)) AS a, date_trunc('hour', max(fetched_at)) AS b FROM responses),
+hours AS (SELECT CAST(unnest(generate_series(a, b, INTERVAL 1 HOUR)) AS TIMESTAMP) AS hour FROM span),
+ok AS (SELECT DISTINCT location_id, date_trunc('hour', fetched_at) AS hour FROM responses
+       WHERE kind = 'current' AND status_code = 200 AND json_valid(body) AND json_type(body) = 'OBJECT')
+SELECT l.location_id, h.hour FROM locations l, hours h
+WHERE NOT EXISTS (SELECT 1 FROM ok WHERE ok.location_id = l.location_id AND ok.hour = h.hour)
+"""
+
 LOCATION_COUNTRY_MISMATCHES_SQL = """
 WITH d AS (
   SELECT DISTINCT response_id, location_id, json_extract_string(body, '$.city.country') AS country FROM responses

@@ -31,6 +31,8 @@ def sql_rows(con: duckdb.DuckDBPyConnection, sql: str) -> list[tuple]:
 def assert_same(df: DataFrame, con: duckdb.DuckDBPyConnection, sql: str) -> None:
     got, want = rows_of(df), sql_rows(con, sql)
     assert len(got) == len(want), f"{len(got)} rows, expected {len(want)}"
-    missing = [r for r in want if r not in set(got)][:3]
-    extra = [r for r in got if r not in set(want)][:3]
-    assert got == want, f"missing {missing}; unexpected {extra}"
+    if got != want:
+        got_set, want_set = set(got), set(want)
+        missing = [r for r in want if r not in got_set][:3]
+        extra = [r for r in got if r not in want_set][:3]
+        raise AssertionError(f"missing {missing}; unexpected {extra}")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import pytest
+from helpers import rows_of
 from pyspark.sql import functions as F
 
 from lakeflat.functions import parse_json_array
@@ -96,3 +97,16 @@ def test_each_body_is_parsed_once(spark, odd):
     for job in (weather.forecast_celsius, weather.forecast_coldest, weather.current_daily_summary):
         plan = job(spark, odd)._jdf.queryExecution().executedPlan().toString()
         assert plan.count("from_json(") == 1, job.__name__
+
+
+def test_results_do_not_depend_on_the_session_time_zone(spark, odd):
+    jobs = (weather.location_observation_gaps, weather.response_quality_daily, weather.curate_current_observations)
+
+    def run(zone):
+        spark.conf.set("spark.sql.session.timeZone", zone)
+        try:
+            return [rows_of(job(spark, odd)) for job in jobs]
+        finally:
+            spark.conf.set("spark.sql.session.timeZone", "UTC")
+
+    assert run("Asia/Kolkata") == run("UTC")
