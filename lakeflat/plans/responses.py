@@ -100,14 +100,17 @@ def location_observation_gaps(responses: DataFrame, locations: DataFrame) -> Dat
     """Location hours in the data span with no accepted current observation fetched.
 
     The span runs from the hour of the first fetch to the hour of the last, over all
-    responses; its ends enter the plan as scalar subqueries, so each location row generates
+    responses; its ends enter the plan as one scalar subquery (one scan), so each location row generates
     its own hour sequence (no cartesian product), and observed location hours are removed
     with an anti join.
     """
-    first_hour = responses.select(F.min(hour_start("fetched_at"))).scalar()
-    last_hour = responses.select(F.max(hour_start("fetched_at"))).scalar()
-    grid = locations.select("location_id").distinct().select(
-        "location_id", F.explode(F.sequence(first_hour, last_hour, F.expr("INTERVAL 1 HOUR"))).alias("hour")
+    fetched_hour = hour_start("fetched_at")
+    span = responses.select(F.struct(F.min(fetched_hour).alias("first"), F.max(fetched_hour).alias("last"))).scalar()
+    grid = (
+        locations.select("location_id")
+        .distinct()
+        .select("location_id", span.alias("span"))
+        .select("location_id", F.explode(F.sequence("span.first", "span.last", F.expr("INTERVAL 1 HOUR"))).alias("hour"))
     )
     observed = landable(responses, ("current",)).select("location_id", hour_start("fetched_at").alias("hour")).distinct()
     return grid.join(observed, ["location_id", "hour"], "left_anti")
