@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakeflat.llm import byte_bpe, exact_dedup, packing, perspectives, quality, secret_scan, simhash
+from lakeflat.llm import byte_bpe, exact_dedup, katz, packing, perspectives, quality, secret_scan, simhash, toxicity
 from lakeflat.tables import read_table
 
 RANKS_FILE = "byte_bpe_50k.tiktoken"
@@ -23,6 +23,29 @@ def encode_and_decode(spark: SparkSession, root: str) -> DataFrame:
     return byte_bpe.round_trip_digests(read_table(spark, root, "documents"), ranks_path())
 
 
+def held_out(folds: int, fold: int) -> Column:
+    """Whether a document belongs to the fold that models do not learn from."""
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds == fold
+
+
+def score_toxicity(spark: SparkSession, root: str) -> DataFrame:
+    """Toxicity of each document, learnt from three quarters of the labelled ones."""
+    docs = read_table(spark, root, "documents")
+    model = toxicity.fit_toxicity(docs, read_table(spark, root, "labels").where(~held_out(4, 2)))
+    scored = toxicity.score_toxicity(docs, model)
+    return scored.select("doc_id", held_out(4, 2).alias("held_out"), "score", "predicted", "evidence")
+
+
+def score_language(spark: SparkSession, root: str) -> DataFrame:
+    """Log10 probability of each document under a model of four fifths of them."""
+    docs = read_table(spark, root, "documents")
+    model = katz.fit_katz(docs.where(~held_out(5, 1)))
+    return katz.score_texts(docs, model).select(
+        "doc_id", held_out(5, 1).alias("held_out"), "n_tokens", "n_known",
+        F.lit(model.n_tokens).cast("long").alias("train_tokens"), "base_score", "score",
+    )
+
+
 def scan_secrets(spark: SparkSession, root: str) -> DataFrame:
     """Secrets in each document: counts by kind, and all spans as kind:start:end."""
     found = secret_scan.find_secrets(read_table(spark, root, "documents").select("doc_id", "text"))
