@@ -19,7 +19,7 @@ from lakeflat.llm.staging import text_or_empty
 #: How byte-level vocabularies of this family split a text before merging.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Words remembered by a worker, and the longest one; beyond that they are encoded afresh.
-CACHED_WORDS, CACHED_LENGTH = 1_000_000, 64
+CACHED_WORDS, CACHED_LENGTH = 500_000, 64
 
 
 class ByteBPE(dict):
