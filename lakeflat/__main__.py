@@ -1,6 +1,7 @@
 """Run one job from the command line.
 
     python -m lakeflat <job> <input-folder> [--out PATH] [--format parquet|csv|json] [--show N]
+                           [--set NAME=VALUE ...]
     python -m lakeflat --list
 
 ``<input-folder>`` holds the input tables as ``<table>.parquet``. With ``--out`` the result
@@ -37,6 +38,7 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("--out", help="write the result here instead of printing it")
     parser.add_argument("--format", default="parquet", choices=["parquet", "csv", "json"])
     parser.add_argument("--show", type=int, default=20, help="rows to print when --out is not given")
+    parser.add_argument("--set", action="append", default=[], metavar="NAME=VALUE", help="a parameter of the job, such as run_date=2026-04-21")
     parser.add_argument("--list", action="store_true", help="list the jobs and exit")
     args = parser.parse_args(argv)
 
@@ -48,10 +50,15 @@ def main(argv: list[str] | None = None) -> int:
     if args.job not in jobs or not args.root:
         parser.error(f"give a job and an input folder; jobs: {', '.join(sorted(jobs))}")
 
+    known = list(inspect.signature(jobs[args.job]).parameters)[2:]
+    settings = dict(pair.partition("=")[::2] for pair in args.set)
+    if wrong := sorted(set(settings) - set(known)):
+        parser.error(f"{args.job} has no parameter {', '.join(wrong)}; it has: {', '.join(known) or 'none'}")
+
     from lakeflat.session import build_session
 
     spark = build_session()
-    result = jobs[args.job](spark, args.root)
+    result = jobs[args.job](spark, args.root, **settings)
     if args.out:
         writer = result.write.mode("overwrite")
         if args.format == "csv":

@@ -2,9 +2,7 @@
 
 from lakeflat.functions.columns import (
     KELVIN_OFFSET,
-    cast_number,
     contains_text,
-    epoch_seconds,
     hour_start,
     iso_date,
     iso_datetime,
@@ -16,33 +14,25 @@ from lakeflat.functions.columns import (
     year_of,
 )
 from lakeflat.functions.json import (
-    array_length,
-    explode_array,
     is_json_object,
+    json_array_size,
     json_objects,
     parse_json_array,
-    parse_json_object,
-    pluck_field,
 )
 
 __all__ = [
     "KELVIN_OFFSET",
-    "array_length",
-    "cast_number",
     "contains_text",
-    "epoch_seconds",
-    "explode_array",
     "hour_start",
     "is_json_object",
     "iso_date",
     "iso_datetime",
+    "json_array_size",
     "json_objects",
     "kelvin_to_celsius",
     "month_of",
     "numeric_text",
     "parse_json_array",
-    "parse_json_object",
-    "pluck_field",
     "run_stamp",
     "safe_ratio",
     "year_of",

@@ -10,23 +10,21 @@ ISO_DATE = "yyyy-MM-dd"
 # A forecast time as the weather service writes it, e.g. 2026-04-22 03:00:00.
 ISO_DATETIME_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
 
+DECIMAL_PATTERN = r"^\s*[-+]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][-+]?[0-9]+)?\s*$"
+
 
 def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def cast_number(c: Column | str, to: str = "double") -> Column:
-    """Cast to a number; values that do not convert become null instead of failing."""
-    return _col(c).try_cast(to)
-
-
 def numeric_text(c: Column | str) -> Column:
     """A JSON number or a string holding a decimal number, as a double; anything else is null.
 
     JSON fields read with a string type keep the literal text of a number, so quoted and
-    unquoted numbers arrive the same way and one cast handles both.
+    unquoted numbers arrive the same way and one cast handles both. Other texts that a cast would
+    take, such as NaN, Infinity or 280d, give null.
     """
-    return _col(c).try_cast("double")
+    return F.when(_col(c).rlike(DECIMAL_PATTERN), _col(c).try_cast("double"))
 
 
 def kelvin_to_celsius(c: Column | str) -> Column:
@@ -79,8 +77,3 @@ def hour_start(c: Column | str) -> Column:
     1970-01-01, so the session time zone plays no part."""
     epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
     return F.timestamp_add("HOUR", F.timestamp_diff("HOUR", epoch, _col(c)), epoch)
-
-
-def epoch_seconds(c: Column | str) -> Column:
-    """Seconds since 1970-01-01 of a timestamp without time zone (independent of session time zone)."""
-    return F.timestamp_diff("SECOND", F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"), _col(c))

@@ -8,79 +8,58 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from lakeflat.schemas import CORRUPT_FIELD
-
-
 def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def parse_json_object(c: Column | str, schema: T.StructType) -> Column:
-    """Parse a JSON object with ``schema``; the result is null unless the text is a JSON object.
+def _bracketed(c: Column | str) -> Column:
+    """The text as the only element of a JSON array. Parsing this rejects what a plain parse lets
+    pass: Spark stops reading a bare value at its end and never sees the junk behind it."""
+    return F.concat(F.lit("["), _col(c), F.lit("]"))
 
-    ``schema`` must hold the ``CORRUPT_FIELD`` string field: Spark fills it for text that does
-    not parse (cut-off bodies, HTML, arrays, bare strings), so one parse both validates and
-    extracts. Empty or null text gives null as well.
-    """
-    parsed = F.from_json(_col(c), schema, {"columnNameOfCorruptRecord": CORRUPT_FIELD})
-    return F.when(parsed[CORRUPT_FIELD].isNull(), parsed)
-
-
-def json_objects(
-    df: DataFrame,
-    column: str,
-    schema: T.StructType,
-    keep: Sequence[str],
-    fields: Sequence[str] | None = None,
-    alias: str = "doc",
-) -> DataFrame:
-    """The rows of ``df`` whose ``column`` parses as a JSON object: ``keep`` columns plus
-    ``alias``, the parsed object (only ``fields`` of it when given).
-
-    Each text is parsed exactly once. The parse is projected on its own, and invalid rows
-    are dropped inside a generator (an explode of a zero- or one-element array) rather than
-    by a filter: Catalyst moves filters below projections by copying the projected
-    expression into the filter, which would run the parser a second time, but it does not
-    move them across a generator.
+
+def _ends_with(c: Column | str, mark: str) -> Column:
+    """Whether ``mark`` is the last character that is not white space, so that the text cannot close
+    the added bracket by itself."""
+    return F.rtrim(_col(c), F.lit(" \t\r\n")).endswith(mark)
+
+
+def json_objects(df: DataFrame, column: str, schema: T.StructType, keep: Sequence[str], alias: str = "doc") -> DataFrame:
+    """The rows of ``df`` whose ``column`` is one JSON object and nothing else: ``keep`` columns plus
+    ``alias``, the object parsed with ``schema``.
+
+    Inside the object parsing is tolerant: a nested value of another type than the schema's becomes
+    null and leaves the rest of the document alone.
+
+    Each text is parsed exactly once. The parse is projected on its own, and invalid rows are dropped
+    inside a generator (an explode of an array of one element or none) rather than by a filter:
+    Catalyst moves filters below projections by copying the projected expression into the filter,
+    which would run the parser a second time, but it does not move them across a generator.
     """
-    parsed = df.select(
-        *keep, F.from_json(F.col(column), schema, {"columnNameOfCorruptRecord": CORRUPT_FIELD}).alias("_parsed")
-    )
-    valid = F.col("_parsed").isNotNull() & F.col("_parsed")[CORRUPT_FIELD].isNull()
-    value = F.struct(*[F.col("_parsed")[f].alias(f) for f in fields]) if fields else F.col("_parsed")
-    return parsed.select(*keep, F.explode(F.when(valid, F.array(value))).alias(alias))
+    text = F.when(_ends_with(column, "}"), _bracketed(column))
+    parsed = df.select(*keep, F.from_json(text, T.ArrayType(schema)).alias("_parsed"))
+    found = F.when(F.size("_parsed") == 1, F.filter("_parsed", lambda doc: doc.isNotNull()))
+    return parsed.select(*keep, F.explode(found).alias(alias))
 
 
 def is_json_object(c: Column | str) -> Column:
-    """True when the text parses as a JSON object (never null).
+    """True when the text is one JSON object and nothing else, false for other text, null for null.
 
-    ``json_object_keys`` walks the whole text once and is null for malformed or cut-off
-    text, for any other JSON value and for blank text, so the test is one streaming pass
-    that builds no parsed struct.
+    ``json_array_length`` walks the whole text once and builds no parsed struct.
     """
-    return F.json_object_keys(_col(c)).isNotNull()
+    starts = F.ltrim(_col(c), F.lit(" \t\r\n")).startswith("{")
+    return starts & _ends_with(c, "}") & F.coalesce(F.json_array_length(_bracketed(c)) == 1, F.lit(False))
 
 
 def parse_json_array(c: Column | str, schema: T.ArrayType) -> Column:
     """Parse a JSON-array cell into an array of structs; fields not in ``schema`` are ignored.
 
-    Null, empty, malformed or cut-off cells, and cells that are not an array, give null,
-    so exploding them yields no rows.
+    Null, empty, malformed or cut-off cells, cells with anything before or after the array, and cells
+    that are not an array, give null, so exploding them yields no rows.
     """
-    col = _col(c)
-    return F.when(F.ltrim(col).startswith("["), F.from_json(col, schema))
-
-
-def pluck_field(c: Column | str, field: str) -> Column:
-    """One field of every element of an array of structs, as an array."""
-    return _col(c).getField(field)
-
-
-def array_length(c: Column | str) -> Column:
-    """Number of elements, duplicates included; null for a null array."""
-    return F.array_size(_col(c))
+    return F.get(F.from_json(F.when(_ends_with(c, "]"), _bracketed(c)), T.ArrayType(schema)), 0)
 
 
-def explode_array(c: Column | str) -> Column:
-    """One row per element; null and empty arrays give no rows."""
-    return F.explode(_col(c))
+def json_array_size(c: Column | str) -> Column:
+    """Number of elements of a JSON-array cell; null where :func:`parse_json_array` finds no array."""
+    return F.when(F.json_array_length(_bracketed(c)) == 1, F.json_array_length(_col(c)))

@@ -7,6 +7,7 @@ Jobs that publish data write under a fresh folder in the shared checkpoint root
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from lakeflat.plans import curation, forecasts, observations, responses as resp, verification
 from lakeflat.schemas import CURATED_SERIES
@@ -69,9 +70,12 @@ def coldest_forecast_day(spark: SparkSession, root: str) -> DataFrame:
     return forecasts.coldest_forecast_day(lake.daily_forecasts(_responses(spark, root)))
 
 
-def gate_responses(spark: SparkSession, root: str) -> DataFrame:
-    """Every response flagged accepted or rejected by its status code."""
-    return resp.gate_responses(_responses(spark, root))
+def gate_responses(spark: SparkSession, root: str, report_root: str | None = None) -> DataFrame:
+    """Every response flagged accepted or rejected by its status code; the rejections, counted by kind
+    and status, are published as Parquet in ``report_root``."""
+    gated = resp.gate_responses(_responses(spark, root))
+    resp.rejection_report(gated).write.mode("overwrite").parquet(report_root or scratch_path(spark, "rejections"))
+    return gated
 
 
 def distinct_responses(spark: SparkSession, root: str) -> DataFrame:
@@ -163,17 +167,27 @@ def _landed_zone(spark: SparkSession, root: str) -> str:
     return zone
 
 
-def _last_day(spark: SparkSession, zone: str) -> str | None:
-    days = curation.landed_days(spark, zone)
-    return days[-1] if days else None
-
-
-def curate_forecasts(spark: SparkSession, root: str, run_date: str | None = None) -> DataFrame:
-    """Land all responses, curate ``run_date`` (default: the last landed day) and return the
-    published series as stored."""
-    zone = _landed_zone(spark, root)
-    day = run_date or _last_day(spark, zone)
-    out = scratch_path(spark, "curated")
+def _land_day(spark: SparkSession, root: str, run_date: str | None, raw_root: str | None) -> tuple[str, str | None]:
+    """Land one day's forecasts (default: the last day with one) and return the zone and the day."""
+    responses = _responses(spark, root)
+    if run_date is None:
+        last = lake.landable(responses, ("forecast",)).agg(F.to_date(F.max("fetched_at"))).first()[0]
+        run_date = last and last.isoformat()
+    zone = raw_root or scratch_path(spark, "raw_daily")
+    if run_date is not None:
+        start = F.lit(run_date).cast("date").cast("timestamp_ntz")
+        fetched = F.col("fetched_at")
+        lake.land_daily_forecasts(responses.where((fetched >= start) & (fetched < F.timestamp_add("DAY", F.lit(1), start))), zone)
+    return zone, run_date
+
+
+def curate_forecasts(
+    spark: SparkSession, root: str, run_date: str | None = None, raw_root: str | None = None, out_root: str | None = None
+) -> DataFrame:
+    """Land and curate the forecasts of ``run_date`` (default: the last day with one) and return the
+    published series as stored. ``raw_root`` and ``out_root`` name the raw zone and the place to publish."""
+    zone, day = _land_day(spark, root, run_date, raw_root)
+    out = out_root or scratch_path(spark, "curated")
     if day is None:
         return spark.createDataFrame([], CURATED_SERIES)
     curation.curate_forecasts(spark, zone, out, day)
@@ -192,8 +206,7 @@ def backfill_curated_forecasts(spark: SparkSession, root: str) -> DataFrame:
 def index_forecasts(spark: SparkSession, root: str, run_date: str | None = None) -> DataFrame:
     """Land, curate and index one day (default: the last landed day) as bulk files for index
     'meteo'; return the documents read back from the bulk files."""
-    zone = _landed_zone(spark, root)
-    day = run_date or _last_day(spark, zone)
+    zone, day = _land_day(spark, root, run_date, None)
     if day is None:
         return spark.createDataFrame([], search.DOCUMENT_SCHEMA)
     out = scratch_path(spark, "curated")

@@ -18,11 +18,6 @@ def latest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[Column])
     return df.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).drop("_rn")
 
 
-def dedupe_on(df: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Keep one arbitrary row per key."""
-    return df.dropDuplicates(list(keys))
-
-
 def avg_of_counts(df: DataFrame, outer: str, inner: str, col: str, out: str = "avg_count") -> DataFrame:
     """Count non-null ``col`` per (outer, inner), then average those counts per ``outer``.
 

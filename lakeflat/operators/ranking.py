@@ -24,11 +24,6 @@ def top_k(df: DataFrame, order: Sequence[Column], k: int) -> DataFrame:
     return df.orderBy(*order).limit(k)
 
 
-def arg_min_row(df: DataFrame, value: str, tie_breakers: Sequence[str] = ()) -> DataFrame:
-    """The row with the lowest non-null ``value`` (empty when every value is null)."""
-    return df.where(F.col(value).isNotNull()).orderBy(value, *tie_breakers).limit(1)
-
-
 def value_ranks(df: DataFrame, metric: str, rank_col: str, buckets: int = 64) -> DataFrame:
     """One row per distinct ``metric`` value of ``df`` (null included) with ``rank_col``: 1 plus
     the number of rows of ``df`` with a strictly larger value. Null ranks after every non-null

@@ -7,6 +7,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lakeflat.functions import json_array_size
 from lakeflat.plans.films import MOVIE_COLUMNS
 
 AUDITED = {
@@ -49,7 +50,7 @@ def credits_coverage(movies: DataFrame, credits: DataFrame) -> DataFrame:
 def _audit_table(df: DataFrame, table: str, columns: list[str]) -> DataFrame:
     aggs = []
     for c in columns:
-        n = F.json_array_length(F.col(c))
+        n = json_array_size(c)
         aggs += [
             F.count(F.when(F.col(c).isNull(), 1)).alias(f"{c}__null"),
             F.count(F.when(F.col(c).isNotNull() & n.isNull(), 1)).alias(f"{c}__malformed"),

@@ -26,9 +26,11 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from lakeflat.plans.forecasts import landed_entries
+from lakeflat.schemas import CURATED_SERIES
 from lakeflat.sources import lake
 
 SERIES_COLUMNS = ["location_id", "run_date", "pos", "dt_txt", "celsius"]
+PUBLISHED_SCHEMA = T.StructType([*CURATED_SERIES.fields, T.StructField("day", T.DateType())])
 LEDGER_SCHEMA = T.StructType([T.StructField("run_date", T.DateType())])
 
 
@@ -52,14 +54,30 @@ def _write_days(df: DataFrame, path: str, fmt: str, rebalance: bool = True) -> N
         .partitionBy("day")
     )
     if fmt == "csv":
-        writer.option("header", "false").csv(path)
+        # Text stays exactly as it is, and empty text stays apart from null.
+        writer.options(header="false", escape='"', ignoreLeadingWhiteSpace="false", ignoreTrailingWhiteSpace="false").csv(path)
     else:
         writer.parquet(path)
 
 
+def _clear_days(spark: SparkSession, out_root: str, days: list[date]) -> None:
+    """Replace published days by empty ones. Overwriting partitions leaves those alone for which
+    there is no new row, and a day can lose all its entries."""
+    published = lake.read_zone(spark, f"{out_root}/series", PUBLISHED_SCHEMA)
+    if published is None:
+        return
+    nothing = spark.createDataFrame([], CURATED_SERIES)
+    for day in (r[0] for r in published.where(F.col("day").isin(days)).select("day").distinct().collect()):
+        nothing.write.mode("overwrite").parquet(f"{out_root}/series/day={day}")
+        nothing.write.mode("overwrite").csv(f"{out_root}/series_csv/day={day}")
+        nothing.write.mode("overwrite").parquet(f"{out_root}/coldest_first/day={day}")
+
+
 def read_series(spark: SparkSession, out_root: str, run_dates: list[str] | None = None) -> DataFrame:
     """The published Parquet series, optionally only some run dates (partition-pruned)."""
-    series = spark.read.parquet(f"{out_root}/series")
+    series = lake.read_zone(spark, f"{out_root}/series", PUBLISHED_SCHEMA)
+    if series is None:
+        return spark.createDataFrame([], CURATED_SERIES)
     if run_dates is not None:
         series = series.where(F.col("day").isin([date.fromisoformat(d) for d in run_dates]))
     return series.select(*SERIES_COLUMNS)
@@ -68,10 +86,11 @@ def read_series(spark: SparkSession, out_root: str, run_dates: list[str] | None
 def curate_days(spark: SparkSession, raw_root: str, out_root: str, run_dates: list[str]) -> None:
     """Curate the given run dates in one pass; each day's outputs are replaced, others kept."""
     zone = lake.read_zone(spark, raw_root, lake.DAILY_SCHEMA)
-    if zone is None or not run_dates:
-        return
+    if zone is None:
+        zone = spark.createDataFrame([], lake.DAILY_SCHEMA)
     days = [date.fromisoformat(d) for d in run_dates]
     landed = zone.where(F.col("run_date").isin(days))
+    _clear_days(spark, out_root, days)
     _write_days(curated_series(landed), f"{out_root}/series", "parquet")
     published = read_series(spark, out_root, run_dates)
     _write_days(published, f"{out_root}/series_csv", "csv")

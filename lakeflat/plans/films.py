@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from lakeflat.functions import contains_text, iso_date, month_of, parse_json_array, safe_ratio, year_of
-from lakeflat.operators.pairs import shared_group_pairs
 from lakeflat.operators.ranking import top_k, top_n_per_group, value_ranks
 from lakeflat.schemas import COMPANY_ENTRIES, COUNTRY_ENTRIES, CREW_ENTRIES, NAMED_ENTRIES
 from lakeflat.session import checkpoint_root
@@ -226,12 +225,12 @@ def director_career_stats(movies: DataFrame, credits: DataFrame, job: str = "Dir
 def genre_cooccurrence(movies: DataFrame) -> DataFrame:
     """Pairs of genres that share films, with the number of distinct films carrying both.
 
-    Genre lists are short, but the pair counting still goes through the prefix-filtered
-    operator, so no film emits more candidate pairs than it must.
+    A film has a handful of genres, so the pairs are formed inside each film and then counted.
     """
-    members = _entries(movies, "genres", NAMED_ENTRIES, ["id"]).select("id", F.col("e.name").alias("genre"))
-    pairs = shared_group_pairs(members, 1, node="genre", group="id")
-    return pairs.select(F.col("a").alias("genre_a"), F.col("b").alias("genre_b"), F.col("n_shared").alias("n_films"))
+    genres = _entries(movies, "genres", NAMED_ENTRIES, ["id"]).where("e.name IS NOT NULL")
+    films = genres.groupBy("id").agg(F.collect_set("e.name").alias("names"))
+    pairs = films.select(F.explode("names").alias("genre_a"), "names").select("genre_a", F.explode("names").alias("genre_b"))
+    return pairs.where("genre_a < genre_b").groupBy("genre_a", "genre_b").agg(F.count(F.lit(1)).alias("n_films"))
 
 
 def actor_averages(movies: DataFrame, credits: DataFrame, actor: str) -> DataFrame:
@@ -371,27 +370,16 @@ def crew_job_counts(credits: DataFrame) -> DataFrame:
     )
 
 
-def approx_distinct_actors_per_year(
-    movies: DataFrame, credits: DataFrame, rsd: float = 0.01, exact_below: int = 1000
-) -> DataFrame:
+def approx_distinct_actors_per_year(movies: DataFrame, credits: DataFrame, log_size: int = 14) -> DataFrame:
     """Estimated distinct actor names credited per release year.
 
-    Every year is estimated with HyperLogLog++ sketches, merged map-side (``rsd`` is the
-    relative standard deviation). A sketch can be off by one or two at small counts, which
-    is a large relative error there, so years estimated below ``exact_below`` are counted
-    exactly; only their rows take part in that second, small aggregate.
+    Each task summarises its names in a sketch of at most 2 ** ``log_size`` entries per year, and only
+    sketches are shuffled. Small counts are exact; large ones are off by well under 1 percent.
     """
-    cast = cast_names(credits, ["movie_id"]).where(F.col("name").isNotNull()).distinct()
     years = movies.select("id", year_of("release_date").alias("year")).distinct()
-    joined = cast.join(years, F.col("movie_id") == F.col("id")).select("year", "name")
-    estimated = joined.groupBy("year").agg(F.approx_count_distinct("name", rsd).alias("n_actors"))
-    small = estimated.where(F.col("n_actors") < exact_below).select(F.col("year").alias("_year"))
-    exact = (
-        joined.join(small, joined["year"].eqNullSafe(small["_year"]), "left_semi")
-        .groupBy("year")
-        .agg(F.countDistinct("name").alias("n_actors"))
-    )
-    return estimated.where(F.col("n_actors") >= exact_below).unionByName(exact)
+    joined = cast_names(credits, ["movie_id"]).where(F.col("name").isNotNull()).join(years, F.col("movie_id") == F.col("id"))
+    names = F.hll_sketch_agg("name", F.lit(log_size))
+    return joined.groupBy("year").agg(F.hll_sketch_estimate(names).alias("n_actors"))
 
 
 def director_actor_pairs(movies: DataFrame, credits: DataFrame, min_shared: int = 2) -> DataFrame:

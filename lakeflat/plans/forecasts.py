@@ -20,9 +20,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from lakeflat.functions import iso_datetime, json_objects, kelvin_to_celsius, numeric_text, parse_json_object
+from lakeflat.functions import iso_datetime, json_objects, kelvin_to_celsius, numeric_text
 from lakeflat.operators.pairing import zip_by_position as _zip_by_position
-from lakeflat.schemas import CORRUPT_FIELD
 
 _MAIN_FIELDS = ("temp", "temp_min", "temp_max")
 
@@ -40,7 +39,6 @@ def forecast_schema(entry_fields: tuple[str, ...] = ("dt_txt", "temp_min"), city
         fields.append(T.StructField("city", T.StructType([T.StructField("country", T.StringType())])))
     if entry:
         fields.append(T.StructField("list", T.ArrayType(T.StructType(entry))))
-    fields.append(T.StructField(CORRUPT_FIELD, T.StringType()))
     return T.StructType(fields)
 
 
@@ -66,8 +64,7 @@ def forecast_documents(
     minima, maxima) or that collapse them later on a smaller form.
     """
     schema = forecast_schema(entry_fields, city)
-    doc_fields = [f.name for f in schema.fields if f.name != CORRUPT_FIELD]
-    compact = json_objects(accepted(responses, "forecast"), "body", schema, keep, doc_fields)
+    compact = json_objects(accepted(responses, "forecast"), "body", schema, keep)
     return compact.distinct() if dedupe else compact
 
 
@@ -213,7 +210,7 @@ def landed_entries(landed: DataFrame, entry_fields: tuple[str, ...]) -> DataFram
     Landed documents are already one per location and day, so no copy removal is needed.
     """
     schema = forecast_schema(entry_fields)
-    parsed = landed.select("location_id", "run_date", parse_json_object("body", schema).alias("doc"))
+    parsed = json_objects(landed, "body", schema, ["location_id", "run_date"])
     exploded = parsed.select("location_id", "run_date", F.posexplode("doc.list").alias("pos", "entry"))
     return exploded.select(
         "location_id", "run_date", "pos", *_entry_values(F.col("entry"), entry_fields)
@@ -244,7 +241,7 @@ def coldest_forecast_day(landed: DataFrame) -> DataFrame:
     array, with no shuffle.
     """
     schema = forecast_schema(("dt_txt", "temp_min"))
-    parsed = json_objects(landed, "body", schema, ["location_id", "run_date"], ["list"])
+    parsed = json_objects(landed, "body", schema, ["location_id", "run_date"])
     candidates = F.filter(
         F.transform(
             "doc.list",

@@ -15,7 +15,7 @@ from pyspark.sql import types as T
 from lakeflat.functions import json_objects, kelvin_to_celsius, numeric_text, run_stamp
 from lakeflat.operators.latest import latest_per_key
 from lakeflat.plans.forecasts import accepted
-from lakeflat.schemas import CORRUPT_FIELD, CURRENT_BODY
+from lakeflat.schemas import CURRENT_BODY
 
 
 def _epoch() -> F.Column:
@@ -24,8 +24,7 @@ def _epoch() -> F.Column:
 
 def current_schema(fields: tuple[str, ...]) -> T.StructType:
     """The current-weather body schema limited to the top-level ``fields``."""
-    keep = set(fields) | {CORRUPT_FIELD}
-    return T.StructType([f for f in CURRENT_BODY.fields if f.name in keep])
+    return T.StructType([f for f in CURRENT_BODY.fields if f.name in fields])
 
 
 def observations(
@@ -36,7 +35,7 @@ def observations(
     """One row per accepted current observation: ``keep`` columns and ``obs``, the parsed body
     limited to ``fields`` (top-level body fields: dt, main, wind, weather, name)."""
     schema = current_schema(fields)
-    compact = json_objects(accepted(responses, "current"), "body", schema, keep, fields, alias="obs")
+    compact = json_objects(accepted(responses, "current"), "body", schema, keep, alias="obs")
     return compact.distinct()
 
 
@@ -56,12 +55,11 @@ def curate_current_observations(responses: DataFrame) -> DataFrame:
         "response_id",
         "location_id",
         "fetched_at",
-        F.when(dt.isNotNull() & (dt == F.floor(dt)), F.timestamp_add("SECOND", dt.cast("long"), _epoch()))
-        .alias("obs_time"),
+        F.timestamp_add("MICROSECOND", F.round(dt * 1_000_000).cast("long"), _epoch()).alias("obs_time"),
         kelvin_to_celsius("obs.main.temp").alias("celsius"),
-        F.col("obs.main.humidity").try_cast("int").alias("humidity"),
+        F.round(numeric_text("obs.main.humidity")).cast("int").alias("humidity"),
         numeric_text("obs.wind.speed").alias("wind_speed"),
-        F.col("obs.weather")[0]["main"].alias("condition"),
+        F.get("obs.weather", 0)["main"].alias("condition"),
         F.col("obs.name").alias("city_name"),
     )
 
@@ -121,7 +119,7 @@ def latest_conditions(responses: DataFrame) -> DataFrame:
         "response_id",
         "fetched_at",
         kelvin_to_celsius("obs.main.temp").alias("celsius"),
-        F.col("obs.weather")[0]["description"].alias("description"),
+        F.get("obs.weather", 0)["description"].alias("description"),
     )
     return merge_latest(None, rows)
 
@@ -167,11 +165,7 @@ SELECT location_id, response_id, fetched_at, celsius, description FROM (
 
 CURATE_CURRENT_OBSERVATIONS_SQL = f"""
 SELECT response_id, location_id, fetched_at,
-       CASE WHEN TRY_CAST(json_extract_string(body, '$.dt') AS DOUBLE) IS NOT NULL
-                 AND TRY_CAST(json_extract_string(body, '$.dt') AS DOUBLE)
-                     = floor(TRY_CAST(json_extract_string(body, '$.dt') AS DOUBLE))
-            THEN CAST(make_timestamp(CAST(TRY_CAST(json_extract_string(body, '$.dt') AS DOUBLE) AS BIGINT) * 1000000) AS TIMESTAMP)
-       END AS obs_time,
+       make_timestamp(CAST(TRY_CAST(json_extract_string(body, '$.dt') AS DOUBLE) * 1000000 AS BIGINT)) AS obs_time,
        celsius,
        TRY_CAST(json_extract_string(body, '$.main.humidity') AS INTEGER) AS humidity,
        TRY_CAST(json_extract_string(body, '$.wind.speed') AS DOUBLE) AS wind_speed,

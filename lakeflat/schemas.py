@@ -10,9 +10,6 @@ from __future__ import annotations
 
 from pyspark.sql import types as T
 
-# Name of the field that flags a body that is not a JSON object.
-CORRUPT_FIELD = "_corrupt_body"
-
 RESPONSES = T.StructType(
     [
         T.StructField("response_id", T.LongType()),
@@ -121,7 +118,6 @@ FORECAST_BODY = T.StructType(
                 )
             ),
         ),
-        T.StructField(CORRUPT_FIELD, T.StringType()),
     ]
 )
 
@@ -133,7 +129,6 @@ CURRENT_BODY = T.StructType(
         T.StructField("wind", T.StructType([T.StructField("speed", T.StringType())])),
         T.StructField("weather", _WEATHER),
         T.StructField("name", T.StringType()),
-        T.StructField(CORRUPT_FIELD, T.StringType()),
     ]
 )
 

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from lakeflat.functions import iso_date
+from lakeflat.functions import iso_date, json_objects
 from lakeflat.schemas import CREDITS, MOVIES
 
 
@@ -33,11 +33,6 @@ def read_csv_typed(spark: SparkSession, path: str, schema: T.StructType | None =
     return _csv(spark, schema).csv(path)
 
 
-def read_csv_strings(spark: SparkSession, path: str) -> DataFrame:
-    """CSV with a header; every column is read as a string."""
-    return spark.read.option("header", "true").option("escape", '"').csv(path)
-
-
 def read_csv_headerless(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
     """CSV without a header: positional columns ``_c0, _c1, ...`` or the given schema."""
     reader = spark.read.option("header", "false")
@@ -74,11 +69,11 @@ FORECAST_DOCUMENT = T.StructType(
 def read_json_documents(spark: SparkSession, path: str, schema: T.StructType = FORECAST_DOCUMENT) -> DataFrame:
     """Whole-file JSON documents (one per file, pretty-printed over many lines allowed).
 
-    Files that are not valid JSON are dropped without an error. Adds ``source_file``, the
-    name of the file each document came from.
+    Files that hold anything but one JSON object are dropped without an error. Adds ``source_file``,
+    the name of the file each document came from.
     """
-    docs = spark.read.schema(schema).option("multiLine", "true").option("mode", "DROPMALFORMED").json(path)
-    return docs.withColumn("source_file", F.col("_metadata.file_path"))
+    files = spark.read.text(path, wholetext=True).select("value", F.col("_metadata.file_path").alias("source_file"))
+    return json_objects(files, "value", schema, ["source_file"]).select("doc.*", "source_file")
 
 
 def forecast_document_summary(docs: DataFrame) -> DataFrame:

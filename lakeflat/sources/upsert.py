@@ -3,8 +3,8 @@
 The table is stored as Parquet partitioned by ``version``; each merge reads the newest
 version, merges one batch into it and writes the result as the next version. A version is
 only visible once its write has committed, so a stop mid-merge leaves the previous state
-intact, and a restart skips batches whose version already exists. Merging is idempotent
-and order-independent (see ``observations.merge_latest``), so redoing a batch is harmless.
+intact. Merging is idempotent and order-independent (see ``observations.merge_latest``), so a
+restart simply merges its batches again.
 """
 
 from __future__ import annotations
@@ -45,17 +45,17 @@ def current_state(spark: SparkSession, table_root: str) -> DataFrame | None:
     return table.where(F.col("version") == versions[-1]).select(*LATEST_COLUMNS)
 
 
-def merge_batch(spark: SparkSession, batch: DataFrame, table_root: str, version: str) -> None:
-    """Merge one batch of responses into the table as ``version`` (skipped if it exists)."""
+def merge_batch(spark: SparkSession, batch: DataFrame, table_root: str) -> None:
+    """Merge one batch of responses into the table as its next version.
+
+    Every batch is merged, whatever was merged before it; a batch that comes again changes nothing.
+    """
     table, versions = _versions(spark, table_root)
-    if version in versions:
-        return
-    state = None
-    if versions:
-        state = table.where(F.col("version") == versions[-1]).select(*LATEST_COLUMNS)
+    state = table.where(F.col("version") == versions[-1]).select(*LATEST_COLUMNS) if versions else None
     merged = merge_latest(state, latest_conditions(batch))
+    number = int(versions[-1].removeprefix("v")) + 1 if versions else 1
     (
-        merged.withColumn("version", F.lit(version))
+        merged.withColumn("version", F.lit(f"v{number:09d}"))
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("version")
@@ -68,15 +68,16 @@ def upsert_in_arrival_order(
 ) -> DataFrame:
     """Merge ``responses`` into the table batch by batch in ``received_at`` order.
 
-    Batches are the ``unit`` periods of ``received_at`` (their keys are the only values
-    brought to the driver). Versions are named by the batch, so rerunning resumes after
-    the last committed batch.
+    Batches are the ``unit`` periods of ``received_at``: only their starts reach the driver, and each
+    batch reads just its own range of times. A later call merges whatever it is given, also for
+    periods that earlier calls have seen.
     """
-    batch_key = F.date_format(F.date_trunc(unit, "received_at"), "yyyy-MM-dd")
-    keyed = responses.withColumn("_batch", batch_key)
-    keys = sorted(r[0] for r in keyed.select("_batch").distinct().collect() if r[0] is not None)
+    start = F.date_trunc(unit, "received_at").cast("timestamp_ntz").cast("string")
+    keys = sorted(r[0] for r in responses.select(start).distinct().collect() if r[0] is not None)
     for key in keys:
-        merge_batch(spark, keyed.where(F.col("_batch") == key).drop("_batch"), table_root, key)
+        first = F.lit(key).cast("timestamp_ntz")
+        after = F.timestamp_add(unit.upper(), F.lit(1), first)
+        merge_batch(spark, responses.where((F.col("received_at") >= first) & (F.col("received_at") < after)), table_root)
     state = current_state(spark, table_root)
     if state is None:
         return spark.createDataFrame([], STATE_SCHEMA).select(*LATEST_COLUMNS)

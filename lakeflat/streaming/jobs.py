@@ -15,15 +15,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from lakeflat.functions import json_objects, kelvin_to_celsius, parse_json_object
-from lakeflat.operators.latest import latest_per_key
-from lakeflat.plans.forecasts import forecast_schema
+from lakeflat.functions import json_objects, kelvin_to_celsius
+from lakeflat.plans.forecasts import forecast_entries
 from lakeflat.plans.observations import current_schema
 from lakeflat.sources import lake
 
-# How long after its fetch a response may still arrive and count.
-DEFAULT_LATENESS = "4 days"
-
 
 def _epoch() -> F.Column:
     return F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
@@ -64,46 +60,35 @@ def land_current_stream(
     return _start(stream.writeStream.foreachBatch(land), trigger, checkpoint)
 
 
-def curate_forecasts_stream(
-    stream: DataFrame, out: str, checkpoint: str, lateness: str = DEFAULT_LATENESS, trigger: str = "available_now"
-) -> StreamingQuery:
-    """Flatten every accepted forecast into the Celsius series as it arrives (Parquet append).
+def _append_new(spark: SparkSession, rows: DataFrame, out: str) -> None:
+    """Append the rows of responses that ``out`` does not hold yet, under the date of their fetch.
 
-    Copies of a response are dropped with state kept for ``lateness`` after the fetch; the
-    file sink commits each batch exactly once.
+    Copies of a response share that date, so only the batch's own dates are read to find them,
+    however late a copy or a first arrival comes. A batch that is replayed adds nothing.
     """
-    schema = forecast_schema(("dt_txt", "temp_min"))
-    accepted = stream.where(
-        (F.col("kind") == "forecast") & (F.col("status_code") == 200) & F.col("body").isNotNull()
-    )
-    timed = accepted.withColumn("_event", _instant(F.col("fetched_at")))
-    unique = timed.withWatermark("_event", lateness).dropDuplicatesWithinWatermark(["response_id"])
-    parsed = unique.select("response_id", "location_id", parse_json_object("body", schema).alias("doc"))
-    entries = parsed.select("response_id", "location_id", F.posexplode("doc.list").alias("pos", "e"))
-    series = entries.select(
-        "response_id",
-        "location_id",
-        "pos",
-        F.col("e.dt_txt").alias("dt_txt"),
-        kelvin_to_celsius(F.col("e.main.temp_min")).alias("celsius"),
-    )
-    return _start(series.writeStream.format("parquet").option("path", out).outputMode("append"), trigger, checkpoint)
+    dated = rows.withColumn("fetch_date", F.to_date("fetched_at")).drop("fetched_at")
+    stored = lake.read_zone(spark, out, dated.schema)
+    if stored is not None:
+        dates = [r[0] for r in rows.select(F.to_date("fetched_at")).distinct().collect()]
+        known = stored.where(F.col("fetch_date").isin(dates)).select("response_id").distinct()
+        dated = dated.join(known, "response_id", "left_anti")
+    dated.write.mode("append").partitionBy("fetch_date").parquet(out)
 
 
-def _versioned_upsert(out: str):
-    """A ``foreachBatch`` writer appending each batch's updated groups tagged with the batch
-    id; readers keep the row of the latest batch per key (see ``read_latest``)."""
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch.withColumn("_batch", F.lit(batch_id).cast("long")).write.mode("append").parquet(out)
+def curate_forecasts_stream(
+    stream: DataFrame, out: str, checkpoint: str, trigger: str = "available_now"
+) -> StreamingQuery:
+    """Flatten every accepted forecast into the Celsius series as it arrives (Parquet append).
 
-    return write
+    Each response is added once, at any delay; see ``_append_new``.
+    """
 
+    def add(batch: DataFrame, _batch_id: int) -> None:
+        entries = forecast_entries(batch, ("dt_txt", "temp_min"), keep=("response_id", "location_id", "fetched_at"))
+        series = entries.withColumn("celsius", F.col("temp_min") - F.lit(273.15)).drop("temp_min")
+        _append_new(batch.sparkSession, series, out)
 
-def read_latest(spark: SparkSession, out: str, keys: list[str]) -> DataFrame:
-    """The latest emitted row per key from a versioned upsert output."""
-    rows = spark.read.parquet(out)
-    return latest_per_key(rows, keys, [F.col("_batch").desc()]).drop("_batch")
+    return _start(stream.writeStream.foreachBatch(add), trigger, checkpoint)
 
 
 def hourly_observed_stream(
@@ -114,9 +99,11 @@ def hourly_observed_stream(
 
     An observation counts only if it reached the lake before its hour's end plus
     ``close_after_hours``; that test is made per row, so results do not depend on batch
-    boundaries. The hour start is the event-time column with a watermark of
-    ``close_after_hours``, so an hour's state is dropped once a row fetched after it closes
-    has arrived. Copies of a response are removed within the same watermark.
+    boundaries. Each hour is written once, when an observation from after its closing time has
+    arrived. The watermark runs one hour behind that time, since rows that still count may arrive
+    together with such an observation. Copies of a response are removed within the same watermark.
+
+    Hours that are still open when a finite input ends stay open; one later observation closes them.
     """
     schema = current_schema(("main",))
     hour = F.timestamp_micros(
@@ -132,11 +119,11 @@ def hourly_observed_stream(
     )
     keep = ["response_id", "location_id", "window_start"]
     obs = (
-        json_objects(counted, "body", schema, keep, ["main"], alias="obs")
+        json_objects(counted, "body", schema, keep, alias="obs")
         .select(*keep, kelvin_to_celsius(F.col("obs.main.temp")).alias("celsius"))
         .where(F.col("celsius").isNotNull())
     )
-    unique = obs.withWatermark("window_start", f"{close_after_hours} hours").dropDuplicates(
+    unique = obs.withWatermark("window_start", f"{close_after_hours + 1} hours").dropDuplicates(
         ["response_id", "window_start"]
     )
     hourly = unique.groupBy("location_id", "window_start").agg(
@@ -145,30 +132,34 @@ def hourly_observed_stream(
         F.avg("celsius").alias("avg_celsius"),
         F.max("celsius").alias("max_celsius"),
     ).withColumn("window_start", _wall_clock(F.col("window_start")))
-    writer = hourly.writeStream.outputMode("update").foreachBatch(_versioned_upsert(out))
-    return _start(writer, trigger, checkpoint)
+    return _start(hourly.writeStream.format("parquet").option("path", out).outputMode("append"), trigger, checkpoint)
 
 
-def response_health_stream(
-    stream: DataFrame, out: str, checkpoint: str, lateness: str = DEFAULT_LATENESS, trigger: str = "available_now"
-) -> StreamingQuery:
-    """Fetcher health in 15-minute windows of ``fetched_at``: responses, accepted, failed, by
-    kind. Late rows count as long as they arrive within ``lateness`` of their fetch."""
-    timed = stream.withColumn("_event", _instant(F.col("fetched_at")))
-    unique = timed.withWatermark("_event", lateness).dropDuplicates(["response_id", "_event"])
-    windows = unique.groupBy(F.window("_event", "15 minutes").alias("w"), "kind").agg(
-        F.count(F.lit(1)).alias("n_total"),
-        F.count(F.when(F.col("status_code") == 200, 1)).alias("n_accepted"),
-    )
-    health = windows.select(
-        _wall_clock(F.col("w.start")).alias("window_start"),
-        "kind",
-        "n_total",
-        "n_accepted",
-        (F.col("n_total") - F.col("n_accepted")).alias("n_failed"),
+def response_health_stream(stream: DataFrame, out: str, checkpoint: str, trigger: str = "available_now") -> StreamingQuery:
+    """Keep what ``read_response_health`` needs of every response: a few bytes each, added once.
+
+    No time limit applies, so a response counts however late it arrives.
+    """
+
+    def add(batch: DataFrame, _batch_id: int) -> None:
+        accepted = F.coalesce(F.col("status_code") == 200, F.lit(False)).alias("accepted")
+        _append_new(batch.sparkSession, batch.select("response_id", "kind", "fetched_at", _quarter_hour(), accepted).distinct(), out)
+
+    return _start(stream.writeStream.foreachBatch(add), trigger, checkpoint)
+
+
+def _quarter_hour() -> F.Column:
+    """The start of the 15-minute window that the fetch falls into."""
+    minutes = F.timestamp_diff("MINUTE", _epoch(), F.col("fetched_at"))
+    return F.timestamp_add("MINUTE", F.floor(minutes / 15) * 15, _epoch()).alias("window_start")
+
+
+def read_response_health(spark: SparkSession, out: str) -> DataFrame:
+    """Responses, accepted and failed, by kind in 15-minute windows of ``fetched_at``, as of now."""
+    n_accepted = F.count(F.when(F.col("accepted"), 1))
+    return spark.read.parquet(out).groupBy("window_start", "kind").agg(
+        F.count(F.lit(1)).alias("n_total"), n_accepted.alias("n_accepted"), (F.count(F.lit(1)) - n_accepted).alias("n_failed")
     )
-    writer = health.writeStream.outputMode("update").foreachBatch(_versioned_upsert(out))
-    return _start(writer, trigger, checkpoint)
 
 
 HOURLY_OBSERVED_SQL = """

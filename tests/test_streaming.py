@@ -39,6 +39,10 @@ ARRIVALS = [
         current(6, 1, T + timedelta(minutes=40), T + timedelta(hours=7, minutes=1), 300.0),  # too late for its hour
         current(7, 1, T + timedelta(hours=9), T + timedelta(hours=9), 270.0),
     ],
+    [
+        forecast(8, 1, T, T + timedelta(days=10), [282.0]),  # ten days late
+        current(9, 1, T + timedelta(days=10), T + timedelta(days=10), 270.0),  # closes all hours before it
+    ],
 ]
 
 
@@ -54,12 +58,13 @@ def replay(spark, name, start):
 def test_curated_stream_adds_each_entry_once(spark):
     folder = replay(spark, "t_stream_curate", streams.curate_forecasts_stream)
     rows = sorted((r.response_id, r.pos, round(r.celsius, 2)) for r in spark.read.parquet(f"{folder}/out").collect())
-    assert rows == [(3, 0, 6.85), (3, 1, 7.85)]
+    assert rows == [(3, 0, 6.85), (3, 1, 7.85), (8, 0, 8.85)]
 
 
 def test_hourly_stream_drops_only_rows_after_the_hour_closes(spark):
     folder = replay(spark, "t_stream_hourly", streams.hourly_observed_stream)
-    out = streams.read_latest(spark, f"{folder}/out", ["location_id", "window_start"]).collect()
+    out = spark.read.parquet(f"{folder}/out").collect()
+    assert len({(r.location_id, r.window_start) for r in out}) == len(out)  # each hour is written once
     got = {r.window_start: (r.n_obs, round(r.min_celsius, 2), round(r.max_celsius, 2)) for r in out}
     assert got == {
         datetime(2026, 3, 1, 10): (3, 6.85, 16.85),
@@ -69,10 +74,10 @@ def test_hourly_stream_drops_only_rows_after_the_hour_closes(spark):
 
 def test_health_stream_counts_copies_once(spark):
     folder = replay(spark, "t_stream_health", streams.response_health_stream)
-    out = streams.read_latest(spark, f"{folder}/out", ["window_start", "kind"]).collect()
+    out = streams.read_response_health(spark, f"{folder}/out").collect()
     got = {(r.window_start, r.kind): (r.n_total, r.n_accepted, r.n_failed) for r in out}
     assert got[(T, "current")] == (2, 1, 1)
-    assert got[(T, "forecast")] == (1, 1, 0)
+    assert got[(T, "forecast")] == (2, 2, 0)
     assert got[(T + timedelta(minutes=15), "current")] == (1, 1, 0)
 
 
@@ -81,4 +86,19 @@ def test_history_stream_lands_each_slot_once(spark):
         spark, "t_stream_history", lambda s, out, cp: streams.land_current_stream(spark, s, out, cp)
     )
     history = lake.read_history(spark, f"{folder}/out").collect()
-    assert sorted(r.response_id for r in history) == [1, 2, 5, 6, 7]
+    assert sorted(r.response_id for r in history) == [1, 2, 5, 6, 7, 9]
+
+
+def test_an_observation_received_just_before_its_hour_closes_counts(spark):
+    arrivals = [
+        [current(1, 1, T + timedelta(hours=6, minutes=1), T + timedelta(hours=6, minutes=1), 280.0)],
+        [current(2, 1, T + timedelta(minutes=30), T + timedelta(hours=6, minutes=59), 290.0)],
+        [current(3, 1, T + timedelta(days=2), T + timedelta(days=2), 290.0)],
+    ]
+    folder = scratch_path(spark, "t_stream_late_hour")
+    for rows in arrivals:
+        spark.createDataFrame(rows, RESPONSES).coalesce(1).write.mode("append").parquet(f"{folder}/in")
+        stream = spark.readStream.schema(RESPONSES).parquet(f"{folder}/in")
+        streams.hourly_observed_stream(stream, f"{folder}/out", f"{folder}/cp").awaitTermination()
+    hours = {r.window_start: r.n_obs for r in spark.read.parquet(f"{folder}/out").collect()}
+    assert hours == {T: 1, T + timedelta(hours=6): 1}
