@@ -59,7 +59,10 @@ def pack_documents(docs: DataFrame, ranks_path: str, length: int = 1024, end_id:
     tokens = staged(tokenised(docs, ranks_path, end_id), "packing_tokens").withColumn("doc_tokens", (F.octet_length("ids") / ID_BYTES).cast("long"))
     totals = tokens.groupBy("part").agg(F.sum("doc_tokens").alias("total"))
     before = totals.select("part", (F.sum("total").over(Window.orderBy("part")) - F.col("total")).alias("before"))
-    placed = tokens.join(before, "part").select("doc_id", "ids", "doc_tokens", (F.col("before") + F.col("part_start")).alias("at"))
+    # ``before`` has one row for each task of the first pass, so it is small enough to broadcast.
+    placed = tokens.join(F.broadcast(before), "part").select(
+        "doc_id", "ids", "doc_tokens", (F.col("before") + F.col("part_start")).alias("at")
+    )
 
     def piece(sequence):
         start = F.greatest(sequence * length - F.col("at"), F.lit(0))
