@@ -22,6 +22,11 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 CACHED_WORDS, CACHED_LENGTH = 500_000, 64
 
 
+def parse_ranks(ranks: bytes) -> dict[bytes, int]:
+    """Tokens and their ranks, from lines that hold a token in base 64 and its rank."""
+    return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, ranks.splitlines())}
+
+
 class ByteBPE(dict):
     """Encoder for a table of ranks; as a dict it maps words met so far to their packed ids.
 
@@ -33,7 +38,7 @@ class ByteBPE(dict):
 
     def __init__(self, ranks: bytes, pattern: str = SPLIT_PATTERN):
         super().__init__()
-        self.ids = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, ranks.splitlines()) if token}
+        self.ids = parse_ranks(ranks)
         self.tokens = {rank: token for token, rank in self.ids.items()}
         self.find_words = regex.compile(pattern).findall
         self.halves: dict[int, tuple[int, int]] = {}
@@ -141,7 +146,7 @@ def codec(ranks: bytes) -> ByteBPE:
 
 
 def read_ranks(path: str) -> bytes:
-    """Content of a rank file: on each line a token in base 64 and its rank."""
+    """Content of a rank file, as :func:`parse_ranks` takes it."""
     with open(path, "rb") as file:
         return file.read()
 

@@ -3,20 +3,28 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from lakeflat.llm.byte_bpe import codec, read_ranks, slices
+from lakeflat.llm.byte_bpe import SPLIT_PATTERN, parse_ranks, read_ranks, slices
 from lakeflat.llm.staging import staged, text_or_empty
 
 #: Bytes of one packed id.
 ID_BYTES = 4
 
 
+@lru_cache(maxsize=2)
+def encoding(ranks: bytes) -> tiktoken.Encoding:
+    """The library encoder for a rank file's content, built once in each Python process."""
+    return tiktoken.Encoding("ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=parse_ranks(ranks), special_tokens={})
+
+
 def tokenised(docs: DataFrame, ranks_path: str, end_id: int = 0) -> DataFrame:
     """Token ids of every document with ``end_id`` after them, and where they stand in their task.
 
@@ -28,10 +36,10 @@ def tokenised(docs: DataFrame, ranks_path: str, end_id: int = 0) -> DataFrame:
     end = np.array([end_id], dtype="<u4").tobytes()
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bpe, part, at = codec(ranks.value), TaskContext.get().partitionId(), 0
+        encoder, part, at = encoding(ranks.value), TaskContext.get().partitionId(), 0
         for batch in batches:
             for piece in slices(batch):
-                ids = [bpe.encode(text.as_py()) + end for text in piece["text"]]
+                ids = [encoder.encode_to_numpy(text.as_py(), disallowed_special=()).astype("<u4").tobytes() + end for text in piece["text"]]
                 ends = at + np.cumsum([len(x) // ID_BYTES for x in ids])
                 starts = np.concatenate([[at], ends[:-1]]).astype(np.int64)
                 at = int(ends[-1])
