@@ -137,3 +137,48 @@ def test_latest_conditions_do_not_depend_on_batch_order(spark):
     for result in (state, again, one_batch):
         got = sorted((r.location_id, r.response_id, r.description) for r in result.collect())
         assert got == [(1, 1, "light rain"), (2, 3, "light rain")]
+
+
+def test_later_rows_of_a_merged_month_still_count(spark):
+    def obs(rid, loc, day):
+        return (rid, loc, "current", datetime(2026, 3, day), datetime(2026, 3, day), 200, json.dumps({"main": {"temp": 280}, "weather": []}))
+
+    table = scratch_path(spark, "test_latest_month")
+    upsert.upsert_in_arrival_order(spark, _responses(spark, [obs(1, 1, 2)]), table)
+    later = _responses(spark, [obs(2, 1, 20), obs(3, 2, 21)])
+    for _ in range(2):  # merging again changes nothing
+        state = upsert.upsert_in_arrival_order(spark, later, table)
+        assert sorted((r.location_id, r.response_id, r.description) for r in state.collect()) == [(1, 2, None), (2, 3, None)]
+
+
+def test_a_day_that_loses_its_entries_is_emptied_and_text_survives_the_csv(spark):
+    def forecast(rid, hour, times):
+        body = json.dumps({"list": [{"dt_txt": t, "main": {"temp_min": 280 - i}} for i, t in enumerate(times)]})
+        return (rid, 1, "forecast", datetime(2026, 3, 1, hour), datetime(2026, 3, 1, hour), 200, body)
+
+    raw, out = scratch_path(spark, "test_raw"), scratch_path(spark, "test_out")
+    curation.curate_forecasts(spark, raw, out, "2026-03-01")
+    assert curation.read_series(spark, out, ["2026-03-01"]).count() == 0
+    lake.land_daily_forecasts(_responses(spark, [forecast(1, 5, [" a ", "", "b"])]), raw)
+    curation.curate_forecasts(spark, raw, out, "2026-03-01")
+    assert sorted(r.dt_txt for r in curation.read_series(spark, out).collect()) == ["", " a ", "b"]
+    csv = files.read_csv_headerless(spark, f"{out}/series_csv")
+    assert sorted(str(r["_c3"]) for r in csv.collect()) == ["", " a ", "b"]
+    coldest = [r.celsius for r in spark.read.parquet(f"{out}/coldest_first").collect()]
+    assert coldest == sorted(coldest)
+    lake.land_daily_forecasts(_responses(spark, [forecast(2, 9, [])]), raw)
+    curation.curate_forecasts(spark, raw, out, "2026-03-01")
+    assert curation.read_series(spark, out).count() == 0
+    assert spark.read.schema("a string").csv(f"{out}/series_csv").count() == 0
+    assert spark.read.schema("pos int").parquet(f"{out}/coldest_first").count() == 0
+
+
+def test_the_daily_job_takes_its_parameters_and_rejections_are_published(spark, sf001):
+    from lakeflat.jobs import weather
+
+    raw, out, report = (scratch_path(spark, f"test_daily_{n}") for n in ("raw", "out", "report"))
+    series = weather.curate_forecasts(spark, sf001, "2026-04-21", raw, out)
+    assert {str(r[0]) for r in series.select("run_date").distinct().collect()} == {"2026-04-21"}
+    assert curation.landed_days(spark, raw) == ["2026-04-21"]
+    gated = weather.gate_responses(spark, sf001, report)
+    assert spark.read.parquet(report).agg(F.sum("n_rejected")).first()[0] == gated.where(~F.col("accepted")).count()
