@@ -34,8 +34,12 @@ def read_csv_typed(spark: SparkSession, path: str, schema: T.StructType | None =
 
 
 def read_csv_headerless(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
-    """CSV without a header: positional columns ``_c0, _c1, ...`` or the given schema."""
-    reader = spark.read.option("header", "false")
+    """CSV without a header: positional columns ``_c0, _c1, ...`` or the given schema.
+
+    A cell without quotes and text is null; a quoted one is empty text.
+    """
+    # Spark takes any text equal to ``nullValue`` for null, so that must not be the empty text.
+    reader = spark.read.options(header="false", escape='"', nullValue="\x00")
     return (reader.schema(schema) if schema is not None else reader).csv(path)
 
 
