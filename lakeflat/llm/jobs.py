@@ -38,12 +38,8 @@ def score_toxicity(spark: SparkSession, root: str) -> DataFrame:
 
 def score_language(spark: SparkSession, root: str) -> DataFrame:
     """Log10 probability of each document under a model of four fifths of them."""
-    docs = read_table(spark, root, "documents")
-    model = katz.fit_katz(docs.where(~held_out(5, 1)))
-    return katz.score_texts(docs, model).select(
-        "doc_id", held_out(5, 1).alias("held_out"), "n_tokens", "n_known",
-        F.lit(model.n_tokens).cast("long").alias("train_tokens"), "base_score", "score",
-    )
+    scored = katz.score_texts(read_table(spark, root, "documents"), ~held_out(5, 1))
+    return scored.select("doc_id", held_out(5, 1).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
 
 
 def scan_secrets(spark: SparkSession, root: str) -> DataFrame:

@@ -1,99 +1,231 @@
-"""A Katz backoff language model over words, kept in tables and evaluated by joins."""
+"""A Katz backoff language model over words, learnt and applied block by block of the corpus.
+
+A table with a row for each token would be many times the size of the texts. So every block of
+documents asks once for the count of each distinct word and word pair in it, in packed form. The
+questions are dealt by hash, which keeps even the most frequent word to one entry per block, and the
+answers form the table of n-gram counts that the block's texts are then scored with.
+"""
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
+import numpy as np
+import pyarrow as pa
+import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lakeflat.llm.staging import ascii_lower, staged, text_or_empty
+from lakeflat.llm.staging import staged, text_or_empty
 
 #: Counts above this one are taken at face value; smaller ones are discounted.
 LARGEST_DISCOUNTED = 5
-#: Words are known by a 64-bit hash; this one stands for the end of a text, and precedes its start.
+#: Stands for the end of a text, and precedes its start. Keys of words are even, those of pairs odd.
 END = 0
+PAIR_FACTOR = np.uint64(0x9E3779B97F4A7C15)
 
 
-@dataclass
-class KatzModel:
-    """words: w, n, p (probability) and rest (log10 of it). pairs: h, w, p (of w after h).
-    contexts: h, alpha (weight of the single-word model after h)."""
+class WordKeys(dict):
+    """Maps words to even 64-bit hashes, remembering those met before."""
+
+    def __missing__(self, word: bytes) -> int:
+        self[word] = key = xxhash.xxh64_intdigest(word) & ~1
+        return key
 
-    words: DataFrame
-    pairs: DataFrame
-    contexts: DataFrame
-    n_tokens: int
-    n_words: int
-    p_unknown: float
 
+def packed(numbers: np.ndarray) -> bytes:
+    """64-bit integers byte by byte, all lowest bytes first, so that small numbers compress well."""
+    return numbers.astype("<u8").view(np.uint8).reshape(-1, 8).T.tobytes()
 
-def word_pairs(docs: DataFrame) -> DataFrame:
-    """One row (doc_id, h, w) per token w with the token h before it; the end counts as a token."""
-    words = F.array_remove(F.split(ascii_lower(text_or_empty()), r"[\x20\x09-\x0D]+"), "")
-    ids = docs.select("doc_id", F.transform(words, lambda w: F.xxhash64(w)).alias("ids"))
-    end = F.array(F.lit(END).cast("long"))
-    zipped = F.arrays_zip(F.concat(end, "ids").alias("h"), F.concat("ids", end).alias("w"))
-    return ids.select("doc_id", F.inline(zipped))
 
+def unpacked(data: bytes) -> np.ndarray:
+    return np.frombuffer(data, np.uint8).reshape(8, -1).T.copy().view("<u8").ravel()
 
-def good_turing(counts: DataFrame) -> Column:
-    """Share of each count ``n`` that stays after Good-Turing discounting, by Katz's formula.
 
-    Needs how many n-grams occur once, twice, and so on up to one more than the largest discounted
-    count: six numbers. Where they are too few or too uneven for the formula, half a count is taken off.
+@dataclass
+class Block:
+    """The tokens of some documents. ``keys`` are the distinct words and pairs in ascending order;
+    ``word`` and ``pair`` say for each token where its own stand there."""
+
+    starts: np.ndarray
+    before: np.ndarray
+    keys: np.ndarray
+    word: np.ndarray
+    pair: np.ndarray
+
+    @classmethod
+    def of(cls, texts: pa.ChunkedArray) -> Block:
+        known, tokens, starts = WordKeys(), [], []
+        for text in texts:
+            starts.append(len(tokens))
+            tokens.extend(map(known.__getitem__, text.as_py().lower().split()))
+            tokens.append(END)
+        words = np.array(tokens, np.uint64)
+        before = np.roll(words, 1)  # every text ends with END, so END also comes before each first word
+        keys, places = np.unique(np.concatenate([words, (before * PAIR_FACTOR + words) | np.uint64(1)]), return_inverse=True)
+        return cls(np.array(starts), before, keys, places[: len(words)], places[len(words) :])
+
+
+def _questions(n_buckets: int):
+    """For a block: its keys and how often its training texts hold each, split over buckets of keys."""
+
+    def ask(docs: pa.Table) -> pa.Table:
+        block = Block.of(docs["text"])
+        lengths = np.diff(np.append(block.starts, len(block.word)))
+        train = np.repeat(docs["train"].to_numpy(), lengths)
+        seen = np.bincount(np.concatenate([block.word[train], block.pair[train]]), minlength=len(block.keys))
+        buckets, first = np.unique(((block.keys >> np.uint64(32)) * np.uint64(n_buckets)) >> np.uint64(32), return_index=True)
+        keys = [packed(np.diff(part, prepend=np.uint64(0))) for part in np.split(block.keys, first[1:])]
+        return pa.table({
+            "bucket": pa.array(buckets.astype(np.int64)), "block": pa.array([docs["block"][0].as_py()] * len(buckets), pa.int64()),
+            "keys": pa.array(keys, pa.binary()), "seen": pa.array([packed(part) for part in np.split(seen, first[1:])], pa.binary()),
+        })
+
+    return ask
+
+
+def _answers(asked: pa.Table) -> pa.Table:
+    """Total counts of a bucket's keys, for each block in the order in which it asked.
+
+    The lowest bit of an answer marks the one block that stands for the key where each distinct pair
+    must count once. One more row, without a block, says how many tokens and distinct words there
+    are, and how many words and pairs occur once, twice, and so on.
     """
-    seen = dict(counts.where(F.col("n") <= LARGEST_DISCOUNTED + 1).groupBy("n").count().collect())
-    ones = seen.get(1, 0)
-    above = (LARGEST_DISCOUNTED + 1) * seen.get(LARGEST_DISCOUNTED + 1, 0) / ones if ones else 1.0
-    kept = F.lit(1.0)
+    keys = [np.cumsum(unpacked(x.as_py()), dtype=np.uint64) for x in asked["keys"]]
+    seen = np.concatenate([unpacked(x.as_py()) for x in asked["seen"]]).astype(np.int64)
+    distinct, places = np.unique(np.concatenate(keys), return_inverse=True)
+    totals = np.zeros(len(distinct), np.int64)
+    np.add.at(totals, places, seen)
+    holders = np.flatnonzero(seen)
+    stands_for = np.full(len(distinct), -1)
+    stands_for[places[holders]] = holders
+    answers = totals[places] * 2 + (stands_for[places] == np.arange(len(places)))
+    words, pairs = totals[(distinct & np.uint64(1)) == 0], totals[(distinct & np.uint64(1)) == 1]
+    often = [np.bincount(n[n <= LARGEST_DISCOUNTED + 1], minlength=LARGEST_DISCOUNTED + 2)[1:] for n in (words, pairs)]
+    statistics = [int(words.sum()), int((words > 0).sum()), *map(int, np.concatenate(often))]
+    parts = [packed(part) for part in np.split(answers, np.cumsum([len(k) for k in keys])[:-1])]
+    return pa.table({
+        "bucket": pa.array([asked["bucket"][0].as_py()] * (len(parts) + 1), pa.int64()),
+        "block": pa.array([*asked["block"].to_pylist(), None], pa.int64()),
+        "counts": pa.array([*parts, None], pa.binary()),
+        "statistics": pa.array([None] * len(parts) + [statistics], pa.list_(pa.int64())),
+    })
+
+
+def good_turing(often: list[int]) -> np.ndarray:
+    """Share of a count that stays after Good-Turing discounting by Katz's formula, for counts 0, 1, ...
+
+    ``often`` holds how many n-grams occur once, twice, and so on up to one more than the largest
+    discounted count; the last share holds for all larger counts too. Where these numbers are too few
+    or too uneven for the formula, half a count is taken off.
+    """
+    above = (LARGEST_DISCOUNTED + 1) * often[-1] / often[0] if often[0] else 1.0
+    shares = np.ones(LARGEST_DISCOUNTED + 2)
     for r in range(1, LARGEST_DISCOUNTED + 1):
         share = 0.0
-        if seen.get(r) and above < 1:
-            share = ((r + 1) * seen.get(r + 1, 0) / (r * seen[r]) - above) / (1 - above)
-        kept = F.when(F.col("n") == r, share if 0 < share < 1 else 1 - 0.5 / r).otherwise(kept)
-    return kept
+        if often[r - 1] and above < 1:
+            share = ((r + 1) * often[r] / (r * often[r - 1]) - above) / (1 - above)
+        shares[r] = share if 0 < share < 1 else 1 - 0.5 / r
+    return shares
 
 
-def fit_katz(docs: DataFrame) -> KatzModel:
-    """Count all words and word pairs of ``docs`` and derive discounted probabilities.
+@dataclass
+class KatzModel:
+    """What the model knows besides the counts of single words and pairs.
 
     Every distribution has one count more than it has seen, so something is always left for what is
-    new. For single words that is the class of all unknown words. After a word h it goes to the
-    words not yet seen there, by their single-word probability times alpha(h), which makes the
+    new. For single words that is the class of all unknown words. After a word h it goes to the words
+    not yet seen there, by their single-word probability times alpha(h), which makes the
     probabilities after h add up to exactly 1.
     """
-    counts = staged(word_pairs(docs).groupBy("h", "w").agg(F.count("*").alias("n")), "katz_counts")
-    singles = staged(counts.groupBy("w").agg(F.sum("n").alias("n")), "katz_singles")
-    totals = singles.agg(F.sum("n").alias("tokens"), F.count("*").alias("words")).first()
-    n_tokens, n_words = totals["tokens"] or 0, totals["words"]
-    words = staged(singles.withColumn("p", good_turing(singles) * F.col("n") / (n_tokens + 1)), "katz_words")
-    p_unknown = 1 - (words.agg(F.sum("p")).first()[0] or 0.0)
-    before = singles.select(F.col("w").alias("h"), F.col("n").alias("n_h"))  # each word is followed as often as it occurs
-    pairs = staged(
-        counts.withColumn("kept", good_turing(counts) * F.col("n")).join(before, "h").select("h", "w", (F.col("kept") / (F.col("n_h") + 1)).alias("p")),
-        "katz_pairs",
-    )
-    contexts = staged(
-        pairs.join(words.select("w", F.col("p").alias("p_w")), "w").groupBy("h")
-        .agg(((1 - F.sum("p")) / (1 - F.sum("p_w"))).alias("alpha")),
-        "katz_contexts",
-    )
-    return KatzModel(words, pairs, contexts, n_tokens, n_words, p_unknown)
 
+    n_tokens: int
+    n_words: int
+    word_shares: np.ndarray
+    pair_shares: np.ndarray
+    p_unknown: float
 
-def score_texts(docs: DataFrame, model: KatzModel) -> DataFrame:
-    """Log10 probability of every text: doc_id, n_tokens, n_known, base_score and score.
-
-    ``base_score`` is that of single words with half a count added to each. A pair that the model knows
-    has its own probability; else the second word's counts, weighted by what the first one leaves.
-    Null and empty texts consist of the end alone. Rows repeated under one doc_id add up.
+    @classmethod
+    def of(cls, statistics: list[int]) -> KatzModel:
+        n_tokens, n_words, *often = statistics
+        words, pairs = often[: LARGEST_DISCOUNTED + 1], often[LARGEST_DISCOUNTED + 1 :]
+        shares = good_turing(words)
+        taken = sum((1 - shares[r]) * r * words[r - 1] for r in range(1, LARGEST_DISCOUNTED + 1))
+        return cls(n_tokens, n_words, shares, good_turing(pairs), (1 + taken) / (n_tokens + 1))
+
+    def kept(self, counts: np.ndarray, shares: np.ndarray) -> np.ndarray:
+        """Discounted counts."""
+        return counts * shares[np.minimum(counts, LARGEST_DISCOUNTED + 1)]
+
+    def score(self, docs: pa.Table, answers: pa.Table) -> pa.Table:
+        """Score a block's texts, but for the weights alpha, which need all blocks.
+
+        ``unseen`` lists the words h after which a text goes on in a way not seen in training.
+        ``contexts``, in the first row, has for each h the probability of the pairs that this block
+        stands for (p) and that of their second words alone (q).
+        """
+        block = Block.of(docs["text"])
+        found = np.concatenate([unpacked(x.as_py()) for x in answers.sort_by("bucket")["counts"]]).astype(np.int64)
+        counts, stands = found >> 1, (found & 1 == 1) & ((block.keys & np.uint64(1)) == 1)
+        n_word, n_pair = counts[block.word], counts[block.pair]
+        n_before = np.roll(n_word, 1)
+        p_word = np.where(n_word > 0, self.kept(n_word, self.word_shares) / (self.n_tokens + 1), self.p_unknown)
+        p_pair = self.kept(n_pair, self.pair_shares) / (n_before + 1)
+        base = np.log10((n_word + 0.5) / (self.n_tokens + 0.5 * (self.n_words + 1)))
+        new = (n_pair == 0) & (n_before > 0)
+        sums = lambda x: np.add.reduceat(x, block.starts)
+
+        token_of = np.zeros(len(block.keys), np.int64)
+        token_of[block.pair] = np.arange(len(block.pair))
+        own = token_of[stands]
+        h, places = np.unique(block.before[own], return_inverse=True)
+        contexts = pa.StructArray.from_arrays(
+            [pa.array(h.view(np.int64)), *(pa.array(np.bincount(places, p[own], len(h)).astype(float)) for p in (p_pair, p_word))], ["h", "p", "q"]
+        )
+        offsets = lambda sizes: pa.array(np.concatenate([[0], np.cumsum(sizes)]).astype(np.int32))
+        return pa.table({
+            "doc_id": docs["doc_id"], "n_tokens": sums(np.ones(len(n_word), np.int64)), "n_known": sums((n_word > 0).astype(np.int64)),
+            "base_score": sums(base), "score": sums(np.log10(np.where(n_pair > 0, p_pair, p_word))),
+            "unseen": pa.ListArray.from_arrays(offsets(sums(new.astype(np.int64))), pa.array(block.before[new].view(np.int64))),
+            "contexts": pa.ListArray.from_arrays(offsets([len(h)] + [0] * (docs.num_rows - 1)), contexts),
+        })
+
+
+def score_texts(docs: DataFrame, train: Column, block_bytes: int = 8 << 20) -> DataFrame:
+    """Log10 probability of every text under a model of those for which ``train`` holds.
+
+    Tokens are words with A-Z in lower case, and one end for each text. A pair that was seen in
+    training has its own discounted probability; else the second word's counts, weighted by what the
+    first one leaves. ``base_score`` is that of single words with half a count added to each.
+
+    Returns doc_id, n_tokens, n_known (tokens seen in training), train_tokens (all of them), base_score
+    and score. Null and empty texts consist of the end alone. Rows repeated under one doc_id add up. A
+    null ``train`` counts as false. Without training texts all tokens are unknown; an empty table gives
+    an empty result. Blocks hold about ``block_bytes`` of text, or a single longer document.
     """
-    tokens = word_pairs(docs).join(model.pairs, ["h", "w"], "left").join(model.contexts, "h", "left")
-    tokens = tokens.join(model.words.select("w", "n", F.col("p").alias("p_w")), "w", "left")
-    backed_off = F.coalesce("alpha", F.lit(1.0)) * F.coalesce("p_w", F.lit(model.p_unknown))
-    base = (F.coalesce("n", F.lit(0)) + 0.5) / (model.n_tokens + 0.5 * (model.n_words + 1))
-    return tokens.groupBy("doc_id").agg(
-        F.count("*").alias("n_tokens"), F.count("n").alias("n_known"),
-        F.sum(F.log10(base)).alias("base_score"), F.sum(F.log10(F.coalesce("p", backed_off))).alias("score"),
+    rows = docs.select(F.col("doc_id").cast("long"), text_or_empty().cast("binary").alias("text"), F.coalesce(train, F.lit(False)).alias("train"))
+    n_blocks = 1 + (rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // block_bytes
+    blocks = rows.withColumn("block", F.pmod(F.xxhash64("doc_id", "text"), F.lit(n_blocks))).groupBy("block")
+    asked = blocks.applyInArrow(_questions(n_blocks), "bucket long, block long, keys binary, seen binary")
+    counts = staged(
+        asked.groupBy("bucket").applyInArrow(_answers, "bucket long, block long, counts binary, statistics array<long>"), "ngram_counts"
+    )
+    statistics = counts.where("block IS NULL").select(F.posexplode("statistics").alias("at", "n")).groupBy("at").agg(F.sum("n")).collect()
+    model = KatzModel.of([n for _, n in sorted(statistics)] or [0] * (2 + 2 * (LARGEST_DISCOUNTED + 1)))
+    answers = counts.where("block IS NOT NULL").select("bucket", "block", "counts").groupBy("block")
+    sums = "n_tokens long, n_known long, base_score double, score double"
+    scored = staged(
+        blocks.cogroup(answers).applyInArrow(
+            lambda texts, found: model.score(texts, found),
+            f"doc_id long, {sums}, unseen array<long>, contexts array<struct<h:long,p:double,q:double>>",
+        ),
+        "ngram_scores",
+    )
+    alpha = scored.select(F.inline("contexts")).groupBy("h").agg(F.log10((1 - F.sum("p")) / (1 - F.sum("q"))).alias("score"))
+    backed_off = scored.select("doc_id", F.explode("unseen").alias("h")).join(alpha, "h").select("doc_id", "score")
+    return (
+        scored.drop("unseen", "contexts").unionByName(backed_off, allowMissingColumns=True)
+        .groupBy("doc_id")
+        .agg(*(F.sum(name).alias(name) for name in ("n_tokens", "n_known", "base_score", "score")))
+        .select("doc_id", "n_tokens", "n_known", F.lit(model.n_tokens).cast("long").alias("train_tokens"), "base_score", "score")
     )

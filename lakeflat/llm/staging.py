@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from lakeflat.session import scratch_path
 
+#: Has Spark delete shuffle files as soon as the query that wrote them is over.
+FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
 
@@ -14,11 +16,18 @@ def staged(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` as a Parquet table under ``spark.checkpoint.dir`` and read it back.
 
     Later steps then start from replicated storage: a lost executor costs them nothing, and
-    the work before this point is not repeated for each use.
+    the work before this point is not repeated for each use. Its shuffle files go at once, which
+    keeps the disk that a job of several steps needs to that of its largest step.
     """
-    path = scratch_path(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    spark = df.sparkSession
+    path = scratch_path(spark, name)
+    before = spark.conf.get(FREE_SHUFFLES)
+    spark.conf.set(FREE_SHUFFLES, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        spark.conf.set(FREE_SHUFFLES, before)
+    return spark.read.schema(df.schema).parquet(path)
 
 
 def text_or_empty(column: str | Column = "text") -> Column:

@@ -41,32 +41,60 @@ def test_toxic_words_are_learnt(spark):
     assert {r.score for r in toxicity.score_toxicity(docs, nothing).collect()} == {0.0}
 
 
-def test_word_probabilities_add_up_to_one(spark):
-    rng = random.Random(3)
-    texts = [" ".join(rng.choices("the a cat dog Sat ran on in mat rug fog".split(), weights=range(11, 0, -1), k=12)) for _ in range(60)]
-    docs = spark.createDataFrame([*enumerate(texts), (60, None), (61, "one two")], "doc_id long, text string")
-    model = katz.fit_katz(docs)
-    single = {r.w: r.p for r in model.words.collect()}
+def plain_katz(texts):
+    """Probability of a word after another, from plain dictionaries; None stands for an unknown word."""
+    streams = [["."] + text.split() + ["."] for text in texts]
+    words = Counter(w for s in streams for w in s[1:])
+    pairs = Counter(p for s in streams for p in zip(s, s[1:]))
+
+    def discounted(counts):
+        often = Counter(counts.values())
+        shares = katz.good_turing([often[r] for r in range(1, katz.LARGEST_DISCOUNTED + 2)])
+        return {gram: n * shares[min(n, katz.LARGEST_DISCOUNTED + 1)] for gram, n in counts.items()}
+
+    single = {w: n / (sum(words.values()) + 1) for w, n in discounted(words).items()}
+    single[None] = 1 - sum(single.values())
     after = defaultdict(dict)
-    for r in model.pairs.collect():
-        after[r.h][r.w] = r.p
-    assert math.isclose(sum(single.values()) + model.p_unknown, 1)
-    for r in model.contexts.collect():
-        unseen = sum(p for w, p in single.items() if w not in after[r.h]) + model.p_unknown
-        assert math.isclose(sum(after[r.h].values()) + r.alpha * unseen, 1)
-
-
-def test_text_scores_follow_the_tables(spark):
-    train = spark.createDataFrame([(0, "a b a b c"), (1, "a b d")], "doc_id long, text string")
-    model = katz.fit_katz(train)
-    texts = spark.createDataFrame([(5, "A b"), (6, None), (7, "new words")], "doc_id long, text string")
-    found = {r.doc_id: r for r in katz.score_texts(texts, model).collect()}
+    for (h, w), n in discounted(pairs).items():
+        after[h][w] = n / (words[h] + 1)
+
+    def probability(h, w):
+        if w in after[h]:
+            return after[h][w]
+        left = (1 - sum(after[h].values())) / (1 - sum(single[x] for x in after[h]))
+        return left * single[w]
+
+    return probability, single
+
+
+def test_text_scores_equal_those_of_a_plain_model(spark):
+    rng = random.Random(3)
+    texts = [" ".join(rng.choices("the a cat dog sat ran on in mat rug fog".split(), weights=range(11, 0, -1), k=12)) for _ in range(90)]
+    probability, single = plain_katz(texts[:60])
+    for h in single:
+        assert math.isclose(sum(probability(h, w) for w in single), 1)
+    texts[70:73] = ["Mat MAT new words", "", "fog new fog"]
+    docs = spark.createDataFrame([*enumerate(texts), (90, None)], "doc_id long, text string")
+    for block_bytes in (1 << 20, 300):
+        found = {r.doc_id: r.score for r in katz.score_texts(docs, F.col("doc_id") < 60, block_bytes).collect()}
+        assert len(found) == 91
+        for doc_id, text in enumerate([*texts, ""]):
+            tokens = ["."] + [w if w in single else None for w in text.lower().split()] + ["."]
+            assert math.isclose(found[doc_id], sum(math.log10(probability(*pair)) for pair in zip(tokens, tokens[1:])), rel_tol=1e-9)
+
+
+def test_text_scores_count_tokens(spark):
+    texts = [(0, "a b a b c"), (1, "a b d"), (5, "A b"), (6, None), (7, "new words"), (8, "a"), (8, "a")]
+    docs = spark.createDataFrame(texts, "doc_id long, text string")
+    found = {r.doc_id: r for r in katz.score_texts(docs, F.col("doc_id") < 5).collect()}
     counts = Counter("a b a b c . a b d .".split())
     base = lambda words: sum(math.log10((counts[w] + 0.5) / (10 + 0.5 * 6)) for w in words)
-    assert (found[5].n_tokens, found[5].n_known, found[6].n_tokens, found[7].n_known) == (3, 3, 1, 1)
+    assert (found[5].n_tokens, found[5].n_known, found[6].n_tokens, found[7].n_known, found[8].n_tokens) == (3, 3, 1, 1, 4)
     assert math.isclose(found[5].base_score, base("ab.")) and math.isclose(found[7].base_score, base("xx."))
-    assert all(r.score < 0 for r in found.values())
-    assert katz.fit_katz(train.limit(0)).n_tokens == 0
+    assert all(r.score < 0 and r.train_tokens == 10 for r in found.values())
+    assert katz.score_texts(docs.limit(0), F.lit(True)).count() == 0
+    untrained = katz.score_texts(docs, F.lit(None).cast("boolean")).collect()
+    assert {(r.n_known, r.train_tokens, r.score) for r in untrained} == {(0, 0, 0.0)}
 
 
 def test_every_participant_becomes_the_assistant(spark):
