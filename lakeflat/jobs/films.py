@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from lakeflat.operators.graph import shortest_hops
 from lakeflat.operators.pairs import shared_group_pairs
-from lakeflat.plans import candy, catalog_audit, films
+from lakeflat.plans import candy, catalog_audit, film_profiles, films
+from lakeflat.session import scratch_path
 from lakeflat.tables import read_table
 
 
@@ -202,3 +203,15 @@ def color_totals(spark: SparkSession, root: str, state: str | None = None) -> Da
 def color_share_by_state(spark: SparkSession, root: str) -> DataFrame:
     """Each colour's share of its state's candies."""
     return candy.color_share_by_state(read_table(spark, root, "color_counts"))
+
+
+def curate_film_catalogue(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
+    """Publish one clean row per film as Parquet, and return what was written."""
+    out_root = out_root or scratch_path(spark, "film_catalogue")
+    film_profiles.curate_film_catalogue(_movies(spark, root), _credits(spark, root)).write.mode("overwrite").parquet(out_root)
+    return spark.read.parquet(out_root)
+
+
+def keyword_genre_affinity(spark: SparkSession, root: str) -> DataFrame:
+    """Keywords over-represented in each genre."""
+    return film_profiles.keyword_genre_affinity(_movies(spark, root))

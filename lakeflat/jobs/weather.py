@@ -9,10 +9,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakeflat.plans import curation, forecasts, observations, responses as resp, verification
+from lakeflat.plans import curation, forecasts, observations, responses as resp, temperatures, verification
 from lakeflat.schemas import CURATED_SERIES
 from lakeflat.session import scratch_path
-from lakeflat.sources import lake, search
+from lakeflat.sources import forecast_series, lake, search
 from lakeflat.tables import read_table
 
 
@@ -229,3 +229,20 @@ def forecast_skill_by_location_month(spark: SparkSession, root: str) -> DataFram
 def forecast_bias_correction(spark: SparkSession, root: str) -> DataFrame:
     """Per-location linear correction from forecast to observed temperature."""
     return verification.forecast_bias_correction(_responses(spark, root))
+
+
+def hourly_temperature_series(spark: SparkSession, root: str) -> DataFrame:
+    """Temperature at every full hour of each location, interpolated between observations."""
+    return temperatures.hourly_temperature_series(_responses(spark, root))
+
+
+def frost_spells(spark: SparkSession, root: str) -> DataFrame:
+    """Spells of consecutive frost days per location."""
+    return temperatures.frost_spells(_responses(spark, root))
+
+
+def merged_forecast_series(spark: SparkSession, root: str, series_root: str | None = None) -> DataFrame:
+    """Merge the forecasts into the stored series of each location, and return the series."""
+    series_root = series_root or scratch_path(spark, "forecast_series")
+    forecast_series.merge_forecasts(_responses(spark, root), series_root)
+    return forecast_series.read_series(spark, series_root)
