@@ -6,6 +6,8 @@ Jobs that publish data write under a fresh folder in the shared checkpoint root
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -167,6 +169,12 @@ def _landed_zone(spark: SparkSession, root: str) -> str:
     return zone
 
 
+def _fetched_on(responses: DataFrame, run_date: str) -> DataFrame:
+    """One day's responses, by a range of times that reaches the scan."""
+    start = F.lit(run_date).cast("date").cast("timestamp_ntz")
+    return responses.where((F.col("fetched_at") >= start) & (F.col("fetched_at") < F.timestamp_add("DAY", F.lit(1), start)))
+
+
 def _land_day(spark: SparkSession, root: str, run_date: str | None, raw_root: str | None) -> tuple[str, str | None]:
     """Land one day's forecasts (default: the last day with one) and return the zone and the day."""
     responses = _responses(spark, root)
@@ -175,9 +183,7 @@ def _land_day(spark: SparkSession, root: str, run_date: str | None, raw_root: st
         run_date = last and last.isoformat()
     zone = raw_root or scratch_path(spark, "raw_daily")
     if run_date is not None:
-        start = F.lit(run_date).cast("date").cast("timestamp_ntz")
-        fetched = F.col("fetched_at")
-        lake.land_daily_forecasts(responses.where((fetched >= start) & (fetched < F.timestamp_add("DAY", F.lit(1), start))), zone)
+        lake.land_daily_forecasts(_fetched_on(responses, run_date), zone)
     return zone, run_date
 
 
@@ -231,6 +237,66 @@ def forecast_bias_correction(spark: SparkSession, root: str) -> DataFrame:
     return verification.forecast_bias_correction(_responses(spark, root))
 
 
+def daily_lake_run(
+    spark: SparkSession, root: str, run_date: str | None = None, raw_root: str | None = None, out_root: str | None = None
+) -> DataFrame:
+    """Everything for what was fetched on ``run_date`` (default: the last day of fetching).
+
+    Lands the day's forecasts (``raw_root/daily``) and observations (``raw_root/history``), and under
+    ``out_root`` publishes the curated series, its index documents (``bulk``) and the failed fetches by
+    kind and status (``rejections``). Returns how many items each of the five outputs holds for the
+    day. A run replaces only the outputs of its own day, and a day without responses gives zeros.
+    """
+    responses = _responses(spark, root)
+    if run_date is None:
+        last = responses.agg(F.to_date(F.max("fetched_at"))).first()[0]
+        if last is None:
+            return spark.createDataFrame([], DAILY_RUN_SCHEMA)
+        run_date = last.isoformat()
+    raw, out = raw_root or scratch_path(spark, "raw"), out_root or scratch_path(spark, "daily_run")
+    fetched = _fetched_on(responses, run_date)
+
+    lake.land_daily_forecasts(fetched, f"{raw}/daily")
+    lake.land_current_history(spark, fetched, f"{raw}/history")
+    curation.curate_forecasts(spark, f"{raw}/daily", out, run_date)
+    series, bulk = curation.read_series(spark, out, [run_date]), f"{out}/bulk/run_date={run_date}"
+    if series.isEmpty():
+        search.write_bulk_files(spark.createDataFrame([], search.DOCUMENT_SCHEMA), "meteo", bulk)
+        n_documents = 0
+    else:
+        n_documents = search.index_forecasts(spark, out, run_date, "meteo", bulk_root=bulk).count()
+    rejections = f"{out}/rejections/run_date={run_date}"
+    resp.rejection_report(resp.gate_responses(fetched)).write.mode("overwrite").parquet(rejections)
+
+    history = lake.read_history(spark, f"{raw}/history")
+    counts = {
+        "raw_forecasts": lake.read_snapshot(spark, f"{raw}/daily", run_date).count(),
+        "history": 0 if history is None else history.where(F.col("run_date") == F.lit(run_date).cast("date")).count(),
+        "series": series.count(),
+        "index": n_documents,
+        "rejections": spark.read.parquet(rejections).agg(F.sum("n_rejected")).first()[0] or 0,
+    }
+    return spark.createDataFrame([(name, date.fromisoformat(run_date), n) for name, n in counts.items()], DAILY_RUN_SCHEMA)
+
+
+DAILY_RUN_SCHEMA = "output string, run_date date, n_items long"
+
+DAILY_LAKE_RUN_SQL = f"""
+WITH day AS (SELECT max(CAST(fetched_at AS DATE)) AS run_date FROM responses),
+items AS (
+  SELECT 'raw_forecasts' AS output, run_date FROM ({lake.LAND_DAILY_FORECASTS_SQL})
+  UNION ALL SELECT 'history', run_date FROM ({lake.LAND_CURRENT_HISTORY_SQL})
+  UNION ALL SELECT unnest(['series', 'index']), run_date FROM ({curation.BACKFILL_CURATED_FORECASTS_SQL})
+  UNION ALL SELECT 'rejections', run_date FROM (
+    SELECT DISTINCT response_id, CAST(fetched_at AS DATE) AS run_date FROM responses WHERE status_code IS DISTINCT FROM 200)
+)
+SELECT o.output, day.run_date, count(items.output) AS n_items
+FROM day CROSS JOIN (SELECT unnest(['raw_forecasts', 'history', 'series', 'index', 'rejections']) AS output) o
+LEFT JOIN items ON items.output = o.output AND items.run_date = day.run_date
+GROUP BY ALL
+"""
+
+
 def hourly_temperature_series(spark: SparkSession, root: str) -> DataFrame:
     """Temperature at every full hour of each location, interpolated between observations."""
     return temperatures.hourly_temperature_series(_responses(spark, root))

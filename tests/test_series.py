@@ -8,6 +8,7 @@ import json
 from pyspark.sql import functions as F
 
 from helpers import rows_of
+from lakeflat.jobs import weather
 from lakeflat.plans import temperatures
 from lakeflat.schemas import RESPONSES
 from lakeflat.session import scratch_path
@@ -47,3 +48,12 @@ def test_forecasts_merge_in_any_order(spark, odd):
     for part in (2, 0, 1, 2):
         forecast_series.merge_forecasts(responses.where(F.col("response_id") % 3 == part), root)
     assert rows_of(forecast_series.read_series(spark, root)) == want and want
+
+
+def test_daily_run_repeats_and_takes_empty_days(spark, odd):
+    raw, out = scratch_path(spark, "daily_raw"), scratch_path(spark, "daily_out")
+    last = weather.daily_lake_run(spark, odd, raw_root=raw, out_root=out)
+    day = last.first()["run_date"].isoformat()
+    empty = weather.daily_lake_run(spark, odd, "1999-01-01", raw, out)
+    assert {r.output: r.n_items for r in empty.collect()} == dict.fromkeys(["raw_forecasts", "history", "series", "index", "rejections"], 0)
+    assert rows_of(weather.daily_lake_run(spark, odd, day, raw, out)) == rows_of(last)
