@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from lakeflat.operators.graph import shortest_hops
 from lakeflat.operators.pairs import shared_group_pairs
-from lakeflat.plans import candy, catalog_audit, film_profiles, films
+from lakeflat.plans import candy, catalog_audit, film_profiles, films, revenue_estimates
+from lakeflat.plans import similar_films as similarity
 from lakeflat.session import scratch_path
 from lakeflat.tables import read_table
 
@@ -215,3 +216,13 @@ def curate_film_catalogue(spark: SparkSession, root: str, out_root: str | None =
 def keyword_genre_affinity(spark: SparkSession, root: str) -> DataFrame:
     """Keywords over-represented in each genre."""
     return film_profiles.keyword_genre_affinity(_movies(spark, root))
+
+
+def similar_films(spark: SparkSession, root: str, n: int = 10) -> DataFrame:
+    """The ``n`` films most like each film by their keywords."""
+    return similarity.similar_films(_movies(spark, root), int(n))
+
+
+def estimate_missing_revenue(spark: SparkSession, root: str) -> DataFrame:
+    """Estimated revenue of the films for which the export has none."""
+    return revenue_estimates.estimate_missing_revenue(_movies(spark, root), _credits(spark, root))
