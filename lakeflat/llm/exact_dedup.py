@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lakeflat.llm.staging import text_or_empty
+from lakeflat.llm.staging import staged, text_or_empty
 
 WHITESPACE = r"[\x20\x09-\x0D]+"
 
@@ -47,6 +47,9 @@ def exact_duplicates(docs: DataFrame, salts: int = 16) -> DataFrame:
 
 
 def drop_exact_duplicates(docs: DataFrame, salts: int = 16) -> DataFrame:
-    """The documents that :func:`exact_duplicates` keeps, with all their columns."""
+    """The documents that :func:`exact_duplicates` keeps, with all their columns.
+
+    The ids to drop are written first, which frees the disk that comparing the texts took.
+    """
     gone = exact_duplicates(docs, salts).where(~F.col("kept")).select(F.col("doc_id").alias("_gone_id"))
-    return docs.join(gone, F.col("doc_id") == F.col("_gone_id"), "left_anti")
+    return docs.join(staged(gone, "exact_copies"), F.col("doc_id") == F.col("_gone_id"), "left_anti")
