@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -45,8 +45,8 @@ def _words_in_repeated_windows(words: Column) -> Column:
     return F.when(F.size(words) < 4, F.lit(0)).otherwise(_let(windows, count))
 
 
-def text_statistics(docs: DataFrame) -> DataFrame:
-    """Counts that the rules look at, one row per document.
+def text_statistics(docs: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """Counts that the rules look at, one row per document, beside doc_id and the columns ``keep``.
 
     n_words, n_distinct_words, word_chars (characters in words), n_symbols (of ``#*$%&|<>``), n_marks
     (neither letters, digits nor white space), n_capitals (A-Z),
@@ -54,10 +54,10 @@ def text_statistics(docs: DataFrame) -> DataFrame:
     (words in a three-word window found twice or more). A null text has no words.
     """
     text = text_or_empty()
-    words = docs.select("doc_id", text.alias("text"), F.array_remove(F.split(text, r"[\x20\x09-\x0D]+"), "").alias("words"))
+    words = docs.select("doc_id", *keep, text.alias("text"), F.array_remove(F.split(text, r"[\x20\x09-\x0D]+"), "").alias("words"))
     lines = F.filter(F.split("text", "\n"), lambda line: line.rlike(r"[^\x20\x09-\x0D]"))
     return words.select(
-        "doc_id",
+        "doc_id", *keep,
         F.size("words").cast("long").alias("n_words"),
         F.size(F.array_distinct("words")).cast("long").alias("n_distinct_words"),
         F.char_length(F.array_join("words", "")).cast("long").alias("word_chars"),
@@ -135,8 +135,10 @@ def fit_rule_accuracies(votes: DataFrame, rules: list[str], rounds: int = 30) ->
     return model, prior
 
 
-def judge_quality(docs: DataFrame, min_words: int = 50, max_repeated: float = 0.5, keep_from: float = 0.5) -> DataFrame:
-    """Judge every document; returns its statistics, p_good, base_failed and kept.
+def judge_quality(
+    docs: DataFrame, min_words: int = 50, max_repeated: float = 0.5, keep_from: float = 0.5, keep: Sequence[str] = ()
+) -> DataFrame:
+    """Judge every document; returns its statistics, p_good, base_failed and kept, and the columns ``keep``.
 
     A document fails outright (base_failed) with fewer than ``min_words`` words, or when more than
     the share ``max_repeated`` of them lies in repeated three-word windows. The others are kept if
@@ -145,7 +147,7 @@ def judge_quality(docs: DataFrame, min_words: int = 50, max_repeated: float = 0.
     Empty and null texts fail. Rows repeated under one doc_id are judged one by one, alike. An
     empty table gives an empty result.
     """
-    seen = staged(text_statistics(docs).withColumns(rule_votes()), "text_statistics")
+    seen = staged(text_statistics(docs, keep).withColumns(rule_votes()), "text_statistics")
     rules = list(rule_votes())
     model, prior = fit_rule_accuracies(seen, rules)
     failed = (F.col("n_words") < min_words) | (F.col("n_repeat_words") > max_repeated * F.col("n_words"))
@@ -157,6 +159,10 @@ def judge_quality(docs: DataFrame, min_words: int = 50, max_repeated: float = 0.
 
 
 def drop_low_quality(docs: DataFrame) -> DataFrame:
-    """The documents that :func:`judge_quality` keeps, with all their columns."""
-    gone = judge_quality(docs).where(~F.col("kept")).select(F.col("doc_id").alias("_gone_id"))
-    return docs.join(gone, F.col("doc_id") == F.col("_gone_id"), "left_anti")
+    """The documents that :func:`judge_quality` keeps, with all their columns.
+
+    Documents pass through whole, in one column that clashes with no statistic, so that none has to be
+    shuffled to meet its verdict.
+    """
+    whole = docs.select("doc_id", "text", F.struct("*").alias("_document"))
+    return judge_quality(whole, keep=["_document"]).where("kept").select("_document.*")
