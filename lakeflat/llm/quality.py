@@ -13,6 +13,8 @@ from lakeflat.llm.staging import staged, text_or_empty
 SYMBOLS = "[#*$%&|<>]"
 MARKS = r"[^\p{L}\p{N}\s]"
 GOOD, BAD = 1, -1
+#: Distinct words are counted in stretches of so many words.
+STRETCH = 1000
 
 
 def _let(value: Column, use: Callable[[Column], Column]) -> Column:
@@ -45,11 +47,20 @@ def _words_in_repeated_windows(words: Column) -> Column:
     return F.when(F.size(words) < 4, F.lit(0)).otherwise(_let(windows, count))
 
 
+def _distinct_words_by_stretch(words: Column) -> Column:
+    """Distinct words of each stretch of ``STRETCH`` words, added up over the whole text.
+
+    A text uses up its vocabulary as it grows, so its distinct words as a whole would tell its length.
+    """
+    starts = F.sequence(F.lit(1), F.greatest(F.size(words), F.lit(1)), F.lit(STRETCH))
+    return F.aggregate(starts, F.lit(0), lambda total, start: total + F.size(F.array_distinct(F.slice(words, start, F.lit(STRETCH)))))
+
+
 def text_statistics(docs: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Counts that the rules look at, one row per document, beside doc_id and the columns ``keep``.
 
-    n_words, n_distinct_words, word_chars (characters in words), n_symbols (of ``#*$%&|<>``), n_marks
-    (neither letters, digits nor white space), n_capitals (A-Z),
+    n_words, n_distinct_words (those of each 1,000 words, added up), word_chars (characters in words),
+    n_symbols (of ``#*$%&|<>``), n_marks (neither letters, digits nor white space), n_capitals (A-Z),
     n_lines (lines with a word), n_dup_lines (those equal to an earlier one) and n_repeat_words
     (words in a three-word window found twice or more). A null text has no words.
     """
@@ -59,7 +70,7 @@ def text_statistics(docs: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     return words.select(
         "doc_id", *keep,
         F.size("words").cast("long").alias("n_words"),
-        F.size(F.array_distinct("words")).cast("long").alias("n_distinct_words"),
+        _distinct_words_by_stretch(F.col("words")).cast("long").alias("n_distinct_words"),
         F.char_length(F.array_join("words", "")).cast("long").alias("word_chars"),
         F.regexp_count("text", F.lit(SYMBOLS)).cast("long").alias("n_symbols"),
         F.regexp_count("text", F.lit(MARKS)).cast("long").alias("n_marks"),
@@ -92,12 +103,12 @@ Model = dict[str, dict[int, tuple[float, float]]]
 VOTES = (GOOD, 0, BAD)
 
 
-def _log_odds(model: Model, prior: float) -> Column:
-    """Log odds that a document is good, given its votes."""
+def _log_odds(model: Model, prior: float, votes: Sequence[int] = VOTES) -> Column:
+    """Log odds that a document is good, given those of its votes that are among ``votes``."""
     total = F.lit(math.log(prior / (1 - prior)))
     for rule, shares in model.items():
-        weight = {vote: math.log(on_good / on_bad) for vote, (on_good, on_bad) in shares.items()}
-        total = total + F.when(F.col(rule) == GOOD, weight[GOOD]).when(F.col(rule) == BAD, weight[BAD]).otherwise(weight[0])
+        weight = {vote: math.log(shares[vote][0] / shares[vote][1]) for vote in votes}
+        total = total + F.when(F.col(rule) == GOOD, weight[GOOD]).when(F.col(rule) == BAD, weight[BAD]).otherwise(weight.get(0, 0.0))
     return total
 
 
@@ -142,7 +153,8 @@ def judge_quality(
 
     A document fails outright (base_failed) with fewer than ``min_words`` words, or when more than
     the share ``max_repeated`` of them lies in repeated three-word windows. The others are kept if
-    the posterior probability that they are good is at least ``keep_from``.
+    the posterior probability that they are good is at least ``keep_from``. Only votes for good or bad
+    count towards it: where a rule hardly ever abstains, an abstention would weigh as much as a vote.
 
     Empty and null texts fail. Rows repeated under one doc_id are judged one by one, alike. An
     empty table gives an empty result.
@@ -152,7 +164,7 @@ def judge_quality(
     model, prior = fit_rule_accuracies(seen, rules)
     failed = (F.col("n_words") < min_words) | (F.col("n_repeat_words") > max_repeated * F.col("n_words"))
     return (
-        seen.withColumn("p_good", 1 / (1 + F.exp(-_log_odds(model, prior))))
+        seen.withColumn("p_good", 1 / (1 + F.exp(-_log_odds(model, prior, votes=(GOOD, BAD)))))
         .withColumn("base_failed", failed)
         .withColumn("kept", ~F.col("base_failed") & (F.col("p_good") >= keep_from))
     )
