@@ -1,7 +1,7 @@
 """A Katz backoff language model over words, learnt and applied block by block of the corpus.
 
 A table with a row for each token would be many times the size of the texts. So every block of
-documents asks once for the count of each distinct word and word pair in it, in packed form. The
+documents asks once for the count of each distinct n-gram in it, in packed form. The
 questions are dealt by hash, which keeps even the most frequent word to one entry per block, and the
 answers form the table of n-gram counts that the block's texts are then scored with.
 """
@@ -20,16 +20,16 @@ from lakeflat.llm.staging import staged, text_or_empty
 
 #: Counts above this one are taken at face value; smaller ones are discounted.
 LARGEST_DISCOUNTED = 5
-#: Stands for the end of a text, and precedes its start. Keys of words are even, those of pairs odd.
+#: Stands for the end of a text, and precedes its start.
 END = 0
-PAIR_FACTOR = np.uint64(0x9E3779B97F4A7C15)
+CHAIN_FACTOR = np.uint64(0x9E3779B97F4A7C15)
 
 
 class WordKeys(dict):
-    """Maps words to even 64-bit hashes, remembering those met before."""
+    """Maps words to 64-bit hashes, remembering those met before."""
 
     def __missing__(self, word: bytes) -> int:
-        self[word] = key = xxhash.xxh64_intdigest(word) & ~1
+        self[word] = key = xxhash.xxh64_intdigest(word)
         return key
 
 
@@ -42,43 +42,67 @@ def unpacked(data: bytes) -> np.ndarray:
     return np.frombuffer(data, np.uint8).reshape(8, -1).T.copy().view("<u8").ravel()
 
 
+@dataclass
+class Grams:
+    """The n-grams of one length in a block. ``keys`` are the distinct ones in ascending order; ``place``
+    says for each token where the one that it ends stands there, or -1 if that would begin before its text."""
+
+    keys: np.ndarray
+    place: np.ndarray
+
+
 @dataclass
 class Block:
-    """The tokens of some documents. ``keys`` are the distinct words and pairs in ascending order;
-    ``word`` and ``pair`` say for each token where its own stand there."""
+    """The tokens of some documents: where each text starts, and the n-grams of every length up to ``order``."""
 
     starts: np.ndarray
-    before: np.ndarray
-    keys: np.ndarray
-    word: np.ndarray
-    pair: np.ndarray
+    lengths: np.ndarray
+    grams: list[Grams]
 
     @classmethod
-    def of(cls, texts: pa.ChunkedArray) -> Block:
+    def of(cls, texts: pa.ChunkedArray, order: int) -> Block:
         known, tokens, starts = WordKeys(), [], []
         for text in texts:
             starts.append(len(tokens))
             tokens.extend(map(known.__getitem__, text.as_py().lower().split()))
             tokens.append(END)
         words = np.array(tokens, np.uint64)
-        before = np.roll(words, 1)  # every text ends with END, so END also comes before each first word
-        keys, places = np.unique(np.concatenate([words, (before * PAIR_FACTOR + words) | np.uint64(1)]), return_inverse=True)
-        return cls(np.array(starts), before, keys, places[: len(words)], places[len(words) :])
-
-
-def _questions(n_buckets: int):
-    """For a block: its keys and how often its training texts hold each, split over buckets of keys."""
+        del known, tokens
+        lengths = np.diff(starts, append=len(words))
+        place_in_text = np.arange(len(words)) - np.repeat(starts, lengths)
+        chained, grams = words, []
+        for n in range(1, order + 1):
+            if n > 1:  # every text ends with END, so END also comes before each first word
+                chained = np.roll(chained, 1) * CHAIN_FACTOR + words + np.uint64(n)
+            whole = place_in_text >= n - 2
+            place = np.full(len(words), -1, np.int32)
+            keys, place[whole] = np.unique(chained[whole], return_inverse=True)
+            grams.append(Grams(keys, place))
+        return cls(np.array(starts), lengths, grams)
+
+
+def _questions(n_buckets: int, order: int):
+    """For a block: its keys and how often its training texts hold each, split over buckets of keys.
+
+    Each length of n-grams has ``n_buckets`` buckets of its own. The lowest bit of a count marks keys
+    that other than training texts hold.
+    """
 
     def ask(docs: pa.Table) -> pa.Table:
-        block = Block.of(docs["text"])
-        lengths = np.diff(np.append(block.starts, len(block.word)))
-        train = np.repeat(docs["train"].to_numpy(), lengths)
-        seen = np.bincount(np.concatenate([block.word[train], block.pair[train]]), minlength=len(block.keys))
-        buckets, first = np.unique(((block.keys >> np.uint64(32)) * np.uint64(n_buckets)) >> np.uint64(32), return_index=True)
-        keys = [packed(np.diff(part, prepend=np.uint64(0))) for part in np.split(block.keys, first[1:])]
+        block = Block.of(docs["text"], order)
+        train = np.repeat(docs["train"].to_numpy(), block.lengths)
+        buckets, keys, seen = [], [], []
+        for n, grams in enumerate(block.grams):
+            if len(grams.keys):
+                count = lambda places: np.bincount(places + 1, minlength=len(grams.keys) + 1)[1:]
+                marked = count(grams.place[train]) * 2 + (count(grams.place[~train]) > 0)
+                own, first = np.unique(((grams.keys >> np.uint64(32)) * np.uint64(n_buckets)) >> np.uint64(32), return_index=True)
+                buckets.extend(own.astype(np.int64) + n * n_buckets)
+                keys.extend(packed(np.diff(part, prepend=np.uint64(0))) for part in np.split(grams.keys, first[1:]))
+                seen.extend(packed(part) for part in np.split(marked, first[1:]))
         return pa.table({
-            "bucket": pa.array(buckets.astype(np.int64)), "block": pa.array([docs["block"][0].as_py()] * len(buckets), pa.int64()),
-            "keys": pa.array(keys, pa.binary()), "seen": pa.array([packed(part) for part in np.split(seen, first[1:])], pa.binary()),
+            "bucket": pa.array(buckets, pa.int64()), "block": pa.array([docs["block"][0].as_py()] * len(buckets), pa.int64()),
+            "keys": pa.array(keys, pa.binary()), "seen": pa.array(seen, pa.binary()),
         })
 
     return ask
@@ -87,22 +111,22 @@ def _questions(n_buckets: int):
 def _answers(asked: pa.Table) -> pa.Table:
     """Total counts of a bucket's keys, for each block in the order in which it asked.
 
-    The lowest bit of an answer marks the one block that stands for the key where each distinct pair
-    must count once. One more row, without a block, says how many tokens and distinct words there
-    are, and how many words and pairs occur once, twice, and so on.
+    The lowest bit of an answer marks the one block that stands for the key where each distinct n-gram
+    must count once, the next one keys that other than training texts hold. One more row, without a
+    block, says how many n-grams and distinct ones there are, and how many occur once, twice, and so on.
     """
     keys = [np.cumsum(unpacked(x.as_py()), dtype=np.uint64) for x in asked["keys"]]
     seen = np.concatenate([unpacked(x.as_py()) for x in asked["seen"]]).astype(np.int64)
     distinct, places = np.unique(np.concatenate(keys), return_inverse=True)
-    totals = np.zeros(len(distinct), np.int64)
-    np.add.at(totals, places, seen)
-    holders = np.flatnonzero(seen)
+    totals, elsewhere = np.zeros(len(distinct), np.int64), np.zeros(len(distinct), np.int64)
+    np.add.at(totals, places, seen >> 1)
+    elsewhere[places[seen & 1 == 1]] = 1
+    holders = np.flatnonzero(seen >> 1)
     stands_for = np.full(len(distinct), -1)
     stands_for[places[holders]] = holders
-    answers = totals[places] * 2 + (stands_for[places] == np.arange(len(places)))
-    words, pairs = totals[(distinct & np.uint64(1)) == 0], totals[(distinct & np.uint64(1)) == 1]
-    often = [np.bincount(n[n <= LARGEST_DISCOUNTED + 1], minlength=LARGEST_DISCOUNTED + 2)[1:] for n in (words, pairs)]
-    statistics = [int(words.sum()), int((words > 0).sum()), *map(int, np.concatenate(often))]
+    answers = (totals * 4 + elsewhere * 2)[places] + (stands_for[places] == np.arange(len(places)))
+    often = np.bincount(totals[totals <= LARGEST_DISCOUNTED + 1], minlength=LARGEST_DISCOUNTED + 2)[1:]
+    statistics = [int(totals.sum()), int((totals > 0).sum()), *map(int, often)]
     parts = [packed(part) for part in np.split(answers, np.cumsum([len(k) for k in keys])[:-1])]
     return pa.table({
         "bucket": pa.array([asked["bucket"][0].as_py()] * (len(parts) + 1), pa.int64()),
@@ -131,72 +155,84 @@ def good_turing(often: list[int]) -> np.ndarray:
 
 @dataclass
 class KatzModel:
-    """What the model knows besides the counts of single words and pairs.
+    """What the model knows besides the counts of n-grams.
 
     Every distribution has one count more than it has seen, so something is always left for what is
-    new. For single words that is the class of all unknown words. After a word h it goes to the words
-    not yet seen there, by their single-word probability times alpha(h), which makes the
-    probabilities after h add up to exactly 1.
+    new. For single words that is the class of all unknown words. After a context h it goes to the words
+    not yet seen there, by their probability after h without its first word, times alpha(h), which makes
+    the probabilities after h add up to exactly 1. ``shares`` has the discounts by length of n-gram.
     """
 
     n_tokens: int
     n_words: int
-    word_shares: np.ndarray
-    pair_shares: np.ndarray
+    shares: list[np.ndarray]
     p_unknown: float
 
     @classmethod
-    def of(cls, statistics: list[int]) -> KatzModel:
-        n_tokens, n_words, *often = statistics
-        words, pairs = often[: LARGEST_DISCOUNTED + 1], often[LARGEST_DISCOUNTED + 1 :]
-        shares = good_turing(words)
-        taken = sum((1 - shares[r]) * r * words[r - 1] for r in range(1, LARGEST_DISCOUNTED + 1))
-        return cls(n_tokens, n_words, shares, good_turing(pairs), (1 + taken) / (n_tokens + 1))
-
-    def kept(self, counts: np.ndarray, shares: np.ndarray) -> np.ndarray:
-        """Discounted counts."""
-        return counts * shares[np.minimum(counts, LARGEST_DISCOUNTED + 1)]
+    def of(cls, statistics: list[list[int]]) -> KatzModel:
+        n_tokens, n_words, *words = statistics[0]
+        shares = [good_turing(often) for _, _, *often in statistics]
+        taken = sum((1 - shares[0][r]) * r * words[r - 1] for r in range(1, LARGEST_DISCOUNTED + 1))
+        return cls(n_tokens, n_words, shares, (1 + taken) / (n_tokens + 1))
 
     def score(self, docs: pa.Table, answers: pa.Table) -> pa.Table:
         """Score a block's texts, but for the weights alpha, which need all blocks.
 
-        ``unseen`` lists the words h after which a text goes on in a way not seen in training.
-        ``contexts``, in the first row, has for each h the probability of the pairs that this block
-        stands for (p) and that of their second words alone (q).
+        ``unseen`` lists the contexts h after which a text goes on in a way not seen in training.
+        ``contexts``, in the first row, has for each h that such texts may need the probability of the
+        n-grams that this block stands for (p) and that of their last words after the shorter context (q).
         """
-        block = Block.of(docs["text"])
+        block = Block.of(docs["text"], len(self.shares))
         found = np.concatenate([unpacked(x.as_py()) for x in answers.sort_by("bucket")["counts"]]).astype(np.int64)
-        counts, stands = found >> 1, (found & 1 == 1) & ((block.keys & np.uint64(1)) == 1)
-        n_word, n_pair = counts[block.word], counts[block.pair]
-        n_before = np.roll(n_word, 1)
-        p_word = np.where(n_word > 0, self.kept(n_word, self.word_shares) / (self.n_tokens + 1), self.p_unknown)
-        p_pair = self.kept(n_pair, self.pair_shares) / (n_before + 1)
+        found = np.split(found, np.cumsum([len(grams.keys) for grams in block.grams])[:-1])
+        kept = lambda counts, shares: counts * shares[np.minimum(counts, LARGEST_DISCOUNTED + 1)]
+        n_word = count = (found[0] >> 2)[block.grams[0].place]
+        p = np.where(count > 0, kept(count, self.shares[0]) / (self.n_tokens + 1), self.p_unknown)
         base = np.log10((n_word + 0.5) / (self.n_tokens + 0.5 * (self.n_words + 1)))
-        new = (n_pair == 0) & (n_before > 0)
-        sums = lambda x: np.add.reduceat(x, block.starts)
 
-        token_of = np.zeros(len(block.keys), np.int64)
-        token_of[block.pair] = np.arange(len(block.pair))
-        own = token_of[stands]
-        h, places = np.unique(block.before[own], return_inverse=True)
+        new, new_h, h, p_own, p_shorter = [np.zeros(0, np.int64)], [np.zeros(0, np.uint64)], [np.zeros(0, np.uint64)], [np.zeros(0)], [np.zeros(0)]
+        for n in range(1, len(self.shares)):
+            shorter, grams = block.grams[n - 1], block.grams[n]
+            n_before = np.where(grams.place >= 0, np.roll(count, 1), 0)
+            count = np.append(found[n] >> 2, 0)[grams.place]
+            longer = kept(count, self.shares[n]) / (n_before + 1)
+            new.append(np.flatnonzero((count == 0) & (n_before > 0)))
+            new_h.append(shorter.keys[shorter.place[new[-1] - 1]])
+
+            token_of = np.zeros(len(grams.keys) + 1, np.int64)
+            token_of[grams.place] = np.arange(len(grams.place))
+            own = token_of[:-1][found[n] & 1 == 1]
+            context = shorter.place[own - 1]
+            needed = found[n - 1][context] & 2 == 2
+            own = own[needed]
+            h.append(shorter.keys[context[needed]])
+            p_own.append(longer[own])
+            p_shorter.append(p[own])
+            p = np.where(count > 0, longer, p)
+
+        sums = lambda x: np.add.reduceat(x, block.starts)
+        text_of = np.repeat(np.arange(docs.num_rows), block.lengths)[np.concatenate(new)]
+        unseen = np.concatenate(new_h)[np.argsort(text_of, kind="stable")]
+        h, places = np.unique(np.concatenate(h), return_inverse=True)
         contexts = pa.StructArray.from_arrays(
-            [pa.array(h.view(np.int64)), *(pa.array(np.bincount(places, p[own], len(h)).astype(float)) for p in (p_pair, p_word))], ["h", "p", "q"]
+            [pa.array(h.view(np.int64)), *(pa.array(np.bincount(places, np.concatenate(x), len(h)).astype(float)) for x in (p_own, p_shorter))], ["h", "p", "q"]
         )
         offsets = lambda sizes: pa.array(np.concatenate([[0], np.cumsum(sizes)]).astype(np.int32))
         return pa.table({
-            "doc_id": docs["doc_id"], "n_tokens": sums(np.ones(len(n_word), np.int64)), "n_known": sums((n_word > 0).astype(np.int64)),
-            "base_score": sums(base), "score": sums(np.log10(np.where(n_pair > 0, p_pair, p_word))),
-            "unseen": pa.ListArray.from_arrays(offsets(sums(new.astype(np.int64))), pa.array(block.before[new].view(np.int64))),
+            "doc_id": docs["doc_id"], "n_tokens": block.lengths, "n_known": sums((n_word > 0).astype(np.int64)),
+            "base_score": sums(base), "score": sums(np.log10(p)),
+            "unseen": pa.ListArray.from_arrays(offsets(np.bincount(text_of, minlength=docs.num_rows)), pa.array(unseen.view(np.int64))),
             "contexts": pa.ListArray.from_arrays(offsets([len(h)] + [0] * (docs.num_rows - 1)), contexts),
         })
 
 
-def score_texts(docs: DataFrame, train: Column, block_bytes: int = 8 << 20) -> DataFrame:
+def score_texts(docs: DataFrame, train: Column, block_bytes: int = 8 << 20, order: int = 3) -> DataFrame:
     """Log10 probability of every text under a model of those for which ``train`` holds.
 
-    Tokens are words with A-Z in lower case, and one end for each text. A pair that was seen in
-    training has its own discounted probability; else the second word's counts, weighted by what the
-    first one leaves. ``base_score`` is that of single words with half a count added to each.
+    Tokens are words with A-Z in lower case, and one end for each text. N-grams have up to
+    ``order`` words. One that was seen in training has its own discounted probability; else the one
+    without its first word counts, weighted by what the context leaves, and so on down to single words.
+    At the start of a text contexts are shorter. ``base_score`` is that of single words with half a count added to each.
 
     Returns doc_id, n_tokens, n_known (tokens seen in training), train_tokens (all of them), base_score
     and score. Null and empty texts consist of the end alone. Rows repeated under one doc_id add up. A
@@ -206,12 +242,15 @@ def score_texts(docs: DataFrame, train: Column, block_bytes: int = 8 << 20) -> D
     rows = docs.select(F.col("doc_id").cast("long"), text_or_empty().cast("binary").alias("text"), F.coalesce(train, F.lit(False)).alias("train"))
     n_blocks = 1 + (rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // block_bytes
     blocks = rows.withColumn("block", F.pmod(F.xxhash64("doc_id", "text"), F.lit(n_blocks))).groupBy("block")
-    asked = blocks.applyInArrow(_questions(n_blocks), "bucket long, block long, keys binary, seen binary")
+    asked = blocks.applyInArrow(_questions(n_blocks, order), "bucket long, block long, keys binary, seen binary")
     counts = staged(
         asked.groupBy("bucket").applyInArrow(_answers, "bucket long, block long, counts binary, statistics array<long>"), "ngram_counts"
     )
-    statistics = counts.where("block IS NULL").select(F.posexplode("statistics").alias("at", "n")).groupBy("at").agg(F.sum("n")).collect()
-    model = KatzModel.of([n for _, n in sorted(statistics)] or [0] * (2 + 2 * (LARGEST_DISCOUNTED + 1)))
+    statistics = [[0] * (LARGEST_DISCOUNTED + 3) for _ in range(order)]
+    by_length = counts.where("block IS NULL").select(F.floor(F.col("bucket") / n_blocks).alias("n"), F.posexplode("statistics").alias("at", "sum"))
+    for n, at, total in by_length.groupBy("n", "at").agg(F.sum("sum")).collect():
+        statistics[n][at] = total
+    model = KatzModel.of(statistics)
     answers = counts.where("block IS NOT NULL").select("bucket", "block", "counts").groupBy("block")
     sums = "n_tokens long, n_known long, base_score double, score double"
     scored = staged(

@@ -5,7 +5,9 @@ from __future__ import annotations
 import math
 import random
 from collections import Counter, defaultdict
+from functools import cache
 
+import pytest
 from pyspark.sql import functions as F
 
 from lakeflat.llm import katz, perspectives, toxicity
@@ -41,46 +43,52 @@ def test_toxic_words_are_learnt(spark):
     assert {r.score for r in toxicity.score_toxicity(docs, nothing).collect()} == {0.0}
 
 
-def plain_katz(texts):
-    """Probability of a word after another, from plain dictionaries; None stands for an unknown word."""
+def plain_katz(texts, order):
+    """Probability of a word after others, from plain dictionaries; None stands for an unknown word."""
     streams = [["."] + text.split() + ["."] for text in texts]
-    words = Counter(w for s in streams for w in s[1:])
-    pairs = Counter(p for s in streams for p in zip(s, s[1:]))
+    counts = [Counter(tuple(s[i - n : i + 1]) for s in streams for i in range(max(n, 1), len(s))) for n in range(order)]
 
     def discounted(counts):
         often = Counter(counts.values())
         shares = katz.good_turing([often[r] for r in range(1, katz.LARGEST_DISCOUNTED + 2)])
         return {gram: n * shares[min(n, katz.LARGEST_DISCOUNTED + 1)] for gram, n in counts.items()}
 
-    single = {w: n / (sum(words.values()) + 1) for w, n in discounted(words).items()}
+    single = {w: n / (counts[0].total() + 1) for (w,), n in discounted(counts[0]).items()}
     single[None] = 1 - sum(single.values())
     after = defaultdict(dict)
-    for (h, w), n in discounted(pairs).items():
-        after[h][w] = n / (words[h] + 1)
+    for longer in counts[1:]:
+        for (*h, w), n in discounted(longer).items():
+            after[tuple(h)][w] = n / (counts[len(h) - 1][tuple(h)] + 1)
 
+    @cache
     def probability(h, w):
-        if w in after[h]:
-            return after[h][w]
-        left = (1 - sum(after[h].values())) / (1 - sum(single[x] for x in after[h]))
-        return left * single[w]
+        if not h:
+            return single[w]
+        seen = after.get(h, {})
+        if w in seen:
+            return seen[w]
+        left = (1 - sum(seen.values())) / (1 - sum(probability(h[1:], x) for x in seen))
+        return left * probability(h[1:], w)
 
-    return probability, single
+    return probability, single, list(after)
 
 
-def test_text_scores_equal_those_of_a_plain_model(spark):
+@pytest.mark.parametrize("order", [1, 2, 3, 4])
+def test_text_scores_equal_those_of_a_plain_model(spark, order):
     rng = random.Random(3)
     texts = [" ".join(rng.choices("the a cat dog sat ran on in mat rug fog".split(), weights=range(11, 0, -1), k=12)) for _ in range(90)]
-    probability, single = plain_katz(texts[:60])
-    for h in single:
+    probability, single, contexts = plain_katz(texts[:60], order)
+    for h in contexts:
         assert math.isclose(sum(probability(h, w) for w in single), 1)
     texts[70:73] = ["Mat MAT new words", "", "fog new fog"]
     docs = spark.createDataFrame([*enumerate(texts), (90, None)], "doc_id long, text string")
     for block_bytes in (1 << 20, 300):
-        found = {r.doc_id: r.score for r in katz.score_texts(docs, F.col("doc_id") < 60, block_bytes).collect()}
+        found = {r.doc_id: r.score for r in katz.score_texts(docs, F.col("doc_id") < 60, block_bytes, order).collect()}
         assert len(found) == 91
         for doc_id, text in enumerate([*texts, ""]):
             tokens = ["."] + [w if w in single else None for w in text.lower().split()] + ["."]
-            assert math.isclose(found[doc_id], sum(math.log10(probability(*pair)) for pair in zip(tokens, tokens[1:])), rel_tol=1e-9)
+            want = sum(math.log10(probability(tuple(tokens[max(0, i - order + 1) : i]), tokens[i])) for i in range(1, len(tokens)))
+            assert math.isclose(found[doc_id], want, rel_tol=1e-9)
 
 
 def test_text_scores_count_tokens(spark):
