@@ -12,7 +12,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from lakeflat.llm.byte_bpe import SPLIT_PATTERN, parse_ranks, read_ranks, slices
+from lakeflat.llm.byte_bpe import SPLIT_PATTERN, codec, parse_ranks, read_ranks, slices
 from lakeflat.llm.staging import staged, text_or_empty
 
 #: Bytes of one packed id.
@@ -25,6 +25,18 @@ def encoding(ranks: bytes) -> tiktoken.Encoding:
     return tiktoken.Encoding("ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=parse_ranks(ranks), special_tokens={})
 
 
+def encoded(text: str, ranks: bytes) -> bytes:
+    """Ids of a text, packed little-endian.
+
+    The library encoder is the faster one, but its split gives up on runs of about a million white-space
+    characters. Such texts go through the other encoder, which gives the same ids.
+    """
+    try:
+        return encoding(ranks).encode_to_numpy(text, disallowed_special=()).astype("<u4").tobytes()
+    except ValueError:
+        return codec(ranks).encode(text)
+
+
 def tokenised(docs: DataFrame, ranks_path: str, end_id: int = 0) -> DataFrame:
     """Token ids of every document with ``end_id`` after them, and where they stand in their task.
 
@@ -36,10 +48,10 @@ def tokenised(docs: DataFrame, ranks_path: str, end_id: int = 0) -> DataFrame:
     end = np.array([end_id], dtype="<u4").tobytes()
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, part, at = encoding(ranks.value), TaskContext.get().partitionId(), 0
+        part, at = TaskContext.get().partitionId(), 0
         for batch in batches:
             for piece in slices(batch):
-                ids = [encoder.encode_to_numpy(text.as_py(), disallowed_special=()).astype("<u4").tobytes() + end for text in piece["text"]]
+                ids = [encoded(text.as_py(), ranks.value) + end for text in piece["text"]]
                 ends = at + np.cumsum([len(x) // ID_BYTES for x in ids])
                 starts = np.concatenate([[at], ends[:-1]]).astype(np.int64)
                 at = int(ends[-1])
