@@ -7,10 +7,10 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakeflat.llm import byte_bpe, exact_dedup, katz, packing, perspectives, quality, secret_scan, simhash, toxicity
+from lakeflat.llm import alignment, byte_bpe, divergence, exact_dedup, jaccard, katz, packing, perspectives, quality, secret_scan, simhash, toxicity
 from lakeflat.tables import read_table
 
-RANKS_FILE = "byte_bpe_50k.tiktoken"
+RANKS_FILE, PIECES_FILE = "byte_bpe_50k.tiktoken", "piece_bpe_32k.model"
 
 
 def ranks_path(folder: str | None = None) -> str:
@@ -83,3 +83,20 @@ def pack_sequences(spark: SparkSession, root: str) -> DataFrame:
     """Every document's pieces in training sequences of 1024 ids, with a checksum of each piece."""
     pieces = packing.pack_documents(read_table(spark, root, "documents"), ranks_path())
     return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
+
+
+def align_tokenizers(spark: SparkSession, root: str) -> DataFrame:
+    """How two tokenisers cut each document, and how often the pairs of tokens in it meet in all of them."""
+    pieces = os.path.join(os.environ["TOKENIZER_DIR"], PIECES_FILE)
+    found = alignment.align_tokenizers(read_table(spark, root, "documents"), ranks_path(), pieces).documents
+    return found.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
+
+
+def audit_sources(spark: SparkSession, root: str) -> DataFrame:
+    """How the words of every source differ from those of other sources and of its whole language."""
+    return divergence.audit_sources(read_table(spark, root, "documents")).select("lang", "source", "part", "item", "value", "rank")
+
+
+def group_similar(spark: SparkSession, root: str) -> DataFrame:
+    """Groups of documents that share at least 85 % of their runs of four words."""
+    return jaccard.jaccard_groups(read_table(spark, root, "documents"), percent=85, width=4)
