@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -24,7 +25,7 @@ from lakeflat.llm.staging import staged, text_or_empty
 from lakeflat.operators.ranking import top_n_per_group
 
 #: Shingles in more than this share of documents come last in the order.
-FREQUENT = 1 / 500
+FREQUENT = 1 / 5000
 #: Documents that are compared in one task, and pivots that split a larger region.
 REGION, PIVOTS = 2000, 8
 #: A text further than this from every pivot belongs to none of them.
@@ -32,6 +33,18 @@ REACH = 0.55
 MEMBER = "region string, id long, core boolean, hub long"
 
 
+@lru_cache(maxsize=1)
+def _words() -> WordKeys:
+    return WordKeys()
+
+
+def word_keys(most: int = 1 << 19) -> WordKeys:
+    """Hashes of the words that this Python process has met, started anew when they are many."""
+    if len(_words()) > most:
+        _words.cache_clear()
+    return _words()
+
+
 def shingle_set(text: str, known: WordKeys, width: int = 4) -> np.ndarray:
     """Hashes of the distinct runs of ``width`` words, A-Z in lower case, in ascending order.
 
@@ -53,7 +66,7 @@ def _common(width: int):
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            known = WordKeys()
+            known = word_keys()
             sets = [shingle_set(text.as_py(), known, width) for text in batch["text"]]
             shingles, counts = np.unique(np.concatenate([np.zeros(0, np.uint64), *sets]), return_counts=True)
             often = counts > max(1, FREQUENT * len(sets))
@@ -63,10 +76,10 @@ def _common(width: int):
 
 
 def frequent_shingles(texts: DataFrame, width: int = 4) -> np.ndarray:
-    """Shingles in more than one of 500 documents, in ascending order.
+    """Shingles in more than one of 5000 documents, in ascending order.
 
     A batch passes on the counts of those that are as frequent as that within it. The sum can miss part of a
-    count, which half the limit allows for, so there are at most a thousand times as many as a document has
+    count, which half the limit allows for, so there are at most ten thousand times as many as a document has
     shingles on average. They only set the order of shingles: missing one costs time, never a link.
     """
     total = texts.count()
@@ -81,36 +94,46 @@ def _signed(rows: DataFrame, percent: int, width: int, last: np.ndarray) -> Data
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            known = WordKeys()
+            known = word_keys()
             for part in slices(batch):
-                sizes, digests, firsts = [], [], []
+                sizes, digests, firsts, needed = [], [], [], []
                 for text in part["text"]:
                     found = shingle_set(text.as_py(), known, width)
                     sizes.append(len(found))
                     digests.append(hashlib.blake2b(found.tobytes(), digest_size=16).digest())
                     late = np.isin(found, frequent.value, assume_unique=True)
-                    needed = len(found) - -(-percent * len(found) // 100) + 1 if len(found) else 0
-                    firsts.append(np.concatenate([found[~late], found[late]])[:needed].view(np.int64))
+                    common = -(-percent * len(found) // 100)  # at least, with any text that links
+                    needed.append(_spare(common) + 1)
+                    first = len(found) - common + _spare(len(found)) + 1
+                    firsts.append(np.concatenate([found[~late], found[late]])[:first].view(np.int64))
                 yield pa.record_batch(
-                    [part["doc_id"], pa.array(sizes, pa.int64()), pa.array(digests, pa.binary()), pa.array(firsts, pa.list_(pa.int64()))],
-                    ["doc_id", "n_shingles", "digest", "firsts"],
+                    [part["doc_id"], pa.array(sizes, pa.int64()), pa.array(digests, pa.binary()), pa.array(firsts, pa.list_(pa.int64())), pa.array(needed, pa.int64())],
+                    ["doc_id", "n_shingles", "digest", "firsts", "needed"],
                 )
 
-    return rows.mapInArrow(run, "doc_id long, n_shingles long, digest binary, firsts array<long>")
+    return rows.mapInArrow(run, "doc_id long, n_shingles long, digest binary, firsts array<long>, needed long")
+
+
+def _spare(n: int) -> int:
+    """First shingles beyond the least number, so that two texts that link share more than this many of them."""
+    return n // 20
 
 
 def _gathered(entries: DataFrame) -> DataFrame:
-    """Put documents that share a first shingle around pivots.
+    """Put documents that share first shingles around pivots. ``needed`` is the number that a link takes.
 
     The pivot of a shingle's documents is the one with the smallest id, and a document's own is the
-    smallest that it meets. It is a core member of that region, and a guest in those of all documents
-    that it meets, so that any two that share a shingle come together in both.
+    smallest that it meets. It is a core member of that region, and a guest in those whose core members
+    share enough first shingles with it, so that any two that link come together in both.
     """
-    pivots = entries.groupBy("shingle").agg(F.min("id").alias("pivot"), F.count("*").alias("n")).where("n > 1")
-    shared = staged(entries.join(pivots.select("shingle", "pivot"), "shingle"), "shared_shingles")
-    own = staged(shared.groupBy("id").agg(F.min("pivot").alias("own")), "own_pivots")
-    met = shared.select("shingle", "id").join(own, "id").select("shingle", "own").distinct()
-    guests = shared.select("shingle", "id").join(met, "shingle").select("id", F.col("own").alias("region")).distinct()
+    shared = entries.join(entries.groupBy("shingle").agg(F.count("*").alias("n")).where("n > 1"), "shingle").drop("n")
+    shared = staged(shared, "shared_shingles")
+    enough = shared.groupBy("id").agg(F.count("*").alias("n"), F.first("needed").alias("least")).where("n >= least")
+    shared = staged(shared.join(enough.select("id"), "id"), "shared_shingles")
+    pivots = shared.groupBy("shingle").agg(F.min("id").alias("pivot"))
+    own = staged(shared.join(pivots, "shingle").groupBy("id").agg(F.min("pivot").alias("own")), "own_pivots")
+    met = shared.select("shingle", "id").join(own, "id").select("shingle", F.col("own").alias("region")).distinct()
+    guests = shared.join(met, "shingle").groupBy("id", "region", "needed").agg(F.count("*").alias("n")).where("n >= needed")
     return guests.join(own, "id").select(
         F.col("region").cast("string").alias("region"), "id", (F.col("region") == F.col("own")).alias("core"), F.lit(None).cast("long").alias("hub")
     )
@@ -130,7 +153,7 @@ def _compared(percent: int, width: int):
         ids, core = members["id"].to_numpy(), members["core"].to_numpy()
         hubs = members["hub"].fill_null(-1).to_numpy()
         side = members["side"].to_numpy()
-        known = WordKeys()
+        known = word_keys()
         sets = [shingle_set(text.as_py(), known, width) for text in members["text"]]
         sizes = np.array([len(x) for x in sets])
         holder = np.repeat(np.arange(len(sets)), sizes)
@@ -143,7 +166,8 @@ def _compared(percent: int, width: int):
         group_sizes = np.bincount(group)
         skipped = (group == group_sizes.argmax()) & (group_sizes.max() > 1)
         left, right = [], []
-        for i in np.flatnonzero(~skipped):
+        # Of every two that may link one is a core member, so the others need a row only to meet those left out.
+        for i in np.flatnonzero(~skipped & (core | (skipped & core).any())):
             shared = overlaps(rows[i], starts, holders, len(ids))
             near = (100 * shared >= percent * (sizes + sizes[i] - shared)) & (core | core[i]) & (group != group[i])
             near &= (side != side[i]) | (side < 0)
@@ -162,7 +186,7 @@ def _placed(percent: int, width: int):
     radius = 1 - percent / 100 + 1e-9
 
     def run(members: pa.Table, pivots: pa.Table) -> pa.Table:
-        known = WordKeys()
+        known = word_keys()
         around = [shingle_set(text.as_py(), known, width) for text in pivots["pivot_text"]]
         sizes, pivot_ids = np.array([len(other) for other in around]), pivots["pivot"].to_pylist()
         out = []
@@ -219,6 +243,8 @@ def jaccard_links(texts: DataFrame, members: DataFrame, percent: int, width: int
     Regions with more documents than one task compares are split around pivots, up to ``splits`` times.
     What is still too large then, as a crowd of texts that are all alike, is compared in blocks.
     """
+    # Comparing takes far longer than its input suggests, so the number of tasks is not left to Spark's estimate.
+    tasks = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     whole, links = [], []
     for _ in range(splits):
         sized = _sized(members)
@@ -235,7 +261,7 @@ def jaccard_links(texts: DataFrame, members: DataFrame, percent: int, width: int
     for part in whole:
         side = F.col("side") if "side" in part.columns else F.lit(-1)
         rows = part.withColumn("side", side.cast("long")).join(texts, F.col("id") == F.col("doc_id")).drop("doc_id")
-        links.append(rows.groupBy("region").applyInArrow(_compared(percent, width), "a long, b long"))
+        links.append(rows.repartition(tasks, "region").groupBy("region").applyInArrow(_compared(percent, width), "a long, b long"))
     found = links[0]
     for part in links[1:]:
         found = found.unionByName(part)
@@ -254,12 +280,12 @@ def jaccard_groups(docs: DataFrame, percent: int = 80, width: int = 5) -> DataFr
     """
     rows = docs.select(F.col("doc_id").cast("long"), text_or_empty().alias("text"))
     signed = staged(_signed(rows, percent, width, frequent_shingles(rows.select("text"), width)), "shingle_sets")
-    held = signed.where("n_shingles > 0")
-    firsts = staged(held.groupBy("digest").agg(F.min(F.struct("doc_id", "firsts")).alias("first")), "distinct_sets")
-    entries = firsts.select(F.col("first.doc_id").alias("id"), F.explode("first.firsts").alias("shingle"))
+    nodes = staged(signed.where("n_shingles > 0").groupBy("digest").agg(F.min("doc_id").alias("id")), "distinct_sets")
+    entries = signed.join(nodes.select("id"), F.col("doc_id") == F.col("id")).select("id", "needed", F.explode("firsts").alias("shingle"))
     members = staged(_gathered(entries), "jaccard_regions")
-    groups = connected_components(jaccard_links(rows, members, percent, width))
-    nodes = firsts.select("digest", F.col("first.doc_id").alias("id"))
+    # Most documents meet no other, so this leaves few texts to send around.
+    texts = staged(rows.join(members.select(F.col("id").alias("doc_id")).distinct(), "doc_id"), "jaccard_texts")
+    groups = connected_components(jaccard_links(texts, members, percent, width))
     component_of = nodes.join(groups, nodes["id"] == groups["node"], "left").select("digest", F.coalesce("component", "id").alias("component"))
     return signed.select("doc_id", "n_shingles", "digest").join(component_of, "digest", "left").select(
         "doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id")
