@@ -240,27 +240,29 @@ def _in_blocks(members: DataFrame) -> DataFrame:
 def jaccard_links(texts: DataFrame, members: DataFrame, percent: int, width: int = 4, splits: int = 2) -> DataFrame:
     """Links a, b between members of one region, enough to connect all that are connected.
 
-    Regions with more documents than one task compares are split around pivots, up to ``splits`` times.
-    What is still too large then, as a crowd of texts that are all alike, is compared in blocks.
+    Regions with more documents than one task compares are split around pivots, up to ``splits`` times. A
+    crowd of texts that are all alike cannot be split so: a region that keeps over half of the documents is
+    compared in blocks instead, as is what is too large after the last split.
     """
     # Comparing takes far longer than its input suggests, so the number of tasks is not left to Spark's estimate.
     tasks = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    whole, links = [], []
-    for _ in range(splits):
-        sized = _sized(members)
-        whole.append(sized.where(F.col("n") <= REGION).drop("n"))
-        large = sized.where(F.col("n") > REGION).drop("n")
+    whole, links, sized = [], [], _sized(members).withColumn("before", F.lit(None).cast("long"))
+    for depth in range(splits + 1):
+        whole.append(sized.where(F.col("n") <= REGION))
+        large = sized.where(F.col("n") > REGION)
         if large.isEmpty():
             break
-        members = staged(_split(large, texts, percent, width), "jaccard_regions")
-        links.append(members.where("hub <> id").select(F.col("id").alias("a"), F.col("hub").alias("b")))
-    else:
-        sized = _sized(members)
-        whole.append(sized.where(F.col("n") <= REGION).drop("n"))
-        whole.append(_in_blocks(sized.where(F.col("n") > REGION)))
+        alike = F.lit(True) if depth == splits else F.coalesce(F.col("n") * 2 > F.col("before"), F.lit(False))
+        whole.append(_in_blocks(large.where(alike)))
+        if depth < splits:
+            large = large.where(~alike)
+            members = staged(_split(large.drop("n", "before"), texts, percent, width), "jaccard_regions")
+            links.append(members.where("hub <> id").select(F.col("id").alias("a"), F.col("hub").alias("b")))
+            before = large.groupBy(F.col("region").alias("parent")).agg(F.first("n").alias("before"))
+            sized = _sized(members).withColumn("parent", F.regexp_replace("region", "/[^/]*$", "")).join(before, "parent").drop("parent")
     for part in whole:
         side = F.col("side") if "side" in part.columns else F.lit(-1)
-        rows = part.withColumn("side", side.cast("long")).join(texts, F.col("id") == F.col("doc_id")).drop("doc_id")
+        rows = part.select("region", "id", "core", "hub", side.cast("long").alias("side")).join(texts, F.col("id") == F.col("doc_id")).drop("doc_id")
         links.append(rows.repartition(tasks, "region").groupBy("region").applyInArrow(_compared(percent, width), "a long, b long"))
     found = links[0]
     for part in links[1:]:
