@@ -50,11 +50,20 @@ def main(argv: list[str] | None = None) -> int:
     if args.job not in jobs or not args.root:
         parser.error(f"give a job and an input folder; jobs: {', '.join(sorted(jobs))}")
 
-    known = list(inspect.signature(jobs[args.job]).parameters)[2:]
+    parameters = inspect.signature(jobs[args.job]).parameters
+    known = list(parameters)[2:]
     settings = dict(pair.partition("=")[::2] for pair in args.set)
     if wrong := sorted(set(settings) - set(known)):
         parser.error(f"{args.job} has no parameter {', '.join(wrong)}; it has: {', '.join(known) or 'none'}")
 
+    for name, value in settings.items():  # numbers are taken as such where the default is one
+        kind = type(parameters[name].default)
+        if kind in (int, float):
+            try:
+                settings[name] = kind(value)
+            except ValueError:
+                parser.error(f"{name} must be a number, not {value!r}")
+
     from lakeflat.session import build_session
 
     spark = build_session()

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -24,12 +24,37 @@ def _ends_with(c: Column | str, mark: str) -> Column:
     return F.rtrim(_col(c), F.lit(" \t\r\n")).endswith(mark)
 
 
+def _reader(kind: T.DataType) -> Callable[[Column], Column]:
+    return lambda value: _from_variant(value, kind)
+
+
+def _from_variant(value: Column, kind: T.DataType) -> Column:
+    """A variant as ``kind``, made of structs and texts; anything else in place of an object is null."""
+    if isinstance(kind, T.StructType):
+        fields = [_from_variant(F.try_variant_get(value, f"$.{f.name}", "variant"), f.dataType).alias(f.name) for f in kind]
+        return F.when(F.schema_of_variant(value).startswith("OBJECT"), F.struct(*fields))
+    return F.try_variant_get(value, "$", kind.simpleString())
+
+
+def _with_odd_lists(doc: Column, text: Column, schema: T.StructType) -> Column:
+    """Fill in the lists of objects that the parser gave up because an element is no object.
+
+    Such elements become null and the others stay. Only documents without a list are read again.
+    """
+    for field in schema:
+        if isinstance(field.dataType, T.ArrayType) and isinstance(field.dataType.elementType, T.StructType):
+            elements = F.try_variant_get(F.try_parse_json(text), f"$.{field.name}", "array<variant>")
+            again = F.transform(elements, _reader(field.dataType.elementType))
+            doc = doc.withField(field.name, F.coalesce(doc[field.name], again))
+    return doc
+
+
 def json_objects(df: DataFrame, column: str, schema: T.StructType, keep: Sequence[str], alias: str = "doc") -> DataFrame:
     """The rows of ``df`` whose ``column`` is one JSON object and nothing else: ``keep`` columns plus
     ``alias``, the object parsed with ``schema``.
 
     Inside the object parsing is tolerant: a nested value of another type than the schema's becomes
-    null and leaves the rest of the document alone.
+    null and leaves the rest of the document alone, as does an element of a list that is no object.
 
     Each text is parsed exactly once. The parse is projected on its own, and invalid rows are dropped
     inside a generator (an explode of an array of one element or none) rather than by a filter:
@@ -37,9 +62,10 @@ def json_objects(df: DataFrame, column: str, schema: T.StructType, keep: Sequenc
     which would run the parser a second time, but it does not move them across a generator.
     """
     text = F.when(_ends_with(column, "}"), _bracketed(column))
-    parsed = df.select(*keep, F.from_json(text, T.ArrayType(schema)).alias("_parsed"))
+    parsed = df.select(*keep, F.col(column).alias("_text"), F.from_json(text, T.ArrayType(schema)).alias("_parsed"))
     found = F.when(F.size("_parsed") == 1, F.filter("_parsed", lambda doc: doc.isNotNull()))
-    return parsed.select(*keep, F.explode(found).alias(alias))
+    whole = F.transform(found, lambda doc: _with_odd_lists(doc, F.col("_text"), schema))
+    return parsed.select(*keep, F.explode(whole).alias(alias))
 
 
 def is_json_object(c: Column | str) -> Column:

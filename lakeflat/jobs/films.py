@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from lakeflat.operators.graph import shortest_hops
 from lakeflat.operators.pairs import shared_group_pairs
 from lakeflat.plans import candy, catalog_audit, film_profiles, films, revenue_estimates
+from lakeflat.plans import revenue_cube as cube
 from lakeflat.plans import similar_films as similarity
 from lakeflat.session import scratch_path
 from lakeflat.tables import read_table
@@ -226,3 +227,8 @@ def similar_films(spark: SparkSession, root: str, n: int = 10) -> DataFrame:
 def estimate_missing_revenue(spark: SparkSession, root: str) -> DataFrame:
     """Estimated revenue of the films for which the export has none."""
     return revenue_estimates.estimate_missing_revenue(_movies(spark, root), _credits(spark, root))
+
+
+def revenue_cube(spark: SparkSession, root: str) -> DataFrame:
+    """Film counts and revenue by year, language and genre, with all subtotals."""
+    return cube.revenue_cube(_movies(spark, root), _credits(spark, root))

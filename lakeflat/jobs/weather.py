@@ -11,10 +11,11 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakeflat.plans import curation, forecasts, observations, responses as resp, temperatures, verification
+from lakeflat.plans import change_points, curation, forecasts, observations, responses as resp, station_checks, temperatures, verification
+from lakeflat.plans import location_history as places
 from lakeflat.schemas import CURATED_SERIES
 from lakeflat.session import scratch_path
-from lakeflat.sources import forecast_series, lake, search
+from lakeflat.sources import daily_sketches, forecast_series, lake, search
 from lakeflat.tables import read_table
 
 
@@ -312,3 +313,30 @@ def merged_forecast_series(spark: SparkSession, root: str, series_root: str | No
     series_root = series_root or scratch_path(spark, "forecast_series")
     forecast_series.merge_forecasts(_responses(spark, root), series_root)
     return forecast_series.read_series(spark, series_root)
+
+
+def nearby_station_check(spark: SparkSession, root: str, radius_km: float = 500.0) -> DataFrame:
+    """Each observation beside the mean of those at near places in the same hour."""
+    return station_checks.nearby_station_check(_responses(spark, root), read_table(spark, root, "locations"), radius_km)
+
+
+def forecast_known_at_observation(spark: SparkSession, root: str) -> DataFrame:
+    """Each observation beside the newest forecast that had arrived by then."""
+    return station_checks.forecast_known_at_observation(_responses(spark, root))
+
+
+def location_history(spark: SparkSession, root: str) -> DataFrame:
+    """Names and countries reported for each location, and when each was valid."""
+    return places.location_history(_responses(spark, root))
+
+
+def temperature_change_points(spark: SparkSession, root: str, penalty: float = 50.0) -> DataFrame:
+    """Stretches of days with one temperature level per location, and the change between them."""
+    return change_points.temperature_change_points(_responses(spark, root), penalty=penalty)
+
+
+def stored_daily_sketches(spark: SparkSession, root: str, sketch_root: str | None = None) -> DataFrame:
+    """Store a summary of each day's observations and describe spans of 1, 7 and 30 days from them."""
+    sketch_root = sketch_root or scratch_path(spark, "daily_sketches")
+    daily_sketches.store_daily_sketches(observations.observed_celsius(_responses(spark, root)), sketch_root)
+    return daily_sketches.describe_spans(spark, sketch_root)

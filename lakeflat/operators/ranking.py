@@ -24,7 +24,7 @@ def top_k(df: DataFrame, order: Sequence[Column], k: int) -> DataFrame:
     return df.orderBy(*order).limit(k)
 
 
-def value_ranks(df: DataFrame, metric: str, rank_col: str, buckets: int = 64) -> DataFrame:
+def value_ranks(df: DataFrame, metric: str, rank_col: str, buckets: int | None = None) -> DataFrame:
     """One row per distinct ``metric`` value of ``df`` (null included) with ``rank_col``: 1 plus
     the number of rows of ``df`` with a strictly larger value. Null ranks after every non-null
     value (1 plus the number of non-null rows). Ties share a rank and leave gaps, as SQL
@@ -35,8 +35,10 @@ def value_ranks(df: DataFrame, metric: str, rank_col: str, buckets: int = 64) ->
     approximate quantiles, which enter the plan as a scalar subquery (one array of
     ``buckets`` numbers). Each range gets a running count within itself plus the total of
     the ranges above it; only the per-range totals - at most ``buckets`` rows - meet in
-    one task. The ranks are exact; the quantiles only balance the ranges.
+    one task. The ranks are exact; the quantiles only balance the ranges. There are as many ranges as
+    shuffle partitions unless ``buckets`` says otherwise.
     """
+    buckets = buckets or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     counts = df.groupBy(metric).agg(F.count(F.lit(1)).alias("_n"))
     nonnull = counts.where(F.col(metric).isNotNull())
     probs = [i / buckets for i in range(1, buckets)] or [0.5]
@@ -59,7 +61,7 @@ def value_ranks(df: DataFrame, metric: str, rank_col: str, buckets: int = 64) ->
     )
 
 
-def competition_rank(df: DataFrame, metric: str, rank_col: str, buckets: int = 64) -> DataFrame:
+def competition_rank(df: DataFrame, metric: str, rank_col: str, buckets: int | None = None) -> DataFrame:
     """Add ``rank_col`` to every row of ``df``: its competition rank by descending ``metric``
     (see ``value_ranks``), joined back on the value."""
     ranks = value_ranks(df, metric, rank_col, buckets)

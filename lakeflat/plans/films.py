@@ -249,11 +249,12 @@ def _film_sums(movies: DataFrame, cols: list[str]) -> DataFrame:
 
     Averages over joined rows (every movie row of an id paired with every matching credit
     row) equal sums of these per-id sums over sums of per-id counts, so joining the per-id
-    table keeps the join at one row per id even when an id repeats many times.
+    table keeps the join at one row per id even when an id repeats many times. Sums are decimal, so
+    that their order does not matter and equal averages come out equal.
     """
     aggs = []
     for c in cols:
-        aggs += [F.sum(c).alias(f"_sum_{c}"), F.count(c).alias(f"_n_{c}")]
+        aggs += [F.sum(F.col(c).cast("decimal(28,9)")).alias(f"_sum_{c}"), F.count(c).alias(f"_n_{c}")]
     return movies.groupBy("id").agg(*aggs)
 
 

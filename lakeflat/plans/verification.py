@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lakeflat.functions import iso_datetime
+from lakeflat.functions import iso_datetime, numeric_text
 from lakeflat.plans.forecasts import forecast_entries
 from lakeflat.plans.observations import observations
 
@@ -43,7 +43,7 @@ def forecast_observation_pairs(responses: DataFrame) -> DataFrame:
     obs = observations(responses, ("main",)).select(
         "location_id",
         _micros(F.col("fetched_at")).alias("obs_us"),
-        F.col("obs.main.temp").try_cast("double").alias("obs_temp"),
+        numeric_text("obs.main.temp").alias("obs_temp"),
     ).where(F.col("obs_temp").isNotNull())
     obs = obs.withColumn("hour", F.floor(F.col("obs_us") / HOUR_US))
 

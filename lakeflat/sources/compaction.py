@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from lakeflat.sources.lake import HISTORY_COLUMNS, HISTORY_SCHEMA, read_zone
+from lakeflat.sources.lake import HISTORY_COLUMNS, HISTORY_SCHEMA, newest_of_slots, read_zone
 
 TARGET_BYTES = 128 << 20
 REPLACED_SCHEMA = T.StructType([T.StructField("run", T.StringType()), T.StructField("file", T.StringType())])
@@ -45,9 +45,10 @@ def _live_files(spark: SparkSession, root: str, compact_root: str) -> DataFrame
 
 
 def read_compacted_history(spark: SparkSession, root: str, compact_root: str) -> DataFrame:
-    """All rows of the history zone, each read from its compacted file if it has one."""
+    """The history zone with one row per slot, its largest response, each read from its compacted file if
+    it has one."""
     live = _live_files(spark, root, compact_root)
-    return spark.createDataFrame([], HISTORY_SCHEMA).select(*HISTORY_COLUMNS) if live is None else live.select(*HISTORY_COLUMNS)
+    return spark.createDataFrame([], HISTORY_SCHEMA).select(*HISTORY_COLUMNS) if live is None else newest_of_slots(live)
 
 
 def compact_history(spark: SparkSession, root: str, compact_root: str, target_bytes: int = TARGET_BYTES) -> int:

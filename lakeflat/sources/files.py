@@ -33,6 +33,14 @@ def read_csv_typed(spark: SparkSession, path: str, schema: T.StructType | None =
     return _csv(spark, schema).csv(path)
 
 
+def read_csv_text(spark: SparkSession, path: str) -> DataFrame:
+    """CSV with a header, every column as the text that the file has; empty cells are null.
+
+    Nothing is interpreted, so values that typed loading would change or drop can be inspected.
+    """
+    return spark.read.options(header="true", escape='"', multiLine="true", inferSchema="false").csv(path)
+
+
 def read_csv_headerless(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
     """CSV without a header: positional columns ``_c0, _c1, ...`` or the given schema.
 

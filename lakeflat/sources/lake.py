@@ -130,12 +130,17 @@ def land_current_history(spark: SparkSession, responses: DataFrame, root: str) -
     _write_partitions(batch, root, ["run_date"], "append")
 
 
+def newest_of_slots(history: DataFrame) -> DataFrame:
+    """One row for each slot of the history, its largest response."""
+    return latest_per_key(history, _SLOT, [F.col("response_id").desc()]).select(*HISTORY_COLUMNS)
+
+
 def read_history(spark: SparkSession, root: str) -> DataFrame | None:
     """The current-observation history: one row per slot, its largest response."""
     zone = read_zone(spark, root, HISTORY_SCHEMA)
     if zone is None:
         return None
-    return latest_per_key(zone, _SLOT, [F.col("response_id").desc()]).select(*HISTORY_COLUMNS)
+    return newest_of_slots(zone)
 
 
 DAILY_SCHEMA = T.StructType(

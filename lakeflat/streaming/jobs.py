@@ -11,7 +11,7 @@ Event time is ``fetched_at``; rows arrive in ``received_at`` order, up to a few
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -182,3 +182,60 @@ SELECT window_start, kind, count(*) AS n_total, count(*) FILTER (WHERE status_co
        count(*) FILTER (WHERE status_code IS DISTINCT FROM 200) AS n_failed
 FROM r GROUP BY ALL
 """
+
+
+_REPORTS_SCHEMA = "location_id long, received_at timestamp_ntz, batch long"
+_ALERTS_SCHEMA = "location_id long, last_received_at timestamp_ntz, alert_at timestamp_ntz, batch long"
+
+
+def silent_locations_stream(
+    stream: DataFrame, out: str, checkpoint: str, hours: int = 24, trigger: str = "available_now"
+) -> StreamingQuery:
+    """Raise an alert for each location that has not reported successfully for ``hours`` hours.
+
+    Time is that of the latest arrival from any location, so an alert is raised while the location is still
+    silent. Each batch stores the last report of every location and that time (``out/reports``), and compares
+    its own rows with what the batch before it stored. Its alerts go to ``out/alerts``. A batch that is replayed
+    after a stop replaces its own files, so no alert is repeated.
+    """
+
+    def raise_alerts(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        stored = lake.read_zone(spark, f"{out}/reports", spark.createDataFrame([], _REPORTS_SCHEMA).schema)
+        before = spark.createDataFrame([], _REPORTS_SCHEMA) if stored is None else stored.where(F.col("batch") < batch_id)
+        previous = before.agg(F.max("batch").alias("batch"))  # one row
+        before = before.join(F.broadcast(previous), "batch").drop("batch")
+
+        # The row without a location keeps the time up to which everything has arrived.
+        arrivals = batch.select(F.lit(None).cast("long").alias("location_id"), "received_at")
+        reports = batch.where("status_code = 200").select("location_id", "received_at")
+        known = before.withColumn("known", F.lit(True))
+        times = known.unionByName(reports.unionByName(arrivals.agg(F.max("received_at").alias("received_at"), F.lit(None).cast("long").alias("location_id"))).withColumn("known", F.lit(False)))
+        times = times.where("received_at IS NOT NULL").groupBy("location_id", "received_at").agg(F.max("known").alias("known"))
+        clock = times.where("location_id IS NULL").agg(
+            F.max("received_at").alias("now"), F.max(F.when(F.col("known"), F.col("received_at"))).alias("then")
+        )  # one row
+        following = F.lead("received_at").over(Window.partitionBy("location_id").orderBy("received_at"))
+        alert_at = F.timestamp_add("HOUR", F.lit(hours), F.col("received_at"))
+        checked = times.where("location_id IS NOT NULL").select("*", following.alias("next"), alert_at.alias("alert_at")).join(F.broadcast(clock))
+        silent = (F.col("alert_at") < F.col("now")) & F.coalesce(F.col("next") > F.col("alert_at"), F.lit(True))
+        raised = F.col("known") & F.coalesce(F.col("alert_at") < F.col("then"), F.lit(False))
+        alerts = checked.where(silent & ~raised).select("location_id", F.col("received_at").alias("last_received_at"), "alert_at")
+        alerts.write.mode("overwrite").parquet(f"{out}/alerts/batch={batch_id}")
+        times.groupBy("location_id").agg(F.max("received_at").alias("received_at")).write.mode("overwrite").parquet(f"{out}/reports/batch={batch_id}")
+
+    return _start(stream.writeStream.foreachBatch(raise_alerts), trigger, checkpoint)
+
+
+def read_silence_alerts(spark: SparkSession, out: str) -> DataFrame:
+    """All alerts raised so far: location_id, last_received_at and alert_at."""
+    return spark.read.schema(_ALERTS_SCHEMA).parquet(f"{out}/alerts").drop("batch")
+
+
+SILENT_LOCATIONS_SQL = """
+WITH reports AS (SELECT DISTINCT location_id, received_at FROM responses WHERE status_code = 200),
+gaps AS (SELECT *, lead(received_at) OVER (PARTITION BY location_id ORDER BY received_at) AS following FROM reports)
+SELECT location_id, received_at AS last_received_at, received_at + INTERVAL 24 HOUR AS alert_at FROM gaps
+WHERE (following IS NULL OR following > received_at + INTERVAL 24 HOUR)
+  AND received_at + INTERVAL 24 HOUR < (SELECT max(received_at) FROM responses)
+"""

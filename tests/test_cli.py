@@ -17,3 +17,9 @@ def test_a_job_writes_its_result(spark, odd):
     out = scratch_path(spark, "cli_languages")
     assert main(["top_languages", odd, "--out", out]) == 0
     assert spark.read.parquet(out).count() == 5
+
+
+def test_numbers_reach_a_job_as_numbers(spark, odd):
+    out = scratch_path(spark, "cli_similar")
+    assert main(["similar_films", odd, "--set", "n=2", "--out", out]) == 0
+    assert spark.read.parquet(out).agg({"similar_rank": "max"}).first()[0] == 2

@@ -49,3 +49,15 @@ def test_compacted_history_holds_the_same_rows(spark, odd, tmp_path, monkeypatch
     compact_history(spark, root, compact, target_bytes=20_000)
     assert compact_history(spark, root, compact, target_bytes=20_000) == 0
     assert listed(read_compacted_history(spark, root, compact)) == listed(rows)
+
+
+def test_a_larger_response_replaces_a_compacted_one(spark, odd, tmp_path):
+    root, compact = str(tmp_path / "raw"), str(tmp_path / "compact")
+    rows = lake.current_history(read_table(spark, odd, "responses")).where("run_date = '2026-03-02'")
+    rows.repartition(3).write.partitionBy("run_date").parquet(root)
+    compact_history(spark, root, compact)
+    later = rows.withColumn("response_id", F.col("response_id") + 1_000_000_000)
+    later.write.mode("append").partitionBy("run_date").parquet(root)
+    assert listed(read_compacted_history(spark, root, compact)) == listed(later)
+    compact_history(spark, root, compact)
+    assert listed(read_compacted_history(spark, root, compact)) == listed(later)

@@ -33,7 +33,8 @@ def keywords_of(cells):
 def all_similarities(keywords):
     """{film: {other: similarity}} over all pairs."""
     counts = Counter(k for own in keywords.values() for k in own)
-    square = {k: math.log(len(keywords) / d) ** 2 for k, d in counts.items()}
+    n_films = sum(1 for own in keywords.values() if own)
+    square = {k: math.log(n_films / d) ** 2 for k, d in counts.items()}
     norm = {f: math.sqrt(sum(square[k] for k in own)) for f, own in keywords.items()}
     return {
         f: {g: sum(square[k] for k in own & other) / (norm[f] * norm[g]) for g, other in keywords.items() if g != f and norm[f] * norm[g] > 0}

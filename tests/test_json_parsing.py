@@ -55,3 +55,16 @@ def test_only_decimal_numbers_are_numbers(spark):
     texts = ["280", "280.5", "-1e2", " 7 ", "NaN", "Infinity", "280d", "0x1p8", "", None]
     df = spark.createDataFrame([(t,) for t in texts], "t string")
     assert [r[0] for r in df.select(numeric_text("t")).collect()] == [280.0, 280.5, -100.0, 7.0, *[None] * 6]
+
+
+@pytest.mark.parametrize("odd", ["5", '"x"', "[1]", "null", '"{\\"dt_txt\\": \\"no\\"}"'])
+def test_an_odd_element_keeps_its_place_and_the_others_stay(spark, odd):
+    (doc,) = documents(spark, f'{{"list": [{ENTRY}, {odd}, {{"dt_txt": "z", "main": {{"temp_min": "280.5"}}}}]}}')
+    assert [e and e.dt_txt for e in doc.list] == ["t", None, "z"]
+    assert [e and e.main and float(e.main.temp_min) for e in doc.list] == [281.0, None, 280.5]
+
+
+@pytest.mark.parametrize("value", ["5", "{}", "null", '"x"'])
+def test_a_list_of_another_type_has_no_entries(spark, value):
+    (doc,) = documents(spark, f'{{"list": {value}}}')
+    assert not doc.list

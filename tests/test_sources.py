@@ -182,3 +182,11 @@ def test_the_daily_job_takes_its_parameters_and_rejections_are_published(spark,
     assert curation.landed_days(spark, raw) == ["2026-04-21"]
     gated = weather.gate_responses(spark, sf001, report)
     assert spark.read.parquet(report).agg(F.sum("n_rejected")).first()[0] == gated.where(~F.col("accepted")).count()
+
+
+def test_a_csv_read_as_text_keeps_every_character(spark, tmp_path):
+    text = 'id,title,release_date,budget\n007," a ""b"",\r\nc ",2011-02-30,\n1e3,,07/04/2011,0.50\n'
+    (tmp_path / "films.csv").write_bytes(text.encode())
+    rows = files.read_csv_text(spark, str(tmp_path / "films.csv"))
+    assert {t for _, t in rows.dtypes} == {"string"}
+    assert [tuple(r) for r in rows.collect()] == [("007", ' a "b",\r\nc ', "2011-02-30", None), ("1e3", None, "07/04/2011", "0.50")]
