@@ -6,8 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeflat.operators.graph import shortest_hops
+from lakeflat.operators.influence import shared_group_influence
+from lakeflat.operators import teams
 from lakeflat.operators.pairs import shared_group_pairs
-from lakeflat.plans import candy, catalog_audit, film_profiles, films, revenue_estimates
+from lakeflat.plans import candy, catalog_audit, film_profiles, films, revenue_estimates, title_matches
 from lakeflat.plans import revenue_cube as cube
 from lakeflat.plans import similar_films as similarity
 from lakeflat.session import scratch_path
@@ -232,3 +234,21 @@ def estimate_missing_revenue(spark: SparkSession, root: str) -> DataFrame:
 def revenue_cube(spark: SparkSession, root: str) -> DataFrame:
     """Film counts and revenue by year, language and genre, with all subtotals."""
     return cube.revenue_cube(_movies(spark, root), _credits(spark, root))
+
+
+def film_title_matches(spark: SparkSession, root: str) -> DataFrame:
+    """Films that probably stand in the catalogue twice, under equal or slightly different titles."""
+    return title_matches.film_title_matches(_movies(spark, root))
+
+
+def actor_influence(spark: SparkSession, root: str) -> DataFrame:
+    """Standing of every actor in the network of shared casts."""
+    casts = films.cast_names(_credits(spark, root), ["movie_id"]).withColumnRenamed("name", "actor")
+    return shared_group_influence(casts, "actor", "movie_id")
+
+
+def recurring_teams(spark: SparkSession, root: str, min_films: int = 2) -> DataFrame:
+    """Groups of three or more people who made at least ``min_films`` films together, in any role."""
+    credits = _credits(spark, root)
+    people = films.cast_names(credits, ["movie_id"]).unionByName(films.crew_names(credits, ["movie_id"]))
+    return teams.recurring_teams(people, "name", "movie_id", min_groups=min_films).withColumnRenamed("n_groups", "n_films")

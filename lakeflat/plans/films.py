@@ -181,6 +181,11 @@ def cast_names(credits: DataFrame, keep: list) -> DataFrame:
     return _entries(credits, "cast", NAMED_ENTRIES, keep).select(*keep, F.col("e.name").alias("name"))
 
 
+def crew_names(credits: DataFrame, keep: list) -> DataFrame:
+    """The name in every crew entry, with the ``keep`` columns of its row."""
+    return _entries(credits, "crew", CREW_ENTRIES, keep).select(*keep, F.col("e.name").alias("name"))
+
+
 def person_career_stats(movies: DataFrame, credits: DataFrame) -> DataFrame:
     """Per actor: distinct films and the first and last release year.
 
