@@ -11,7 +11,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakeflat.plans import change_points, curation, forecasts, observations, responses as resp, station_checks, temperatures, verification
+from lakeflat.plans import change_points, curation, day_report, forecasts, observations, responses as resp, station_checks, temperatures, verification
 from lakeflat.plans import location_history as places
 from lakeflat.schemas import CURATED_SERIES
 from lakeflat.session import scratch_path
@@ -340,3 +340,11 @@ def stored_daily_sketches(spark: SparkSession, root: str, sketch_root: str | Non
     sketch_root = sketch_root or scratch_path(spark, "daily_sketches")
     daily_sketches.store_daily_sketches(observations.observed_celsius(_responses(spark, root)), sketch_root)
     return daily_sketches.describe_spans(spark, sketch_root)
+
+
+def location_day_report(spark: SparkSession, root: str, report_root: str | None = None) -> DataFrame:
+    """Publish one row per location and day: yesterday's forecast, the observed temperatures and failures."""
+    report_root = report_root or scratch_path(spark, "day_report")
+    report = day_report.location_day_report(_responses(spark, root), read_table(spark, root, "locations"))
+    day_report.write_day_report(report, report_root)
+    return spark.read.schema(report.schema).parquet(report_root).select(*report.columns)
