@@ -15,7 +15,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lakeflat.llm.byte_bpe import slices
@@ -126,7 +126,7 @@ def _gathered(entries: DataFrame) -> DataFrame:
     smallest that it meets. It is a core member of that region, and a guest in those whose core members
     share enough first shingles with it, so that any two that link come together in both.
     """
-    shared = entries.join(entries.groupBy("shingle").agg(F.count("*").alias("n")).where("n > 1"), "shingle").drop("n")
+    shared = entries.withColumn("n", F.count("*").over(Window.partitionBy("shingle"))).where("n > 1").drop("n")
     shared = staged(shared, "shared_shingles")
     enough = shared.groupBy("id").agg(F.count("*").alias("n"), F.first("needed").alias("least")).where("n >= least")
     shared = staged(shared.join(enough.select("id"), "id"), "shared_shingles")
@@ -241,25 +241,26 @@ def jaccard_links(texts: DataFrame, members: DataFrame, percent: int, width: int
     """Links a, b between members of one region, enough to connect all that are connected.
 
     Regions with more documents than one task compares are split around pivots, up to ``splits`` times. A
-    crowd of texts that are all alike cannot be split so: a region that keeps over half of the documents is
-    compared in blocks instead, as is what is too large after the last split.
+    crowd of texts that are all alike cannot be split so, as most of them are guests around every pivot. Where the
+    parts have over twice the documents together, the region is compared in blocks instead, without those pairs
+    that a pivot already connects. So is what is too large after the last split.
     """
     # Comparing takes far longer than its input suggests, so the number of tasks is not left to Spark's estimate.
     tasks = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    whole, links, sized = [], [], _sized(members).withColumn("before", F.lit(None).cast("long"))
-    for depth in range(splits + 1):
-        whole.append(sized.where(F.col("n") <= REGION))
+    whole, links, sized = [], [], _sized(members)
+    for _ in range(splits):
         large = sized.where(F.col("n") > REGION)
         if large.isEmpty():
             break
-        alike = F.lit(True) if depth == splits else F.coalesce(F.col("n") * 2 > F.col("before"), F.lit(False))
-        whole.append(_in_blocks(large.where(alike)))
-        if depth < splits:
-            large = large.where(~alike)
-            members = staged(_split(large.drop("n", "before"), texts, percent, width), "jaccard_regions")
-            links.append(members.where("hub <> id").select(F.col("id").alias("a"), F.col("hub").alias("b")))
-            before = large.groupBy(F.col("region").alias("parent")).agg(F.first("n").alias("before"))
-            sized = _sized(members).withColumn("parent", F.regexp_replace("region", "/[^/]*$", "")).join(before, "parent").drop("parent")
+        whole.append(sized.where(F.col("n") <= REGION))
+        pieces = staged(_split(large.drop("n"), texts, percent, width), "jaccard_regions").withColumn("parent", F.regexp_replace("region", "/[^/]*$", ""))
+        links.append(pieces.where("hub <> id").select(F.col("id").alias("a"), F.col("hub").alias("b")))
+        before = large.groupBy(F.col("region").alias("parent")).agg(F.first("n").alias("before"))
+        crowds = pieces.groupBy("parent").agg(F.count("*").alias("after")).join(before, "parent").where("after > 2 * before").select("parent")
+        hubs = pieces.join(crowds, "parent").groupBy(F.col("parent").alias("region"), "id").agg(F.min("hub").alias("hub"))
+        whole.append(_in_blocks(large.drop("hub").join(hubs, ["region", "id"])))
+        sized = _sized(pieces.join(crowds, "parent", "left_anti").drop("parent"))
+    whole += [sized.where(F.col("n") <= REGION), _in_blocks(sized.where(F.col("n") > REGION))]
     for part in whole:
         side = F.col("side") if "side" in part.columns else F.lit(-1)
         rows = part.select("region", "id", "core", "hub", side.cast("long").alias("side")).join(texts, F.col("id") == F.col("doc_id")).drop("doc_id")
