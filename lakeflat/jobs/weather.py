@@ -11,11 +11,11 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakeflat.plans import change_points, curation, day_report, forecasts, observations, responses as resp, station_checks, temperatures, verification
+from lakeflat.plans import change_points, curation, day_report, forecasts, observations, responses as resp, station_checks, temperatures, uncertainty, verification
 from lakeflat.plans import location_history as places
 from lakeflat.schemas import CURATED_SERIES
 from lakeflat.session import scratch_path
-from lakeflat.sources import daily_sketches, forecast_series, lake, search
+from lakeflat.sources import daily_sketches, forecast_series, lake, quarantine, search
 from lakeflat.tables import read_table
 
 
@@ -348,3 +348,17 @@ def location_day_report(spark: SparkSession, root: str, report_root: str | None
     report = day_report.location_day_report(_responses(spark, root), read_table(spark, root, "locations"))
     day_report.write_day_report(report, report_root)
     return spark.read.schema(report.schema).parquet(report_root).select(*report.columns)
+
+
+def quarantine_responses(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
+    """Set unusable responses and forecast entries aside, and return them with their reasons."""
+    return quarantine.quarantine_responses(spark, _responses(spark, root), out_root or scratch_path(spark, "checked_responses"))
+
+
+def forecast_uncertainty_bands(spark: SparkSession, root: str, days: int = 14, model_root: str | None = None) -> DataFrame:
+    """Temperature bands for the forecasts of the last ``days`` days, learnt from what came in before."""
+    responses, model_root = _responses(spark, root), model_root or scratch_path(spark, "error_bands")
+    start = F.date_sub(responses.select(F.to_date(F.max("fetched_at"))).scalar(), int(days) - 1).cast("timestamp_ntz")
+    bands = uncertainty.learn_error_bands(responses.where(F.col("received_at") < start))
+    bands.coalesce(1).write.mode("overwrite").parquet(model_root)
+    return uncertainty.forecast_bands(responses.where(F.col("fetched_at") >= start), spark.read.schema(bands.schema).parquet(model_root))
