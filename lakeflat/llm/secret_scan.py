@@ -11,16 +11,30 @@ ASSIGN = r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?
 #: A greedy run passes a minimum length exactly when the pattern with that minimum matches it.
 ACCESS = "AKIA[A-Z0-9]{16,}"
 HEX = "[0-9a-f]{24,}"
-#: Unbroken runs of 20 or more characters that mix letters and digits.
-RANDOM = r"(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/_-]*[0-9])(?=[0-9+/_-]*[A-Za-z])[A-Za-z0-9+/_-]{20,}+"
+#: Unbroken runs of 20 or more characters with a letter among them.
+RANDOM = r"(?<![A-Za-z0-9+/_-])(?=[0-9+/_-]*[A-Za-z])[A-Za-z0-9+/_-]{20,}+"
+#: The hundred most common pairs of neighbouring letters in English words; other European languages share most.
+COMMON_PAIRS = (
+    "th he in er an re on at en nd ti es or te of ed is it al ar st to nt ng se ha as ou io le ve co me de hi ri ro ic ne ea "
+    "ra ce li ch ll be ma si om ur ca el ta la ns di fo ho pe ec pr no ct us ac ot il tr ly nc et ut ss so rs un lo wa ge ie "
+    "wh ee wi em ad ol rt po we na ul ni ts mo ow pa im mi ai sh ir su"
+).split()
+#: Neighbours that tell something: not two digits, nor a small letter and a capital, where a new word may begin.
+NEIGHBOURS = "(?=[A-Za-z0-9]{2})(?![0-9]{2}|[a-z][A-Z])"
+FAMILIAR = f"{NEIGHBOURS}(?i:(?={'|'.join(COMMON_PAIRS)}))"
+#: Up to this share of an ordinary string's neighbours are no common pair of letters.
+UNFAMILIAR_SHARE = 0.3
 KINDS = ("assign", "access", "hex", "random")
 #: Alphabets of the encodings told apart, narrowest first; the last one fits every candidate.
 ENCODINGS = (
     ("^[0-9a-f]+$", "0123456789abcdef"),
     ("^[0-9A-F]+$", "0123456789ABCDEF"),
+    ("^[a-z]+$", "abcdefghijklmnopqrstuvwxyz"),
+    ("^[A-Z]+$", "ABCDEFGHIJKLMNOPQRSTUVWXYZ"),
     ("^[A-Z2-7]+$", "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567"),
     ("^[A-Z0-9]+$", "ABCDEFGHIJKLMNOPQRSTUVWXYZ0123456789"),
     ("^[a-z0-9]+$", "abcdefghijklmnopqrstuvwxyz0123456789"),
+    ("^[A-Za-z]+$", "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz"),
     ("^", "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/"),
 )
 SPANS = "array<struct<start:int,kind:int,end:int>>"
@@ -94,63 +108,75 @@ def _smallest(x: Column) -> Column:
     return F.least(F.lit(1.0), 3 * F.least(_tail(uneven), 2 * _tail(runs), 2 * _tail(correlation)))
 
 
-def _length_class(length: Column) -> Column:
+def ordinary_p_value(value: Column) -> Column:
+    """How likely an ordinary string, such as an identifier or a path, has neighbours as unfamiliar.
+
+    Words make neighbouring characters depend on each other, chance does not. The result is Chernoff's
+    bound on the binomial tail, so longer strings need less of an excess.
+    """
+    n, q = F.regexp_count(value, F.lit(NEIGHBOURS)), UNFAMILIAR_SHARE
+    x = 1 - F.try_divide(F.regexp_count(value, F.lit(FAMILIAR)), n)
+    surplus = x * F.log(x / q) + F.when(x < 1, (1 - x) * F.log((1 - x) / (1 - q))).otherwise(0.0)
+    return F.when(x > q, F.exp(-n * surplus)).otherwise(1.0)
+
+
+def _length_class(value: Column) -> Column:
     """Strings are judged among those of about their length: 20 to 31, 32 to 63, and so on."""
-    return F.floor(F.log2(length.cast("double")))
+    return F.floor(F.log2(F.char_length(value).cast("double")))
+
+
+def _evidence(value: Column, uneven: float = 0.001) -> Column:
+    """Evidence that a string is a random key, in tenths of a decimal power of its p-value, up to 300.
+
+    It is 0 for a string that a random one of its encoding is as uneven as in fewer than ``uneven`` of all cases.
+    """
+    tenths = F.least(F.lit(300), F.floor(-10 * F.log10(F.greatest(ordinary_p_value(value), F.lit(1e-300)))))
+    return F.when(tenths < 10, 0).when(randomness_p_value(value) < uneven, 0).otherwise(tenths).cast("int")
 
 
 def _candidates(text: Column) -> Column:
     return F.when(text.rlike(RANDOM), F.regexp_extract_all(text, F.lit(RANDOM), 0)).otherwise(F.array().cast("array<string>"))
 
 
-def rejection_levels(docs: DataFrame, rate: float) -> dict[int, float]:
-    """For each length class, the p-value up to which a candidate is taken for ordinary text.
+def evidence_needed(docs: DataFrame, rate: float) -> dict[int, int]:
+    """For each length class, the evidence from which a string is taken for a key.
 
-    Long strings show their structure more clearly than short ones, so each class is controlled by
-    itself: Benjamini and Hochberg's rule holds the expected share of random strings among those
-    rejected at ``rate``. It runs on counts per tenth of a decimal power of the p-value, at most 301
-    for a class, rounded towards keeping a candidate.
+    Long strings show more clearly what they are than short ones, so each class is controlled by itself:
+    Benjamini and Hochberg's rule holds the expected share of ordinary strings among those reported at
+    ``rate``. Every different string counts once, however often it is copied. The rule runs on counts by
+    evidence, at most 301 for a class. Classes without a key are left out.
     """
-    level = F.least(F.lit(300), F.floor(-10 * F.log10(F.greatest("p", F.lit(1e-300)))))
-    binned = (
-        docs.select(F.explode(_candidates(text_or_empty())).alias("value"))
-        .select(_length_class(F.char_length("value")).alias("length_class"), randomness_p_value(F.col("value")).alias("p"))
-        .groupBy("length_class", level.alias("level")).count()
-    )
+    values = docs.select(F.explode(_candidates(text_or_empty())).alias("value")).distinct()
+    counted = values.groupBy(_length_class(F.col("value")).alias("length_class"), _evidence(F.col("value")).alias("evidence")).count()
     by_class = "PARTITION BY length_class"
-    levels = (
-        binned.select(
-            "length_class", F.pow(F.lit(10.0), -F.col("level") / 10).alias("p"),
-            F.expr(f"sum(count) OVER ({by_class} ORDER BY level DESC) / sum(count) OVER ({by_class})").alias("share"),
-        )
-        .where(F.col("p") <= rate * F.col("share"))
-        .groupBy("length_class").agg(F.max("p").alias("p"))
-    )
-    return {row["length_class"]: row["p"] for row in levels.collect()}
+    share = F.expr(f"sum(count) OVER ({by_class} ORDER BY evidence DESC) / sum(count) OVER ({by_class})")
+    passing = counted.withColumn("share", share).where((F.col("evidence") > 0) & (F.pow(F.lit(10.0), -F.col("evidence") / 10) <= rate * F.col("share")))
+    return {row[0]: row[1] for row in passing.groupBy("length_class").agg(F.min("evidence")).collect()}
 
 
-def find_secrets(docs: DataFrame, rate: float = 0.01) -> DataFrame:
+def find_secrets(docs: DataFrame, rate: float = 0.05) -> DataFrame:
     """Add ``base_spans`` and ``secret_spans`` to every document: arrays of (start, kind, end).
 
     Positions count characters, with the end exclusive; ``kind`` is an index into ``KINDS``. Base
     spans are assignments of a credential to a name, cloud access keys and long hexadecimal strings.
-    Random spans are added for other unbroken strings that a battery of randomness tests does not
-    reject, where ``rate`` bounds the share of wrongly rejected ones, and that touch no base span.
+    Random spans are added for other unbroken strings that touch no base span, use their alphabet as
+    evenly as chance would, and are unlike ordinary strings such as identifiers, paths and long words.
+    ``rate`` bounds the expected share of ordinary strings among the random spans.
 
     Null texts count as empty and have no spans. Repeated rows get the same spans each. All columns
     are kept, but for existing ones of those two names, which are replaced.
     """
     text = text_or_empty()
-    limits = rejection_levels(docs, rate)
+    needed = evidence_needed(docs, rate)
     base = F.sort_array(F.concat(
         _found(text, ASSIGN, 0, F.regexp_extract_all(text, F.lit(ASSIGN), 2)), _found(text, ACCESS, 1), _found(text, HEX, 2)
     ))
 
     def looks_random(value: Column) -> Column:
-        limit = F.lit(-1.0)
-        for length_class, p in limits.items():
-            limit = F.when(_length_class(F.char_length(value)) == length_class, p).otherwise(limit)
-        return randomness_p_value(value) > limit
+        least = F.lit(None).cast("int")
+        for length_class, evidence in needed.items():
+            least = F.when(_length_class(value) == length_class, evidence).otherwise(least)
+        return F.coalesce(_evidence(value) >= least, F.lit(False)) if needed else F.lit(False)
 
     def added(base_spans: Column) -> Column:
         found = _found(text, RANDOM, 3)
@@ -162,7 +188,7 @@ def find_secrets(docs: DataFrame, rate: float = 0.01) -> DataFrame:
     )
 
 
-def redact_secrets(docs: DataFrame, mask: str = "[secret]", rate: float = 0.01) -> DataFrame:
+def redact_secrets(docs: DataFrame, mask: str = "[secret]", rate: float = 0.05) -> DataFrame:
     """Replace every secret in ``text`` by ``mask``; overlapping spans by a single one.
 
     Documents without a secret stay as they are. Columns are those of the input.
@@ -182,4 +208,5 @@ def redact_secrets(docs: DataFrame, mask: str = "[secret]", rate: float = 0.01)
         return F.concat(state["done"], F.substring(text, state["at"] + 1, F.char_length(text)))
 
     clean = F.when(F.size("secret_spans") > 0, F.aggregate("secret_spans", start, add, finish)).otherwise(text)
-    return find_secrets(docs, rate).withColumn("text", clean).select(*docs.columns)
+    found = find_secrets(docs.select("text", F.struct("*").alias("row")), rate)
+    return found.select(*(clean.alias(c) if c == "text" else F.col("row")[c].alias(c) for c in docs.columns))
