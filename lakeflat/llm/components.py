@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lakeflat.llm.staging import staged
+from lakeflat.llm.staging import spread, staged
 
 
 def _stars(links: DataFrame) -> DataFrame:
@@ -16,9 +16,9 @@ def _stars(links: DataFrame) -> DataFrame:
     """
     both = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
     lowest = both.groupBy("a").agg(F.least("a", F.min("b")).alias("low"))
-    larger = both.where("b > a").join(lowest, "a").select(F.col("b").alias("a"), F.col("low").alias("b")).distinct()
+    larger = both.where("b > a").join(spread(lowest), "a").select(F.col("b").alias("a"), F.col("low").alias("b")).distinct()
     smallest = larger.groupBy("a").agg(F.min("b").alias("low"))
-    tied = larger.join(smallest, "a")
+    tied = larger.join(spread(smallest), "a")
     return (
         tied.select(F.col("b").alias("a"), F.col("low").alias("b")).where("a <> b")
         .unionByName(smallest.select("a", F.col("low").alias("b")))

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from lakeflat.llm.byte_bpe import slices
 from lakeflat.llm.components import connected_components
 from lakeflat.llm.katz import CHAIN_FACTOR, WordKeys
-from lakeflat.llm.staging import staged, text_or_empty
+from lakeflat.llm.staging import spread, staged, text_or_empty
 from lakeflat.operators.ranking import top_n_per_group
 
 #: Shingles in more than this share of documents come last in the order.
@@ -129,12 +129,12 @@ def _gathered(entries: DataFrame) -> DataFrame:
     shared = entries.withColumn("n", F.count("*").over(Window.partitionBy("shingle"))).where("n > 1").drop("n")
     shared = staged(shared, "shared_shingles")
     enough = shared.groupBy("id").agg(F.count("*").alias("n"), F.first("needed").alias("least")).where("n >= least")
-    shared = staged(shared.join(enough.select("id"), "id"), "shared_shingles")
+    shared = staged(shared.join(spread(enough.select("id")), "id"), "shared_shingles")
     pivots = shared.groupBy("shingle").agg(F.min("id").alias("pivot"))
-    own = staged(shared.join(pivots, "shingle").groupBy("id").agg(F.min("pivot").alias("own")), "own_pivots")
-    met = shared.select("shingle", "id").join(own, "id").select("shingle", F.col("own").alias("region")).distinct()
-    guests = shared.join(met, "shingle").groupBy("id", "region", "needed").agg(F.count("*").alias("n")).where("n >= needed")
-    return guests.join(own, "id").select(
+    own = staged(shared.join(spread(pivots), "shingle").groupBy("id").agg(F.min("pivot").alias("own")), "own_pivots")
+    met = shared.select("shingle", "id").join(spread(own), "id").select("shingle", F.col("own").alias("region")).distinct()
+    guests = shared.join(spread(met), "shingle").groupBy("id", "region", "needed").agg(F.count("*").alias("n")).where("n >= needed")
+    return guests.join(spread(own), "id").select(
         F.col("region").cast("string").alias("region"), "id", (F.col("region") == F.col("own")).alias("core"), F.lit(None).cast("long").alias("hub")
     )
 
@@ -217,14 +217,14 @@ def _split(members: DataFrame, texts: DataFrame, percent: int, width: int) -> Da
         pivots.join(texts, F.col("pivot") == F.col("doc_id")).join(parts, "region")
         .select(F.col("region").alias("around"), "pivot", F.col("text").alias("pivot_text"), F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("of_part"))
     )
-    dealt = members.join(texts, F.col("id") == F.col("doc_id")).join(parts, "region")
+    dealt = members.join(spread(texts), F.col("id") == F.col("doc_id")).join(parts, "region")
     dealt = dealt.select("region", "id", "core", "hub", "text", F.pmod(F.xxhash64("id"), F.col("parts")).alias("part"))
     return dealt.groupBy("region", "part").cogroup(around.groupBy("around", "of_part")).applyInArrow(_placed(percent, width), MEMBER)
 
 
 def _sized(members: DataFrame) -> DataFrame:
     """Add the number of documents to every region's members; regions of one have no links."""
-    return members.join(members.groupBy("region").agg(F.count("*").alias("n")).where("n > 1"), "region")
+    return members.join(spread(members.groupBy("region").agg(F.count("*").alias("n")).where("n > 1")), "region")
 
 
 def _in_blocks(members: DataFrame) -> DataFrame:
@@ -263,7 +263,7 @@ def jaccard_links(texts: DataFrame, members: DataFrame, percent: int, width: int
     whole += [sized.where(F.col("n") <= REGION), _in_blocks(sized.where(F.col("n") > REGION))]
     for part in whole:
         side = F.col("side") if "side" in part.columns else F.lit(-1)
-        rows = part.select("region", "id", "core", "hub", side.cast("long").alias("side")).join(texts, F.col("id") == F.col("doc_id")).drop("doc_id")
+        rows = part.select("region", "id", "core", "hub", side.cast("long").alias("side")).join(spread(texts), F.col("id") == F.col("doc_id")).drop("doc_id")
         links.append(rows.repartition(tasks, "region").groupBy("region").applyInArrow(_compared(percent, width), "a long, b long"))
     found = links[0]
     for part in links[1:]:
@@ -284,12 +284,12 @@ def jaccard_groups(docs: DataFrame, percent: int = 80, width: int = 5) -> DataFr
     rows = docs.select(F.col("doc_id").cast("long"), text_or_empty().alias("text"))
     signed = staged(_signed(rows, percent, width, frequent_shingles(rows.select("text"), width)), "shingle_sets")
     nodes = staged(signed.where("n_shingles > 0").groupBy("digest").agg(F.min("doc_id").alias("id")), "distinct_sets")
-    entries = signed.join(nodes.select("id"), F.col("doc_id") == F.col("id")).select("id", "needed", F.explode("firsts").alias("shingle"))
+    entries = signed.join(spread(nodes.select("id")), F.col("doc_id") == F.col("id")).select("id", "needed", F.explode("firsts").alias("shingle"))
     members = staged(_gathered(entries), "jaccard_regions")
     # Most documents meet no other, so this leaves few texts to send around.
-    texts = staged(rows.join(members.select(F.col("id").alias("doc_id")).distinct(), "doc_id"), "jaccard_texts")
+    texts = staged(rows.join(spread(members.select(F.col("id").alias("doc_id")).distinct()), "doc_id"), "jaccard_texts")
     groups = connected_components(jaccard_links(texts, members, percent, width))
-    component_of = nodes.join(groups, nodes["id"] == groups["node"], "left").select("digest", F.coalesce("component", "id").alias("component"))
-    return signed.select("doc_id", "n_shingles", "digest").join(component_of, "digest", "left").select(
+    component_of = nodes.join(spread(groups), nodes["id"] == groups["node"], "left").select("digest", F.coalesce("component", "id").alias("component"))
+    return signed.select("doc_id", "n_shingles", "digest").join(spread(component_of), "digest", "left").select(
         "doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id")
     )

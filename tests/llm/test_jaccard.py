@@ -6,7 +6,7 @@ import random
 
 import pytest
 
-from lakeflat.llm import jaccard
+from lakeflat.llm import components, jaccard
 from test_text_operators import ODD, empty, table
 
 
@@ -61,3 +61,11 @@ def test_large_regions_are_split_without_losing_links(spark, monkeypatch, region
 
 def test_an_empty_table_gives_an_empty_result(spark):
     assert jaccard.jaccard_groups(empty(spark)).count() == 0
+
+
+def test_tables_that_grow_with_the_corpus_are_not_sent_through_the_driver(spark):
+    groups = jaccard.jaccard_groups(table(spark, copies(n=60)), 85, 4)
+    links = components._stars(spark.createDataFrame([(2, 1), (3, 2)], "a long, b long"))
+    for found in (groups, links):
+        plan = found._jdf.queryExecution().executedPlan().toString()
+        assert "SortMergeJoin" in plan and "BroadcastHashJoin" not in plan
