@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lakeflat.operators.ranking import top_n_per_group
+from lakeflat.operators.coded import coded_members
 
 
 def shared_group_pairs(
@@ -14,41 +14,25 @@ def shared_group_pairs(
     """Unordered pairs of distinct nodes that share at least ``min_shared`` groups.
 
     ``members`` holds (group, node) rows. Returns (a, b, n_shared) with a < b in code-point
-    order. Exact, without forming every pair inside each group:
+    order. Exact, and every pair of a group costs one number:
 
     1. Nodes in fewer than ``min_shared`` groups cannot qualify and are dropped.
-    2. Prefix filtering: order each node's groups by a global order (group size, then group
-       id). Two nodes sharing at least t groups must share one among the first |groups| - t + 1
-       groups of each list, so each node's last t - 1 groups (a fixed-size top-n per node,
-       planned as a group limit) take no part in finding candidates. Large groups come last
-       in every list, so they rarely form candidate pairs at all.
-    3. Candidate pairs are those sharing a prefix group.
-    4. Each candidate is verified exactly by walking the groups of its smaller node and
-       testing membership of the other node (an equi-join on (node, group)).
+    2. Each node of a group sends the list of those behind it to the place where its own
+       pairs are counted, so no pair is sent again or looked up afterwards.
+    3. Names are put back for the pairs that qualify.
+
+    The lists of a group grow with the square of its size, which suits casts and teams.
     """
     t = max(int(min_shared), 1)
-    m = members.select(F.col(group).alias("g"), F.col(node).alias("n")).where(
-        F.col("n").isNotNull() & F.col("g").isNotNull()
-    ).distinct()
-    sizes = m.groupBy("n").agg(F.count(F.lit(1)).alias("k"))
-    m = m.join(sizes.where(F.col("k") >= t), "n")
-    group_sizes = m.groupBy("g").agg(F.count(F.lit(1)).alias("gsize"))
-    m = m.join(group_sizes.where(F.col("gsize") >= 2), "g")
-
-    last = top_n_per_group(m, ["n"], [F.col("gsize").desc(), F.col("g").desc()], t - 1, "_r")
-    prefix = m.join(last.select("n", "g"), ["n", "g"], "left_anti")
-    left = prefix.select("g", F.col("n").alias("a"), F.col("k").alias("ka"))
-    right = prefix.select("g", F.col("n").alias("b"), F.col("k").alias("kb"))
-    candidates = left.join(right, "g").where(F.col("a") < F.col("b")).select("a", "b", "ka", "kb").distinct()
-
-    small_first = F.col("ka") <= F.col("kb")
-    oriented = candidates.select(
-        "a",
-        "b",
-        F.when(small_first, F.col("a")).otherwise(F.col("b")).alias("walk"),
-        F.when(small_first, F.col("b")).otherwise(F.col("a")).alias("probe"),
+    m, names = coded_members(members, node, group)
+    often = m.groupBy("n").agg(F.count(F.lit(1)).alias("k")).where(F.col("k") >= t)
+    groups = m.join(often.select("n"), "n").groupBy("g").agg(F.sort_array(F.collect_list("n")).alias("nodes"))
+    lists = groups.select("nodes", F.posexplode("nodes").alias("place", "x")).where(F.col("place") + 1 < F.size("nodes"))
+    lists = lists.select("x", F.slice("nodes", F.col("place") + 2, F.size("nodes")).alias("behind")).repartition("x")
+    counted = lists.select("x", F.explode("behind").alias("y")).groupBy("x", "y").agg(F.count(F.lit(1)).alias("n_shared"))
+    named = (
+        counted.where(F.col("n_shared") >= t)
+        .join(names.select(F.col("n").alias("x"), F.col("name").alias("x_name")), "x")
+        .join(names.select(F.col("n").alias("y"), F.col("name").alias("y_name")), "y")
     )
-    walked = oriented.join(m.select(F.col("n").alias("walk"), "g"), "walk")
-    shared = walked.join(m.select(F.col("n").alias("probe"), "g"), ["probe", "g"])
-    counted = shared.groupBy("a", "b").agg(F.count(F.lit(1)).alias("n_shared"))
-    return counted.where(F.col("n_shared") >= t)
+    return named.select(F.least("x_name", "y_name").alias("a"), F.greatest("x_name", "y_name").alias("b"), "n_shared")

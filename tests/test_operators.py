@@ -145,3 +145,10 @@ def test_shared_group_pairs_with_a_hot_node_and_a_large_group(spark, seed, min_s
         for a, b in combinations(sorted(nodes), 2):
             counts[(a, b)] += 1
     assert got == {k: v for k, v in counts.items() if v >= min_shared}
+
+
+def test_shared_group_pairs_are_counted_without_looking_up_every_pair(spark):
+    df = spark.createDataFrame(_random_groups(6), "group int, node string")
+    plan = shared_group_pairs(df, 2)._jdf.queryExecution().optimizedPlan().toString()
+    # One join finds the nodes of enough groups, two put back the names.
+    assert plan.count("Join ") == 3
