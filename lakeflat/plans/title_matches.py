@@ -57,7 +57,8 @@ def film_title_matches(movies: DataFrame) -> DataFrame:
     """
     films = movies.select("id", year_of("release_date").alias("year"), plain_title(F.col("title")).alias("title")).where("year IS NOT NULL AND title <> ''").distinct()
     titles = films.select("year", "title").distinct()
-    met = _parts(titles).join(_places(titles), ["year", "key"]).select("year", "long_title", "short_title").distinct()
+    # Spark takes the keys for as small as their titles and would copy them all to every executor.
+    met = _parts(titles).join(_places(titles).hint("merge"), ["year", "key"]).select("year", "long_title", "short_title").distinct()
     size = F.char_length("long_title")
     distance = F.levenshtein("long_title", "short_title", 1 << 20)
     close = met.withColumn("distance", distance).where(F.col("distance") * CHARACTERS_PER_CHANGE <= size)

@@ -42,6 +42,12 @@ def test_title_matches_equal_comparing_every_pair(spark):
     assert {(r.id_a, r.id_b): pytest.approx(r.similarity) for r in found.collect()} == want and len(want) > 30
 
 
+def test_parts_of_titles_are_not_copied_to_every_executor(spark):
+    rows = spark.createDataFrame([(1, "one title", "2001-01-01"), (2, "one titel", "2001-02-01")], "id long, title string, release_date string")
+    plan = film_title_matches(rows)._jdf.queryExecution().optimizedPlan().toString()
+    assert "rightHint=(strategy=merge)" in plan
+
+
 def test_influence_solves_its_equation(spark):
     rng = random.Random(9)
     casts = {film: {min(int(rng.expovariate(0.05)), 99) for _ in range(rng.randint(1, 6))} for film in range(80)} | {80: {200}, 81: {201, 202}}
