@@ -8,6 +8,7 @@ from collections import defaultdict
 import numpy as np
 import pytest
 
+from lakeflat.operators.coded import coded_members, dealt_out
 from lakeflat.operators.influence import shared_group_influence
 from lakeflat.operators.teams import recurring_teams
 from lakeflat.plans.title_matches import film_title_matches
@@ -65,6 +66,17 @@ def test_influence_solves_its_equation(spark):
     assert found == {name: pytest.approx(value, rel=1e-4) for name, value in zip(names, exact)}
 
 
+def test_memberships_are_numbers_that_are_dealt_out_once(spark):
+    members = spark.createDataFrame([(1, "a"), (1, "a"), (1, "b"), (2, None), (None, "c")], "film int, name string")
+    coded, names = coded_members(members, "name", "film")
+    assert coded.dtypes == [("g", "int"), ("n", "bigint")]
+    assert sorted(r["name"] for r in coded.join(names, "n").collect()) == ["a", "b"]
+    kept = dealt_out(coded, "n")
+    plan = kept.groupBy("n").count()._jdf.queryExecution().executedPlan().toString()
+    kept.unpersist()
+    assert "InMemoryTableScan" in plan and "ENSURE_REQUIREMENTS" not in plan.split("InMemoryTableScan")[0]
+
+
 def closed_sets(casts, min_groups):
     """Every set that some films have in common, by intersecting until nothing new appears."""
     found = {frozenset(cast) for cast in casts.values()}
