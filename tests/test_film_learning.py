@@ -85,3 +85,9 @@ def test_revenue_estimates_with_little_to_learn_from(spark, revenue):
     found = estimate_missing_revenue(spark.createDataFrame(rows, MOVIES), spark.createDataFrame([], CREDITS)).collect()
     assert {r.id: r.held_out for r in found} == {2: False, 5: False, 10: True} | ({1: False} if revenue is None else {})
     assert all(0 < r.predicted_revenue < math.inf for r in found)
+
+
+def test_films_that_were_compared_are_sent_once(spark, odd):
+    plan = films.similar_films(spark, odd)._jdf.queryExecution().executedPlan().toString()
+    # One shuffle serves for removing repeats and for ranking.
+    assert plan.split("Generate inline")[0].count("Exchange hashpartitioning") == 1
