@@ -10,7 +10,7 @@ import pytest
 
 from lakeflat.operators.coded import coded_members, dealt_out
 from lakeflat.operators.influence import shared_group_influence
-from lakeflat.operators.teams import recurring_teams
+from lakeflat.operators.teams import pair_holders, recurring_teams
 from lakeflat.plans.title_matches import film_title_matches
 
 
@@ -100,3 +100,9 @@ def test_teams_equal_intersecting_all_films(spark, min_groups):
 
 def test_no_film_with_three_people_has_no_team(spark):
     assert recurring_teams(spark.createDataFrame([(1, "a"), (1, "b"), (2, "a"), (2, "b")], "film int, name string"), "name", "film").count() == 0
+
+
+def test_one_frequent_person_does_not_bring_films_together(spark):
+    sets = [(film, [3 * film, 3 * film + 1, 3 * film + 2, 999]) for film in range(50)] + [(50, [0, 1, 2000])]
+    (held,) = pair_holders(spark.createDataFrame(sets, "set_id long, nodes array<long>"), 3).collect()
+    assert sorted(held.sets) == [0, 50]
