@@ -3,12 +3,14 @@
 A table with a row for each token would be many times the size of the texts. So every block of
 documents asks once for the count of each distinct n-gram in it, in packed form. The
 questions are dealt by hash, which keeps even the most frequent word to one entry per block, and the
-answers form the table of n-gram counts that the block's texts are then scored with.
+answers form the table of n-gram counts that the block's texts are then scored with. Short and long
+n-grams take turns, so that the disk never holds the questions about all of them.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -53,14 +55,14 @@ class Grams:
 
 @dataclass
 class Block:
-    """The tokens of some documents: where each text starts, and the n-grams of every length up to ``order``."""
+    """The tokens of some documents: where each text starts, and the n-grams of the wanted ``sizes``."""
 
     starts: np.ndarray
     lengths: np.ndarray
     grams: list[Grams]
 
     @classmethod
-    def of(cls, texts: pa.ChunkedArray, order: int) -> Block:
+    def of(cls, texts: pa.ChunkedArray, sizes: range) -> Block:
         known, tokens, starts = WordKeys(), [], []
         for text in texts:
             starts.append(len(tokens))
@@ -71,9 +73,11 @@ class Block:
         lengths = np.diff(starts, append=len(words))
         place_in_text = np.arange(len(words)) - np.repeat(starts, lengths)
         chained, grams = words, []
-        for n in range(1, order + 1):
+        for n in range(1, sizes.stop):
             if n > 1:  # every text ends with END, so END also comes before each first word
                 chained = np.roll(chained, 1) * CHAIN_FACTOR + words + np.uint64(n)
+            if n not in sizes:
+                continue
             whole = place_in_text >= n - 2
             place = np.full(len(words), -1, np.int32)
             keys, place[whole] = np.unique(chained[whole], return_inverse=True)
@@ -81,23 +85,23 @@ class Block:
         return cls(np.array(starts), lengths, grams)
 
 
-def _questions(n_buckets: int, order: int):
-    """For a block: its keys and how often its training texts hold each, split over buckets of keys.
+def _questions(n_buckets: int, sizes: range):
+    """For a block: its n-grams of these ``sizes`` and how often its training texts hold each, split over buckets of keys.
 
     Each length of n-grams has ``n_buckets`` buckets of its own. The lowest bit of a count marks keys
     that other than training texts hold.
     """
 
     def ask(docs: pa.Table) -> pa.Table:
-        block = Block.of(docs["text"], order)
+        block = Block.of(docs["text"], sizes)
         train = np.repeat(docs["train"].to_numpy(), block.lengths)
         buckets, keys, seen = [], [], []
-        for n, grams in enumerate(block.grams):
+        for n, grams in zip(sizes, block.grams):
             if len(grams.keys):
                 count = lambda places: np.bincount(places + 1, minlength=len(grams.keys) + 1)[1:]
                 marked = count(grams.place[train]) * 2 + (count(grams.place[~train]) > 0)
                 own, first = np.unique(((grams.keys >> np.uint64(32)) * np.uint64(n_buckets)) >> np.uint64(32), return_index=True)
-                buckets.extend(own.astype(np.int64) + n * n_buckets)
+                buckets.extend(own.astype(np.int64) + (n - 1) * n_buckets)
                 keys.extend(packed(np.diff(part, prepend=np.uint64(0))) for part in np.split(grams.keys, first[1:]))
                 seen.extend(packed(part) for part in np.split(marked, first[1:]))
         return pa.table({
@@ -182,7 +186,7 @@ class KatzModel:
         ``contexts``, in the first row, has for each h that such texts may need the probability of the
         n-grams that this block stands for (p) and that of their last words after the shorter context (q).
         """
-        block = Block.of(docs["text"], len(self.shares))
+        block = Block.of(docs["text"], range(1, len(self.shares) + 1))
         found = np.concatenate([unpacked(x.as_py()) for x in answers.sort_by("bucket")["counts"]]).astype(np.int64)
         found = np.split(found, np.cumsum([len(grams.keys) for grams in block.grams])[:-1])
         kept = lambda counts, shares: counts * shares[np.minimum(counts, LARGEST_DISCOUNTED + 1)]
@@ -242,10 +246,15 @@ def score_texts(docs: DataFrame, train: Column, block_bytes: int = 8 << 20, orde
     rows = docs.select(F.col("doc_id").cast("long"), text_or_empty().cast("binary").alias("text"), F.coalesce(train, F.lit(False)).alias("train"))
     n_blocks = 1 + (rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // block_bytes
     blocks = rows.withColumn("block", F.pmod(F.xxhash64("doc_id", "text"), F.lit(n_blocks))).groupBy("block")
-    asked = blocks.applyInArrow(_questions(n_blocks, order), "bucket long, block long, keys binary, seen binary")
-    counts = staged(
-        asked.groupBy("bucket").applyInArrow(_answers, "bucket long, block long, counts binary, statistics array<long>"), "ngram_counts"
-    )
+
+    def count_grams(sizes: range) -> DataFrame:
+        asked = blocks.applyInArrow(_questions(n_blocks, sizes), "bucket long, block long, keys binary, seen binary")
+        answered = asked.groupBy("bucket").applyInArrow(_answers, "bucket long, block long, counts binary, statistics array<long>")
+        return staged(answered, "ngram_counts")
+
+    # Single words and pairs together need about as much disk as triples.
+    turns = [range(1, min(order, 2) + 1), *(range(n, n + 1) for n in range(3, order + 1))]
+    counts = reduce(DataFrame.unionByName, map(count_grams, turns))
     statistics = [[0] * (LARGEST_DISCOUNTED + 3) for _ in range(order)]
     by_length = counts.where("block IS NULL").select(F.floor(F.col("bucket") / n_blocks).alias("n"), F.posexplode("statistics").alias("at", "sum"))
     for n, at, total in by_length.groupBy("n", "at").agg(F.sum("sum")).collect():
@@ -261,6 +270,7 @@ def score_texts(docs: DataFrame, train: Column, block_bytes: int = 8 << 20, orde
         "ngram_scores",
     )
     alpha = scored.select(F.inline("contexts")).groupBy("h").agg(F.log10((1 - F.sum("p")) / (1 - F.sum("q"))).alias("score"))
+    alpha = staged(alpha, "context_weights")
     backed_off = scored.select("doc_id", F.explode("unseen").alias("h")).join(alpha, "h").select("doc_id", "score")
     return (
         scored.drop("unseen", "contexts").unionByName(backed_off, allowMissingColumns=True)

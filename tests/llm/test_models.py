@@ -11,6 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from lakeflat.llm import katz, perspectives, toxicity
+from lakeflat.llm.staging import staged
 
 
 def test_nearest_examples_are_exact():
@@ -91,6 +92,20 @@ def test_text_scores_equal_those_of_a_plain_model(spark, order):
             assert math.isclose(found[doc_id], want, rel_tol=1e-9)
 
 
+def test_short_and_long_ngrams_are_counted_in_turns(spark, monkeypatch):
+    tables = []
+
+    def noted(df, name):
+        tables.append((name, staged(df, name)))
+        return tables[-1][1]
+
+    monkeypatch.setattr(katz, "staged", noted)
+    docs = spark.createDataFrame([(1, "a b c d e f"), (2, "a b c")], "doc_id long, text string")
+    katz.score_texts(docs, F.lit(True), order=4)
+    buckets = [{row.bucket for row in table.select("bucket").collect()} for name, table in tables if name == "ngram_counts"]
+    assert buckets == [{0, 1}, {2}, {3}]  # one block of texts has one bucket for each length
+
+
 def test_text_scores_count_tokens(spark):
     texts = [(0, "a b a b c"), (1, "a b d"), (5, "A b"), (6, None), (7, "new words"), (8, "a"), (8, "a")]
     docs = spark.createDataFrame(texts, "doc_id long, text string")
