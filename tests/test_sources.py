@@ -57,6 +57,21 @@ def test_json_documents_drop_invalid_files_only(spark):
     assert [(r.country, r.entries, os.path.basename(r.source_file)) for r in docs] == [("FR", 2, "a.json")]
 
 
+def test_document_summaries_cover_every_folder(spark):
+    folder = scratch_path(spark, "test_many_docs")
+    folders = [f"{folder}/{i}" for i in range(5)]
+    for i, name in enumerate(folders):
+        os.makedirs(name)
+        for j in range(3):
+            with open(f"{name}/{i}{j}.json", "w") as fh:
+                fh.write(json.dumps({"city": {"country": "FR"}, "list": [{}] * i}, indent=2) if j else "{cut")
+    before = spark.conf.get(files.OPEN_COST)
+    found = files.store_document_summaries(spark, folders, f"{folder}/out", at_once=2).collect()
+    assert sorted((os.path.basename(r.source_file), r.country, r.entries) for r in found) == [(f"{i}{j}.json", "FR", i) for i in range(5) for j in (1, 2)]
+    assert spark.conf.get(files.OPEN_COST) == before
+    assert files.store_document_summaries(spark, [], f"{folder}/none").count() == 0
+
+
 def test_bulk_files_keep_action_and_document_together(spark):
     series = spark.createDataFrame(
         [(7, date(2026, 3, 1), 0, "2026-03-01 00:00:00", -1.5), (7, date(2026, 3, 1), 1, None, None)],
