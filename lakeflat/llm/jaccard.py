@@ -15,12 +15,13 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lakeflat.llm.byte_bpe import slices
 from lakeflat.llm.components import connected_components
-from lakeflat.llm.katz import CHAIN_FACTOR, WordKeys
+from lakeflat.llm.katz import CHAIN_FACTOR
 from lakeflat.llm.staging import spread, staged, text_or_empty
 from lakeflat.operators.ranking import top_n_per_group
 
@@ -33,6 +34,14 @@ REACH = 0.55
 MEMBER = "region string, id long, core boolean, hub long"
 
 
+class WordKeys(dict):
+    """Maps words to 64-bit hashes, remembering those met before."""
+
+    def __missing__(self, word: bytes) -> int:
+        self[word] = key = xxhash.xxh64_intdigest(word)
+        return key
+
+
 @lru_cache(maxsize=1)
 def _words() -> WordKeys:
     return WordKeys()

@@ -9,6 +9,7 @@ n-grams take turns, so that the disk never holds the questions about all of them
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import reduce
 
@@ -23,18 +24,10 @@ from lakeflat.llm.staging import staged, text_or_empty
 #: Counts above this one are taken at face value; smaller ones are discounted.
 LARGEST_DISCOUNTED = 5
 #: Stands for the end of a text, and precedes its start.
-END = 0
+END = b""
 CHAIN_FACTOR = np.uint64(0x9E3779B97F4A7C15)
 
 
-class WordKeys(dict):
-    """Maps words to 64-bit hashes, remembering those met before."""
-
-    def __missing__(self, word: bytes) -> int:
-        self[word] = key = xxhash.xxh64_intdigest(word)
-        return key
-
-
 def packed(numbers: np.ndarray) -> bytes:
     """64-bit integers byte by byte, all lowest bytes first, so that small numbers compress well."""
     return numbers.astype("<u8").view(np.uint8).reshape(-1, 8).T.tobytes()
@@ -52,37 +45,39 @@ class Grams:
     keys: np.ndarray
     place: np.ndarray
 
+    @classmethod
+    def of(cls, hashes: np.ndarray, whole: np.ndarray) -> Grams:
+        place = np.full(len(hashes), -1, np.int32)
+        keys, place[whole] = np.unique(hashes[whole], return_inverse=True)
+        return cls(keys, place)
+
 
 @dataclass
 class Block:
-    """The tokens of some documents: where each text starts, and the n-grams of the wanted ``sizes``."""
+    """The tokens of some documents: where each text starts, how many it has, and the hash of each token.
+
+    Words are hashed wherever they stand: a dictionary of a block's many words takes longer to look them up.
+    """
 
     starts: np.ndarray
     lengths: np.ndarray
-    grams: list[Grams]
+    words: np.ndarray
 
     @classmethod
-    def of(cls, texts: pa.ChunkedArray, sizes: range) -> Block:
-        known, tokens, starts = WordKeys(), [], []
-        for text in texts:
-            starts.append(len(tokens))
-            tokens.extend(map(known.__getitem__, text.as_py().lower().split()))
-            tokens.append(END)
-        words = np.array(tokens, np.uint64)
-        del known, tokens
-        lengths = np.diff(starts, append=len(words))
-        place_in_text = np.arange(len(words)) - np.repeat(starts, lengths)
-        chained, grams = words, []
+    def of(cls, texts: pa.ChunkedArray) -> Block:
+        words = [np.fromiter(map(xxhash.xxh64_intdigest, [*text.as_py().lower().split(), END]), np.uint64) for text in texts]
+        lengths = np.array([len(x) for x in words])
+        return cls(np.cumsum(lengths) - lengths, lengths, np.concatenate(words))
+
+    def hashes(self, sizes: range) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """For each of these ``sizes``, the hash of the n-gram that each token ends, and whether it lies in the token's text."""
+        place_in_text = np.arange(len(self.words)) - np.repeat(self.starts, self.lengths)
+        chained = self.words
         for n in range(1, sizes.stop):
             if n > 1:  # every text ends with END, so END also comes before each first word
-                chained = np.roll(chained, 1) * CHAIN_FACTOR + words + np.uint64(n)
-            if n not in sizes:
-                continue
-            whole = place_in_text >= n - 2
-            place = np.full(len(words), -1, np.int32)
-            keys, place[whole] = np.unique(chained[whole], return_inverse=True)
-            grams.append(Grams(keys, place))
-        return cls(np.array(starts), lengths, grams)
+                chained = np.roll(chained, 1) * CHAIN_FACTOR + self.words + np.uint64(n)
+            if n in sizes:
+                yield chained, place_in_text >= n - 2
 
 
 def _questions(n_buckets: int, sizes: range):
@@ -93,16 +88,17 @@ def _questions(n_buckets: int, sizes: range):
     """
 
     def ask(docs: pa.Table) -> pa.Table:
-        block = Block.of(docs["text"], sizes)
+        block = Block.of(docs["text"])
         train = np.repeat(docs["train"].to_numpy(), block.lengths)
         buckets, keys, seen = [], [], []
-        for n, grams in zip(sizes, block.grams):
-            if len(grams.keys):
-                count = lambda places: np.bincount(places + 1, minlength=len(grams.keys) + 1)[1:]
-                marked = count(grams.place[train]) * 2 + (count(grams.place[~train]) > 0)
-                own, first = np.unique(((grams.keys >> np.uint64(32)) * np.uint64(n_buckets)) >> np.uint64(32), return_index=True)
+        for n, (hashes, whole) in zip(sizes, block.hashes(sizes)):
+            distinct, n_all = np.unique(hashes[whole], return_counts=True)
+            if len(distinct):
+                n_train = np.diff(np.searchsorted(np.sort(hashes[whole & train]), distinct, side="right"), prepend=0)
+                marked = n_train * 2 + (n_all > n_train)
+                own, first = np.unique(((distinct >> np.uint64(32)) * np.uint64(n_buckets)) >> np.uint64(32), return_index=True)
                 buckets.extend(own.astype(np.int64) + (n - 1) * n_buckets)
-                keys.extend(packed(np.diff(part, prepend=np.uint64(0))) for part in np.split(grams.keys, first[1:]))
+                keys.extend(packed(np.diff(part, prepend=np.uint64(0))) for part in np.split(distinct, first[1:]))
                 seen.extend(packed(part) for part in np.split(marked, first[1:]))
         return pa.table({
             "bucket": pa.array(buckets, pa.int64()), "block": pa.array([docs["block"][0].as_py()] * len(buckets), pa.int64()),
@@ -186,24 +182,30 @@ class KatzModel:
         ``contexts``, in the first row, has for each h that such texts may need the probability of the
         n-grams that this block stands for (p) and that of their last words after the shorter context (q).
         """
-        block = Block.of(docs["text"], range(1, len(self.shares) + 1))
-        found = np.concatenate([unpacked(x.as_py()) for x in answers.sort_by("bucket")["counts"]]).astype(np.int64)
-        found = np.split(found, np.cumsum([len(grams.keys) for grams in block.grams])[:-1])
+        block = Block.of(docs["text"])
+        grams_of = [Grams.of(*hashes) for hashes in block.hashes(range(1, len(self.shares) + 1))]
+        starts, lengths = block.starts, block.lengths
+        del block  # arrays with a number for each token go as soon as they can
+        sums = lambda x: np.add.reduceat(x, starts)
+        by_bucket = np.argsort(answers["bucket"].to_numpy()).tolist()
+        found = np.concatenate([unpacked(answers["counts"][i].as_py()) for i in by_bucket]).view(np.int64)
+        found = np.split(found, np.cumsum([len(grams.keys) for grams in grams_of])[:-1])
         kept = lambda counts, shares: counts * shares[np.minimum(counts, LARGEST_DISCOUNTED + 1)]
-        n_word = count = (found[0] >> 2)[block.grams[0].place]
+        count = (found[0] >> 2)[grams_of[0].place]
         p = np.where(count > 0, kept(count, self.shares[0]) / (self.n_tokens + 1), self.p_unknown)
-        base = np.log10((n_word + 0.5) / (self.n_tokens + 0.5 * (self.n_words + 1)))
+        n_known = sums((count > 0).astype(np.int64))
+        base = sums(np.log10((count + 0.5) / (self.n_tokens + 0.5 * (self.n_words + 1))))
 
         new, new_h, h, p_own, p_shorter = [np.zeros(0, np.int64)], [np.zeros(0, np.uint64)], [np.zeros(0, np.uint64)], [np.zeros(0)], [np.zeros(0)]
         for n in range(1, len(self.shares)):
-            shorter, grams = block.grams[n - 1], block.grams[n]
+            shorter, grams = grams_of[n - 1], grams_of[n]
             n_before = np.where(grams.place >= 0, np.roll(count, 1), 0)
             count = np.append(found[n] >> 2, 0)[grams.place]
             longer = kept(count, self.shares[n]) / (n_before + 1)
             new.append(np.flatnonzero((count == 0) & (n_before > 0)))
             new_h.append(shorter.keys[shorter.place[new[-1] - 1]])
 
-            token_of = np.zeros(len(grams.keys) + 1, np.int64)
+            token_of = np.zeros(len(grams.keys) + 1, np.int32)
             token_of[grams.place] = np.arange(len(grams.place))
             own = token_of[:-1][found[n] & 1 == 1]
             context = shorter.place[own - 1]
@@ -214,8 +216,9 @@ class KatzModel:
             p_shorter.append(p[own])
             p = np.where(count > 0, longer, p)
 
-        sums = lambda x: np.add.reduceat(x, block.starts)
-        text_of = np.repeat(np.arange(docs.num_rows), block.lengths)[np.concatenate(new)]
+        score = sums(np.log10(p))
+        del found, grams_of, count, p
+        text_of = np.repeat(np.arange(docs.num_rows), lengths)[np.concatenate(new)]
         unseen = np.concatenate(new_h)[np.argsort(text_of, kind="stable")]
         h, places = np.unique(np.concatenate(h), return_inverse=True)
         contexts = pa.StructArray.from_arrays(
@@ -223,8 +226,7 @@ class KatzModel:
         )
         offsets = lambda sizes: pa.array(np.concatenate([[0], np.cumsum(sizes)]).astype(np.int32))
         return pa.table({
-            "doc_id": docs["doc_id"], "n_tokens": block.lengths, "n_known": sums((n_word > 0).astype(np.int64)),
-            "base_score": sums(base), "score": sums(np.log10(p)),
+            "doc_id": docs["doc_id"], "n_tokens": lengths, "n_known": n_known, "base_score": base, "score": score,
             "unseen": pa.ListArray.from_arrays(offsets(np.bincount(text_of, minlength=docs.num_rows)), pa.array(unseen.view(np.int64))),
             "contexts": pa.ListArray.from_arrays(offsets([len(h)] + [0] * (docs.num_rows - 1)), contexts),
         })

@@ -4,10 +4,13 @@ from __future__ import annotations
 
 import math
 import random
+import time
 from collections import Counter, defaultdict
 from functools import cache
 
+import pyarrow as pa
 import pytest
+import xxhash
 from pyspark.sql import functions as F
 
 from lakeflat.llm import katz, perspectives, toxicity
@@ -106,6 +109,25 @@ def test_short_and_long_ngrams_are_counted_in_turns(spark, monkeypatch):
     assert buckets == [{0, 1}, {2}, {3}]  # one block of texts has one bucket for each length
 
 
+def test_counting_ngrams_costs_little_more_than_reading_the_words():
+    rng = random.Random(4)
+    words = [f"w{rng.getrandbits(40):x}" for _ in range(200_000)]
+    texts = [" ".join(rng.choices(words, k=500)).encode() for _ in range(1000)]
+    docs = pa.table({"text": pa.chunked_array([texts], pa.binary()), "train": [i % 5 > 0 for i in range(1000)], "block": [0] * 1000})
+
+    def seconds(work):
+        times = []
+        for _ in range(4):
+            start = time.process_time()
+            work()
+            times.append(time.process_time() - start)
+        return min(times)
+
+    reading = seconds(lambda: [xxhash.xxh64_intdigest(word) for text in texts for word in text.lower().split()])
+    counting = sum(seconds(lambda: katz._questions(4, sizes)(docs)) for sizes in (range(1, 3), range(3, 4)))
+    assert counting < 6 * reading
+
+
 def test_text_scores_count_tokens(spark):
     texts = [(0, "a b a b c"), (1, "a b d"), (5, "A b"), (6, None), (7, "new words"), (8, "a"), (8, "a")]
     docs = spark.createDataFrame(texts, "doc_id long, text string")
