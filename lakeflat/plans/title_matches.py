Give very long film titles fewer keys in film_title_matches

Symptom: film_title_matches sorts and shuffles far more data than the film titles hold, enough to spill when memory is short.
Evidence: Titles got keys for every length, part and place of a possible match, which grows with the cube of their length; 147 titles of over 100 characters made two thirds of 11.2 million keys.
Fix: Titles of 40 characters or more are all cut in the same places, so one set of keys serves every length; shorter titles keep their keys.
Effect: at 1 GB of input CPU 1010 -> 628 s, shuffle 2.48 -> 1.51 GB, spill 0.00 -> 0.00 GB, read 0.05 -> 0.05 GB, longest task 21 -> 22 s, peak JVM execution memory of a task 808 -> 310 MB; at 6 GB of input CPU 10285 -> 8608 s, shuffle 15.74 -> 9.81 GB, spill 16.91 -> 0.00 GB, read 0.31 -> 0.31 GB, longest task 68 -> 113 s, peak JVM execution memory of a task 812 -> 738 MB; with hot keys, at 1 GB of input CPU 950 -> 656 s, shuffle 2.48 -> 1.51 GB, spill 0.00 -> 0.00 GB, read 0.05 -> 0.05 GB, longest task 18 -> 26 s, peak JVM execution memory of a task 808 -> 310 MB.

@@ -9,6 +9,8 @@ from lakeflat.functions import year_of
 
 #: One change is allowed for each of this many characters of the longer title.
 CHARACTERS_PER_CHANGE = 5
+#: Titles of this length or more are all cut in the same places, so that the few very long ones do not get keys for every length.
+CUT_ALIKE = 40
 
 
 def plain_title(title: Column) -> Column:
@@ -16,17 +18,25 @@ def plain_title(title: Column) -> Column:
     return F.trim(F.regexp_replace(F.lower(title), "[ \t\r\n]+", " "))
 
 
+def _changes(length: str) -> Column:
+    """How many characters may change where the longer title has ``length``."""
+    return F.floor(F.col(length) / CHARACTERS_PER_CHANGE).cast("int")
+
+
 def _cut(place: str) -> Column:
-    """Where part ``place`` begins when a title of ``longer`` characters is cut into ``changes`` + 1 even parts."""
-    return F.floor(F.expr(place) * F.col("longer") / (F.col("changes") + 1)).cast("int")
+    """Where part ``place`` begins when parts are as long as those of ``cut_as`` characters cut into ``changes`` + 1 even ones.
+
+    A longer title has room for as many such parts as it needs, one more than its own changes.
+    """
+    return F.floor(F.expr(place) * F.col("cut_as") / (_changes("cut_as") + 1)).cast("int")
 
 
 def _parts(titles: DataFrame) -> DataFrame:
     """A key for each part of every title as the longer one of a pair."""
-    longer = titles.withColumn("longer", F.char_length("title")).withColumn("changes", F.floor(F.col("longer") / CHARACTERS_PER_CHANGE).cast("int"))
-    parts = longer.withColumn("part", F.explode(F.sequence(F.lit(0), "changes")))
+    longer = titles.withColumn("longer", F.char_length("title")).withColumn("cut_as", F.least("longer", F.lit(CUT_ALIKE)))
+    parts = longer.withColumn("part", F.explode(F.sequence(F.lit(0), _changes("longer"))))
     text = F.substring("title", _cut("part") + 1, _cut("part + 1") - _cut("part"))
-    return parts.select("year", F.col("title").alias("long_title"), F.xxhash64("longer", "part", text).alias("key"))
+    return parts.select("year", F.col("title").alias("long_title"), F.xxhash64("cut_as", "part", text).alias("key"))
 
 
 def _places(titles: DataFrame) -> DataFrame:
@@ -34,17 +44,20 @@ def _places(titles: DataFrame) -> DataFrame:
 
     A part can move by as many characters as there are changes on either side of it. If it moved further than
     the number of parts before it, a part behind it is unchanged too, and the other way round; so it is enough to
-    look near the place it came from.
+    look near the place it came from. Titles that are cut alike are looked for together, from the ``shortest`` that
+    has the part to the ``longest``.
     """
-    sized = titles.withColumn("size", F.char_length("title"))
-    longer = F.explode(F.sequence("size", F.floor(F.col("size") * CHARACTERS_PER_CHANGE / (CHARACTERS_PER_CHANGE - 1)).cast("int")))
-    paired = sized.withColumn("longer", longer).withColumn("changes", F.floor(F.col("longer") / CHARACTERS_PER_CHANGE).cast("int"))
-    parts = paired.where("longer - size <= changes").withColumn("part", F.explode(F.sequence(F.lit(0), "changes")))
-    first, last = F.expr("greatest(-part, size - longer - changes + part)"), F.expr("least(part, size - longer + changes - part)")
+    sized = titles.withColumn("size", F.char_length("title")).withColumn("longest", F.floor(F.col("size") * CHARACTERS_PER_CHANGE / (CHARACTERS_PER_CHANGE - 1)).cast("int"))
+    paired = sized.withColumn("cut_as", F.explode(F.sequence(F.least("size", F.lit(CUT_ALIKE)), F.least("longest", F.lit(CUT_ALIKE)))))
+    paired = paired.withColumn("longest", F.when(F.col("cut_as") < CUT_ALIKE, F.col("cut_as")).otherwise(F.col("longest")))
+    parts = paired.withColumn("part", F.explode(F.sequence(F.lit(0), _changes("longest"))))
+    parts = parts.withColumn("shortest", F.greatest("cut_as", "size", F.col("part") * CHARACTERS_PER_CHANGE))
+    first = F.greatest(-F.col("part"), F.col("size") - F.col("longest") - _changes("longest") + F.col("part"))
+    last = F.least(F.col("part"), F.col("size") - F.col("shortest") + _changes("shortest") - F.col("part"))
     moved = parts.withColumn("first", first).withColumn("last", last).where("first <= last").withColumn("moved", F.explode(F.sequence("first", "last")))
     start, length = _cut("part") + F.col("moved"), _cut("part + 1") - _cut("part")
     inside = moved.where((start >= 0) & (start + length <= F.col("size")))
-    return inside.select("year", F.col("title").alias("short_title"), F.xxhash64("longer", "part", F.substring("title", start + 1, length)).alias("key"))
+    return inside.select("year", F.col("title").alias("short_title"), F.xxhash64("cut_as", "part", F.substring("title", start + 1, length)).alias("key"))
 
 
 def film_title_matches(movies: DataFrame) -> DataFrame:
@@ -58,8 +71,9 @@ def film_title_matches(movies: DataFrame) -> DataFrame:
     films = movies.select("id", year_of("release_date").alias("year"), plain_title(F.col("title")).alias("title")).where("year IS NOT NULL AND title <> ''").distinct()
     titles = films.select("year", "title").distinct()
     # Spark takes the keys for as small as their titles and would copy them all to every executor.
-    met = _parts(titles).join(_places(titles).hint("merge"), ["year", "key"]).select("year", "long_title", "short_title").distinct()
-    size = F.char_length("long_title")
+    met = _parts(titles).join(_places(titles).hint("merge"), ["year", "key"])
+    size, shorter = F.char_length("long_title"), F.char_length("short_title")
+    met = met.where((shorter <= size) & ((size - shorter) * CHARACTERS_PER_CHANGE <= size)).select("year", "long_title", "short_title").distinct()
     distance = F.levenshtein("long_title", "short_title", 1 << 20)
     close = met.withColumn("distance", distance).where(F.col("distance") * CHARACTERS_PER_CHANGE <= size)
     close = close.select("year", "long_title", "short_title", (1 - F.col("distance") / size).alias("similarity"))

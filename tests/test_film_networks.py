@@ -11,7 +11,7 @@ import pytest
 from lakeflat.operators.coded import coded_members, dealt_out
 from lakeflat.operators.influence import shared_group_influence
 from lakeflat.operators.teams import pair_holders, recurring_teams
-from lakeflat.plans.title_matches import film_title_matches
+from lakeflat.plans.title_matches import _places, film_title_matches
 
 
 def distance(a, b):
@@ -43,6 +43,29 @@ def test_title_matches_equal_comparing_every_pair(spark):
     assert {(r.id_a, r.id_b): pytest.approx(r.similarity) for r in found.collect()} == want and len(want) > 30
 
 
+def test_long_titles_match_as_comparing_every_pair_finds(spark):
+    rng = random.Random(12)
+    titles = ["".join(rng.choices("abcdé", k=length)) for length in (36, 39, 40, 44, 45, 49, 58, 90)]
+    for title in titles[:]:
+        for changes in range(len(title) // 5 - 3, len(title) // 5 + 2):
+            changed = list(title)
+            for _ in range(changes):
+                place = rng.randrange(len(changed) + 1)
+                changed[place : place + rng.randint(0, 1)] = rng.choice(["", "x", "é"])
+            titles.append("".join(changed))
+        titles.append("x" * (len(title) // 5) + title)  # every part moved
+        titles.append(title[len(title) // 5 :])
+    close = {(i, j) for j, b in enumerate(titles) for i, a in enumerate(titles[:j]) if 5 * distance(a, b) <= max(len(a), len(b))}
+    rows = [(i, title, "2001-01-01") for i, title in enumerate(titles)] + [(0, None, "2001-01-01"), (1, titles[1], None)]
+    found = film_title_matches(spark.createDataFrame(rows, "id long, title string, release_date string"))
+    assert {(r.id_a, r.id_b) for r in found.collect()} == close and len(close) > 40
+
+
+def test_a_very_long_title_has_few_keys(spark):
+    titles = spark.createDataFrame([("2001", "".join(random.Random(3).choices("abcdefgh", k=300)))], "year string, title string")
+    assert _places(titles).count() < 10_000  # one for each length, part and place would be 105,286
+
+
 def test_parts_of_titles_are_not_copied_to_every_executor(spark):
     rows = spark.createDataFrame([(1, "one title", "2001-01-01"), (2, "one titel", "2001-02-01")], "id long, title string, release_date string")
     plan = film_title_matches(rows)._jdf.queryExecution().optimizedPlan().toString()
