Find frequent shingles by binary search when grouping similar texts

Symptom: op13_jaccard_join spends most of its CPU time in Python, 780 of 984 task seconds a GB, and half of that in the step that picks each text's first shingles.
Evidence: For every text, np.isin sorted the whole list of frequent shingles again, over 100,000 on 0.1 GB of documents; np.unique also took about four times as long as a plain sort on sets of this size.
Fix: The list is in order already, so each shingle is looked up in it by binary search, and a text's shingles are sorted once and compared with their neighbours.
Effect: at 0.6 GB of input CPU 1288 -> 709 s, shuffle 2.02 -> 2.02 GB, spill 0.00 -> 0.00 GB, read 2.35 -> 2.35 GB, longest task 58 -> 24 s, peak JVM execution memory of a task 169 -> 169 MB; at 6 GB of input CPU 12024 -> 7965 s, shuffle 31.12 -> 31.12 GB, spill 0.15 -> 0.15 GB, read 27.86 -> 27.86 GB, longest task 103 -> 69 s, peak JVM execution memory of a task 1040 -> 1040 MB; with hot keys, at 0.6 GB of input CPU 1030 -> 753 s, shuffle 0.76 -> 0.76 GB, spill 0.00 -> 0.00 GB, read 0.81 -> 0.81 GB, longest task 18 -> 15 s, peak JVM execution memory of a task 272 -> 272 MB.

@@ -67,7 +67,16 @@ def shingle_set(text: str, known: WordKeys, width: int = 4) -> np.ndarray:
     runs = np.full(len(words) - n + 1, n, np.uint64)
     for i in range(n):
         runs = (runs ^ (runs >> np.uint64(31))) * CHAIN_FACTOR + words[i : len(words) - n + 1 + i]
-    return np.unique(runs)
+    runs.sort()  # np.unique builds a hash table first, which takes longer on so few values
+    return runs[np.append(True, runs[1:] != runs[:-1])]
+
+
+def contained(values: np.ndarray, ascending: np.ndarray) -> np.ndarray:
+    """Which of ``values`` are in ``ascending``, at a cost that hardly depends on the length of the latter."""
+    if not len(ascending):
+        return np.zeros(len(values), bool)
+    places = np.searchsorted(ascending, values)
+    return ascending.take(places, mode="clip") == values
 
 
 def _common(width: int):
@@ -110,7 +119,7 @@ def _signed(rows: DataFrame, percent: int, width: int, last: np.ndarray) -> Data
                     found = shingle_set(text.as_py(), known, width)
                     sizes.append(len(found))
                     digests.append(hashlib.blake2b(found.tobytes(), digest_size=16).digest())
-                    late = np.isin(found, frequent.value, assume_unique=True)
+                    late = contained(found, frequent.value)
                     common = -(-percent * len(found) // 100)  # at least, with any text that links
                     needed.append(_spare(common) + 1)
                     first = len(found) - common + _spare(len(found)) + 1

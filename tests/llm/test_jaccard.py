@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 
+import numpy as np
 import pytest
 
 from lakeflat.llm import components, jaccard
@@ -59,6 +60,22 @@ def test_large_regions_are_split_without_losing_links(spark, monkeypatch, region
     assert found(jaccard.jaccard_groups(table(spark, texts), 85, 4)) == expected(texts, 85, 4)
 
 
+def test_frequent_shingles_are_told_apart_by_search_in_their_order():
+    rng = random.Random(5)
+    for size in (0, 1, 50):
+        frequent = np.array(sorted(rng.sample(range(100), size)), np.uint64) + np.uint64(2**63)
+        values = np.array([0, *rng.choices(range(100), k=60), 2**62], np.uint64) + np.uint64(2**63)
+        assert jaccard.contained(values, frequent).tolist() == [v in set(frequent.tolist()) for v in values.tolist()]
+    assert jaccard.contained(values[:0], frequent).tolist() == []
+
+
+def test_shingles_are_distinct_and_ascending():
+    known = jaccard.word_keys()
+    for text in [*copies(n=60), "a b a b a b a b", "again " * 50]:
+        found = jaccard.shingle_set(text or "", known, 2).tolist()
+        assert found == sorted(set(found)) and len(found) == len(shingles(text, 2))
+
+
 def test_an_empty_table_gives_an_empty_result(spark):
     assert jaccard.jaccard_groups(empty(spark)).count() == 0
 
